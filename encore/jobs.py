@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from encore.operators.stats import linear_fit
 from encore.plans import changes, load, matching, profiles, reports
 from encore.plans.cleaning import clean_tracks, read_award_rows, read_track_rows
-from encore.plans.schemas import AUDIO_FEATURES, AWARD_CHANGES, STAR_SCHEMAS
+from encore.plans.schemas import AUDIO_FEATURES, AWARD_CHANGES
 from encore.plans.star import StarTables
 from encore.session import new_work_dir
 from encore.sources.csv import read_back_csv
-from encore.sources.tables import create_table_if_absent, read_stage, read_table
 from encore.streaming import catalogue_dedup, latest_changes
 
 _LOADS: dict[tuple[str, str], load.LoadLayout] = {}
@@ -92,33 +91,33 @@ def award_source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def award_source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stage(spark, loaded(spark, source_dir).staging, "raw", ["awards_raw"])["awards_raw"]
+    return load.staged(spark, loaded(spark, source_dir), "raw", "awards_raw")
 
 
 def track_catalogue_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stage(spark, loaded(spark, source_dir).staging, "raw", ["tracks_raw"])["tracks_raw"]
+    return load.staged(spark, loaded(spark, source_dir), "raw", "tracks_raw")
 
 
 def clean_tracks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stage(spark, loaded(spark, source_dir).staging, "clean", ["tracks_clean"])["tracks_clean"]
+    return load.staged(spark, loaded(spark, source_dir), "clean", "tracks_clean")
 
 
 def clean_awards_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stage(spark, loaded(spark, source_dir).staging, "clean", ["awards_clean"])["awards_clean"]
+    return load.staged(spark, loaded(spark, source_dir), "clean", "awards_clean")
 
 
 def merge_tracks_awards_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stage(spark, loaded(spark, source_dir).staging, "merged", ["merged"])["merged"]
+    return load.staged(spark, loaded(spark, source_dir), "merged", "merged")
 
 
 def merged_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = loaded(spark, source_dir)
-    merged = read_stage(spark, layout.staging, "merged", ["merged"])["merged"].drop("award_row_id")
+    merged = load.staged(spark, layout, "merged", "merged").drop("award_row_id")
     return read_back_csv(spark, layout.merged_csv, merged.schema)
 
 
 def clean_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = read_stage(spark, loaded(spark, source_dir).staging, "clean", ["tracks_clean", "awards_clean"])
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
     t = clean["tracks_clean"].agg(F.count(F.lit(1)).alias("tracks_clean_rows")).withColumn("_k", F.lit(1))
     a = clean["awards_clean"].agg(F.count(F.lit(1)).alias("awards_clean_rows")).withColumn("_k", F.lit(1))
     return t.join(a, "_k").drop("_k")
@@ -129,24 +128,12 @@ def load_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the five empty star tables in the session's warehouse when
-    absent (twice, to show that a rerun changes nothing) and describe them."""
-    warehouse = loaded(spark, source_dir).warehouse
+    """Create the five empty star tables in a new warehouse (twice, to show
+    that a rerun changes nothing) and describe them."""
+    warehouse = load.LoadLayout(new_work_dir(spark, "create")).warehouse
     for _ in range(2):
-        for name, schema in STAR_SCHEMAS.items():
-            create_table_if_absent(spark, warehouse, name, schema)
-    return describe_star_tables(spark, warehouse)
-
-
-def describe_star_tables(spark: SparkSession, warehouse: str) -> DataFrame:
-    rows = []
-    for name, declared in STAR_SCHEMAS.items():
-        stored = read_table(spark, warehouse, name).schema
-        declared_null = {f.name: f.nullable for f in declared.fields}
-        for pos, f in enumerate(stored.fields, start=1):
-            rows.append((name, f.name, pos, f.dataType.simpleString(), declared_null.get(f.name, True)))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
+        load.create_star_tables(spark, warehouse)
+    return load.describe_star_tables(spark, warehouse)
 
 
 def dim_artist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,19 +163,19 @@ def star_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ matching
 
 def awards_without_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = read_stage(spark, loaded(spark, source_dir).staging, "clean", ["tracks_clean", "awards_clean"])
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
     keys = clean["tracks_clean"].select("artist_key").distinct()
     return (clean["awards_clean"].join(keys, "artist_key", "left_anti")
             .select("row_id", "artist", "artist_key", "category", "year"))
 
 
 def award_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = read_stage(spark, loaded(spark, source_dir).staging, "clean", ["tracks_clean", "awards_clean"])
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
     return matching.match_rate(clean["tracks_clean"], clean["awards_clean"])
 
 
 def merge_fanout_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = read_stage(spark, loaded(spark, source_dir).staging, "clean", ["tracks_clean", "awards_clean"])
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
     return matching.fanout_by_key(clean["tracks_clean"], clean["awards_clean"])
 
 

@@ -1,11 +1,13 @@
 """The end-to-end load: ingest, clean, merge, export and star-schema refresh.
 
-Every stage writes Parquet snapshots under ``<root>/staging`` and the next
-stage reads them back, which cuts lineage, makes ids reproducible and lets a
-stopped run resume at the first stage without a complete snapshot.  Star
-tables are validated before anything is written to ``<root>/warehouse``;
+Every stage commits Parquet snapshots to a staging :class:`TableStore` and
+the next stage reads them back, which cuts lineage, makes ids reproducible
+and lets a stopped run resume at the first stage without a committed
+snapshot.  The star tables are written to the warehouse store as a new
+attempt, validated there, and only then committed -- all five at once -- so
 a load that breaks a key, uniqueness, length or reference rule fails and
-leaves the previously stored tables in place.
+readers keep seeing the previous tables.  Row counts are observed while the
+tables are written, so logging them costs no extra pass.
 """
 
 from __future__ import annotations
@@ -21,9 +23,7 @@ from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks,
 from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
 from encore.plans.star import SkewSettings, StarTables, build_star, merge_tracks_awards
 from encore.sources.csv import export_csv
-from encore.sources.tables import (
-    read_stage, read_table, replace_table, stage_complete, table_path, write_stage,
-)
+from encore.sources.tables import Attempt, TableStore, read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ STAGE_TABLES = {
     "clean": ["tracks_clean", "awards_clean"],
     "merged": ["merged"],
 }
+STAR_STAGE = "star"
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,7 @@ class LoadResult:
 def ingest_award_source(award_rows: DataFrame, layout: LoadLayout) -> int:
     """Replace the award source table with the awards export: eight columns
     and row_id, winner parsed.  Returns the number of rows written."""
-    rows = award_source_rows(award_rows)
-    replace_table(rows, layout.award_source, "award_source")
-    return read_table(award_rows.sparkSession, layout.award_source, "award_source").count()
+    return replace_table(award_source_rows(award_rows), layout.award_source, "award_source")
 
 
 def extract_award_source(spark: SparkSession, layout: LoadLayout) -> DataFrame:
@@ -93,65 +92,11 @@ def extract_award_source(spark: SparkSession, layout: LoadLayout) -> DataFrame:
     return read_table(spark, layout.award_source, "award_source", AWARD_SOURCE)
 
 
-# ---------------------------------------------------------------- stages
-
-def _run_raw(spark: SparkSession, inputs: LoadInputs, layout: LoadLayout) -> dict[str, DataFrame]:
-    if inputs.award_source is None:
-        ingest_award_source(inputs.award_rows, layout)
-        awards = extract_award_source(spark, layout)
-    else:
-        awards = inputs.award_source
-    return write_stage(spark, layout.staging, "raw", {
-        "tracks_raw": track_rows_raw(inputs.track_rows),
-        "awards_raw": awards,
-    })
-
-
-def _run_clean(spark: SparkSession, raw: dict[str, DataFrame], layout: LoadLayout) -> dict[str, DataFrame]:
-    return write_stage(spark, layout.staging, "clean", {
-        "tracks_clean": clean_tracks(raw["tracks_raw"]),
-        "awards_clean": clean_awards(raw["awards_raw"]),
-    })
-
-
-def _run_merged(spark: SparkSession, clean: dict[str, DataFrame], layout: LoadLayout,
-                skew: SkewSettings) -> dict[str, DataFrame]:
-    merged = merge_tracks_awards(clean["tracks_clean"], clean["awards_clean"], skew)
-    return write_stage(spark, layout.staging, "merged", {"merged": merged})
-
-
-def _run_export(spark: SparkSession, merged: DataFrame, layout: LoadLayout) -> None:
-    write_stage(spark, layout.staging, "export", {})
-    export_csv(merged.drop("award_row_id"), layout.merged_csv)
-    write_stage(spark, layout.staging, "export", {})
-
-
-def validate_star(star: StarTables) -> None:
-    """Raise :class:`ConstraintViolation` if any star rule is broken."""
-    report = star_constraint_report(star)
-    bad = report.where(F.col("violations") > 0).collect()
-    if bad:
-        raise ConstraintViolation(
-            "star tables break their constraints: "
-            + ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}" for r in bad))
-
-
-def store_star(star: StarTables, layout: LoadLayout) -> None:
-    """Replace the five stored tables, dimensions before facts."""
-    for name, df in star.as_dict().items():
-        replace_table(df, layout.warehouse, name)
-
-
-def read_star(spark: SparkSession, warehouse: str) -> StarTables:
-    """The stored star tables with their declared types."""
-    return StarTables(**{name: read_table(spark, warehouse, name, schema)
-                         for name, schema in STAR_SCHEMAS.items()})
-
+# ---------------------------------------------------------------- star tables
 
 def star_constraint_report(star: StarTables) -> DataFrame:
     """Violations per (table, rule, column) of the star schema's keys,
     uniqueness, non-null, length and reference rules."""
-    t = star.as_dict()
     rules = [
         ("dim_artist", "primary_key", "artist_id", None),
         ("dim_artist", "not_null", "artist_name", None),
@@ -169,7 +114,63 @@ def star_constraint_report(star: StarTables) -> DataFrame:
         ("fact_music", "foreign_key", "time_id", ("dim_time", "time_id")),
         ("fact_music", "foreign_key", "award_id", ("dim_award", "award_id")),
     ]
-    return check_constraints(t, rules)
+    return check_constraints(star.as_dict(), rules)
+
+
+def validate_star(star: StarTables) -> None:
+    """Raise :class:`ConstraintViolation` if any star rule is broken."""
+    bad = star_constraint_report(star).where(F.col("violations") > 0).collect()
+    if bad:
+        raise ConstraintViolation(
+            "star tables break their constraints: "
+            + ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}" for r in bad))
+
+
+def _star_from(store: TableStore, attempt: Attempt) -> StarTables:
+    return StarTables(**{name: store.read(attempt, name, schema) for name, schema in STAR_SCHEMAS.items()})
+
+
+def replace_star(spark: SparkSession, star: StarTables, warehouse: str) -> Attempt:
+    """Write the star tables (dimensions first), validate what was written
+    and commit it as the current star schema.  On a violation nothing is
+    committed and the previous tables stay current."""
+    store = TableStore(spark, warehouse)
+    attempt = store.write(STAR_STAGE, star.as_dict())
+    validate_star(_star_from(store, attempt))
+    return store.commit(attempt)
+
+
+def read_star(spark: SparkSession, warehouse: str) -> StarTables:
+    """The current star tables with their declared types."""
+    store = TableStore(spark, warehouse)
+    attempt = store.latest(STAR_STAGE)
+    if attempt is None:
+        raise FileNotFoundError(f"no star schema committed under {warehouse}")
+    return _star_from(store, attempt)
+
+
+def create_star_tables(spark: SparkSession, warehouse: str) -> bool:
+    """Commit five empty, typed star tables unless a star schema exists;
+    existing tables and rows are left untouched.  Returns True if created."""
+    store = TableStore(spark, warehouse)
+    if store.is_committed(STAR_STAGE):
+        return False
+    empty = {name: spark.createDataFrame([], schema) for name, schema in STAR_SCHEMAS.items()}
+    store.write_and_commit(STAR_STAGE, empty)
+    return True
+
+
+def describe_star_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Columns of the current star tables: position, type and nullability
+    (the declared rule; Parquet readers report every column nullable)."""
+    star = read_star(spark, warehouse)
+    rows = []
+    for name, declared in STAR_SCHEMAS.items():
+        declared_null = {f.name: f.nullable for f in declared.fields}
+        for pos, f in enumerate(getattr(star, name).schema.fields, start=1):
+            rows.append((name, f.name, pos, f.dataType.simpleString(), declared_null.get(f.name, True)))
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, nullable boolean")
 
 
 # ---------------------------------------------------------------- the job
@@ -183,65 +184,63 @@ def star_schema_load(
     stop_after: str | None = None,
     skew: SkewSettings = SkewSettings(),
 ) -> LoadResult:
-    """Run the load.  With ``resume`` the stages whose snapshots are complete
-    are read instead of recomputed; ``stop_after`` ends the run after the
-    named stage (used to stage inputs ahead of a later run)."""
+    """Run the load; returns the row count of every clean, merged and star
+    table.  With ``resume`` the stages already committed in staging are read
+    instead of recomputed; ``stop_after`` ends the run after the named
+    stage."""
+    staging = TableStore(spark, layout.staging)
     result = LoadResult()
-    first = 0
+    committed: dict[str, Attempt] = {}
     if resume:
-        while first < len(STAGES) - 1 and stage_complete(spark, layout.staging, STAGES[first]):
-            first += 1
-
-    def should_run(stage: str) -> bool:
-        return STAGES.index(stage) >= first
-
-    def done(stage: str) -> bool:
-        return stop_after == stage
-
-    if should_run("raw"):
-        raw = _run_raw(spark, inputs, layout)
-        result.stages_run.append("raw")
-    else:
-        raw = read_stage(spark, layout.staging, "raw", STAGE_TABLES["raw"])
-    log.info("raw rows: tracks=%d awards=%d", raw["tracks_raw"].count(), raw["awards_raw"].count())
-    if done("raw"):
+        for stage in STAGES[:-1]:
+            attempt = staging.latest(stage)
+            if attempt is None:
+                break
+            committed[stage] = attempt
+
+    def stage_tables(stage: str, build) -> dict[str, DataFrame]:
+        if stage in committed:
+            attempt = committed[stage]
+        else:
+            attempt = staging.write_and_commit(stage, build())
+            committed[stage] = attempt
+            result.stages_run.append(stage)
+            log.info("stage %s committed: %s", stage, attempt.counts)
+        return {name: staging.read(attempt, name) for name in attempt.counts}
+
+    def raw_tables() -> dict[str, DataFrame]:
+        if inputs.award_source is None:
+            ingest_award_source(inputs.award_rows, layout)
+            awards = extract_award_source(spark, layout)
+        else:
+            awards = inputs.award_source
+        return {"tracks_raw": track_rows_raw(inputs.track_rows), "awards_raw": awards}
+
+    raw = stage_tables("raw", raw_tables)
+    if stop_after == "raw":
         return result
-
-    if should_run("clean"):
-        clean = _run_clean(spark, raw, layout)
-        result.stages_run.append("clean")
-    else:
-        clean = read_stage(spark, layout.staging, "clean", STAGE_TABLES["clean"])
-    if done("clean"):
+    clean = stage_tables("clean", lambda: {"tracks_clean": clean_tracks(raw["tracks_raw"]),
+                                           "awards_clean": clean_awards(raw["awards_raw"])})
+    if stop_after == "clean":
         return result
-
-    if should_run("merged"):
-        merged = _run_merged(spark, clean, layout, skew)["merged"]
-        result.stages_run.append("merged")
-    else:
-        merged = read_stage(spark, layout.staging, "merged", STAGE_TABLES["merged"])["merged"]
-    if done("merged"):
+    merged = stage_tables("merged", lambda: {"merged": merge_tracks_awards(
+        clean["tracks_clean"], clean["awards_clean"], skew)})["merged"]
+    if stop_after == "merged":
         return result
-
-    if should_run("export"):
-        _run_export(spark, merged, layout)
+    if "export" not in committed:
+        n = export_csv(merged.drop("award_row_id"), layout.merged_csv)
+        committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
         result.stages_run.append("export")
-    if done("export"):
+    if stop_after == "export":
         return result
 
-    star = build_star(clean["tracks_clean"], clean["awards_clean"], skew)
-    validate_star(star)
-    write_stage(spark, layout.staging, "star", {})
-    store_star(star, layout)
-    write_stage(spark, layout.staging, "star", {})
-    result.stages_run.append("star")
-
-    stored = read_star(spark, layout.warehouse)
+    star = replace_star(spark, build_star(clean["tracks_clean"], clean["awards_clean"], skew),
+                        layout.warehouse)
+    result.stages_run.append(STAR_STAGE)
     result.counts = {
-        "tracks_clean": clean["tracks_clean"].count(),
-        "awards_clean": clean["awards_clean"].count(),
-        "merged": merged.count(),
-        **{name: df.count() for name, df in stored.as_dict().items()},
+        **committed["clean"].counts,
+        **committed["merged"].counts,
+        **star.counts,
     }
     log.info("load row counts: %s", result.counts)
     return result
@@ -251,12 +250,20 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")
 
 
+def clean_tables(spark: SparkSession, layout: LoadLayout) -> dict[str, DataFrame]:
+    return TableStore(spark, layout.staging).read_current("clean", STAGE_TABLES["clean"])
+
+
+def staged(spark: SparkSession, layout: LoadLayout, stage: str, name: str) -> DataFrame:
+    return TableStore(spark, layout.staging).read_current(stage, [name])[name]
+
+
 def load_stats(spark: SparkSession, layout: LoadLayout) -> DataFrame:
-    """Row counts of the clean snapshots and of the five stored star tables."""
-    clean = read_stage(spark, layout.staging, "clean", STAGE_TABLES["clean"])
-    stored = read_star(spark, layout.warehouse)
+    """Exact row counts of the clean snapshots and the current star tables,
+    counted from storage."""
+    tables = {**clean_tables(spark, layout), **read_star(spark, layout.warehouse).as_dict()}
     frames = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-              for name, df in {**clean, **stored.as_dict()}.items()]
+              for name, df in tables.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.coerce import NULL_TOKENS, null_if_token, parse_bool
+from encore.sources.tables import write_counted
+
+# Writer options that keep text exactly as it is: no trimming, quotes doubled.
+CSV_WRITE_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"', "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def scan_csv(
@@ -59,25 +66,28 @@ def _cast_text(field: T.StructField):
     return c.try_cast(field.dataType)
 
 
-def export_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
-    """Overwrite ``path`` with ``df`` as headed CSV and return the path.
-
-    Parent folders are created by the writer.  ``single_file`` coalesces to
-    one part file, which funnels the data through one task; use it only for
-    small outputs.
-    """
-    out = df.select([
+def csv_ready(df: DataFrame) -> DataFrame:
+    """Booleans as ``True`` / ``False`` text, other columns unchanged."""
+    return df.select([
         F.when(F.col(f"`{f.name}`"), F.lit("True")).when(~F.col(f"`{f.name}`"), F.lit("False"))
         .alias(f.name)
         if isinstance(f.dataType, T.BooleanType) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
+
+
+def export_csv(df: DataFrame, path: str, *, single_file: bool = False) -> int:
+    """Overwrite ``path`` with ``df`` as a headed CSV data set (one part file
+    per partition) and return the number of rows written.
+
+    Parent folders are created by the writer; ``path`` may be any Hadoop
+    file system URI.  ``single_file`` coalesces to one part file, which
+    funnels the data through one task; use it only for small outputs.
+    """
+    out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").csv(path))
-    return path
+    return write_counted(out, path, "csv", **CSV_WRITE_OPTIONS)
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,22 +1,37 @@
-"""Path-based Parquet tables: replace, create-if-absent and staged snapshots.
-
-A "table" is a Parquet folder.  Writes go through Spark's committer, so a
-folder either holds a committed data set or nothing readable.  Stages of a
-multi-step job additionally write a small completion marker after all of
-their tables, and a restart trusts a stage only when its marker reads back.
+"""Path-based Parquet tables with a commit log.
+
+A :class:`TableStore` keeps named groups of tables ("stages": the raw
+snapshots, the clean snapshots, the star schema...).  Writing a stage puts
+its tables into a fresh attempt folder, never over earlier data, and counts
+the rows while writing (``DataFrame.observe``, no second pass).  The stage
+becomes visible only when a line naming the attempt is appended to the
+store's commit log, so:
+
+* a stage stopped half-way is never read as complete (no log line);
+* replacing a stage is atomic for readers (they switch to the new attempt
+  when its line appears), across all tables of the stage at once;
+* a validation can read a written attempt and refuse to commit it, leaving
+  the previous attempt current.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER_SCHEMA = T.StructType([
+_LOG_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("counts", T.StringType()),
 ])
 
 
@@ -24,12 +39,89 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table; with ``schema`` the declared types are applied."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> int:
+    """Overwrite ``path`` with ``df`` and return the number of rows written,
+    counted by an observation on the same pass."""
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.format(fmt).save(path)
+    return int(obs.get["n"])
+
+
+@dataclass(frozen=True)
+class Attempt:
+    stage: str
+    attempt: str
+    counts: dict[str, int]
+
+
+class TableStore:
+    """Stages of Parquet tables under ``root`` with a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _entries(self, stage: str) -> list:
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
+            return log.where(F.col("stage") == stage).orderBy(F.col("seq").desc()).limit(1).collect()
+        except AnalysisException:
+            return []
+
+    def latest(self, stage: str) -> Attempt | None:
+        """The most recently committed attempt of ``stage``, if any."""
+        rows = self._entries(stage)
+        if not rows:
+            return None
+        r = rows[0]
+        return Attempt(r.stage, r.attempt, json.loads(r.counts))
+
+    def is_committed(self, stage: str) -> bool:
+        return self.latest(stage) is not None
+
+    def path(self, stage: str, attempt: str, name: str) -> str:
+        return f"{self.root}/{stage}/{attempt}/{name}"
+
+    def write(self, stage: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
+              **options: str) -> Attempt:
+        """Write the tables of a new, not yet committed, attempt."""
+        attempt = uuid.uuid4().hex[:12]
+        counts = {name: write_counted(df, self.path(stage, attempt, name), fmt, **options)
+                  for name, df in tables.items()}
+        return Attempt(stage, attempt, counts)
+
+    def commit(self, attempt: Attempt) -> Attempt:
+        """Make a written attempt the current version of its stage."""
+        seq = time.time_ns()
+        line = (attempt.stage, attempt.attempt, int(seq), json.dumps(attempt.counts))
+        (self.spark.createDataFrame([line], _LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(self._log_path))
+        return attempt
+
+    def write_and_commit(self, stage: str, tables: Mapping[str, DataFrame]) -> Attempt:
+        return self.commit(self.write(stage, tables))
+
+    def read(self, attempt: Attempt, name: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(attempt.stage, attempt.attempt, name))
+
+    def read_current(self, stage: str, names: Sequence[str],
+                     schemas: Mapping[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+        """The tables of the current attempt of ``stage``."""
+        attempt = self.latest(stage)
+        if attempt is None:
+            raise FileNotFoundError(f"no committed {stage} tables under {self.root}")
+        schemas = schemas or {}
+        return {n: self.read(attempt, n, schemas.get(n)) for n in names}
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -41,44 +133,13 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
         return False
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> None:
-    """Overwrite the table with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(table_path(root, name))
-
-
-def create_table_if_absent(spark: SparkSession, root: str, name: str, schema: T.StructType) -> bool:
-    """Create an empty table with ``schema`` unless one exists; existing
-    tables and their rows are left untouched.  Returns True if created."""
-    if table_exists(spark, root, name):
-        return False
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, name))
-    return True
-
-
-def stage_complete(spark: SparkSession, root: str, stage: str) -> bool:
-    """True when ``stage`` finished writing all of its snapshot tables."""
-    try:
-        rows = spark.read.schema(_MARKER_SCHEMA).json(table_path(root, f"_done_{stage}")).collect()
-    except AnalysisException:
-        return False
-    return any(r.stage == stage for r in rows)
-
-
-def write_stage(spark: SparkSession, root: str, stage: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the snapshot tables of one stage, then its completion marker,
-    and return the tables read back from storage (lineage cut).
-
-    The marker is emptied first, so a stage stopped half-way is never taken
-    for complete, even if an earlier run had completed it."""
-    marker_path = table_path(root, f"_done_{stage}")
-    spark.createDataFrame([], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(marker_path)
-    for name, df in tables.items():
-        replace_table(df, root, f"{stage}/{name}")
-    marker = spark.createDataFrame([(stage, list(tables))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(marker_path)
-    return read_stage(spark, root, stage, list(tables))
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
-def read_stage(spark: SparkSession, root: str, stage: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read back the snapshot tables of a completed stage."""
-    return {name: read_table(spark, root, f"{stage}/{name}") for name in names}
+def replace_table(df: DataFrame, root: str, name: str) -> int:
+    """Overwrite a single stand-alone table; returns the rows written."""
+    return write_counted(df, table_path(root, name))
