@@ -79,8 +79,11 @@ def round_half_up(c: Column | str, places: int) -> Column:
 
 
 def round_half_even(c: Column | str, places: int) -> Column:
-    """Round halves to even, as pandas does for summary statistics."""
-    return F.bround(_col(c), places)
+    """Round halves to even the way numpy does: scale by ``10**places`` in
+    double arithmetic, round the product to the nearest even integer on a
+    tie, and scale back (so 0.07050000000000001 gives 0.07)."""
+    scale = float(10 ** places)
+    return F.bround(_col(c).cast(T.DoubleType()) * F.lit(scale), 0) / F.lit(scale)
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.coerce import round_half_even
 from encore.operators.quantiles import grouped_quantiles
 
 
@@ -71,7 +72,7 @@ def profile_numeric(df: DataFrame, cols: Sequence[str], places: int = 3) -> Data
     quarts = grouped_quantiles(long, ["column_name"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     def r(c: str):
-        return F.bround(F.col(c), places)
+        return round_half_even(c, places)
 
     return (stats.join(quarts, "column_name", "left").join(F.broadcast(order), "column_name")
             .orderBy("_pos")

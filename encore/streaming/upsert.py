@@ -54,7 +54,8 @@ class VersionedTable:
             new = updates
         else:
             old = self.spark.read.parquet(self._version_path(previous))
-            new = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+            kept = old.join(updates.select(*self.keys), self.keys, "left_anti")
+            new = kept.unionByName(updates).select(*updates.columns)
         new.write.mode("overwrite").parquet(self._version_path(batch_id))
         self.spark.createDataFrame([(int(batch_id),)], _LOG_SCHEMA).coalesce(1) \
             .write.mode("append").json(f"{self.root}/_commits")
