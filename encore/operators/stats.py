@@ -9,7 +9,7 @@ reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,24 +25,29 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, computed over
     the rows where both are non-null; null with fewer than two such rows or
     a constant column.  Each unordered pair is computed once, so the matrix
-    is exactly symmetric; the diagonal is 1 unless null."""
-    pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs.append(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                    .alias(f"p{i}"))
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs.append(F.when(F.regr_sxx(v, v) > 0, F.lit(1.0)).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        cells += [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"p{i}").alias("r")),
-                  F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"p{i}").alias("r"))]
-    for i, c in enumerate(cols):
-        cells.append(F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.col(f"d{i}").alias("r")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.col_a", "c.col_b", "c.r")
+    is exactly symmetric; the diagonal is 1 unless null.
+
+    Each row is expanded into one (pair, a, b) entry per unordered pair and
+    the entries are aggregated per pair: three small aggregates per group
+    stay inside generated code, and the partial aggregation leaves one row
+    per pair and task before the shuffle.
+    """
+    pairs = list(combinations_with_replacement(cols, 2))
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for i, (a, b) in enumerate(pairs)]))
+    stats = (df.select(entries.alias("e")).select("e.*")
+             .groupBy("p").agg(F.regr_sxy("a", "b").alias("sxy"), F.regr_sxx("a", "b").alias("sxx"),
+                               F.regr_syy("a", "b").alias("syy")))
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
+                                            "p int, col_a string, col_b string")
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    # One row per unordered pair: a bounded table.
+    upper = F.broadcast(names).join(stats, "p", "left").select("col_a", "col_b", r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def rank_correlations(matrix: DataFrame, target: str) -> DataFrame:
