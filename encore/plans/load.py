@@ -23,6 +23,7 @@ from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks,
 from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
 from encore.plans.star import SkewSettings, StarTables, build_star, merge_tracks_awards
 from encore.sources.csv import export_csv
+from encore.session import run_concurrently
 from encore.sources.tables import Attempt, TableStore, read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
@@ -130,13 +131,24 @@ def _star_from(store: TableStore, attempt: Attempt) -> StarTables:
     return StarTables(**{name: store.read(attempt, name, schema) for name, schema in STAR_SCHEMAS.items()})
 
 
-def replace_star(spark: SparkSession, star: StarTables, warehouse: str) -> Attempt:
-    """Write the star tables (dimensions first), validate what was written
-    and commit it as the current star schema.  On a violation nothing is
-    committed and the previous tables stay current."""
+def write_star(spark: SparkSession, star: StarTables, warehouse: str) -> tuple[TableStore, Attempt]:
+    """Write the star tables as a new attempt (dimensions first, then facts)
+    and validate what was written; raises :class:`ConstraintViolation`
+    without committing anything."""
     store = TableStore(spark, warehouse)
-    attempt = store.write(STAR_STAGE, star.as_dict())
+    tables = star.as_dict()
+    dims = {name: df for name, df in tables.items() if name != "fact_music"}
+    attempt = store.write(STAR_STAGE, dims)
+    attempt = store.write(STAR_STAGE, {"fact_music": tables["fact_music"]}, extend=attempt)
     validate_star(_star_from(store, attempt))
+    return store, attempt
+
+
+def replace_star(spark: SparkSession, star: StarTables, warehouse: str) -> Attempt:
+    """Write, validate and commit the star tables as the current star
+    schema.  On a violation nothing is committed and the previous tables
+    stay current."""
+    store, attempt = write_star(spark, star, warehouse)
     return store.commit(attempt)
 
 
@@ -223,19 +235,29 @@ def star_schema_load(
                                            "awards_clean": clean_awards(raw["awards_raw"])})
     if stop_after == "clean":
         return result
-    merged = stage_tables("merged", lambda: {"merged": merge_tracks_awards(
-        clean["tracks_clean"], clean["awards_clean"], skew)})["merged"]
-    if stop_after == "merged":
-        return result
-    if "export" not in committed:
-        n = export_csv(merged.drop("award_row_id"), layout.merged_csv)
-        committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
-        result.stages_run.append("export")
-    if stop_after == "export":
-        return result
 
-    star = replace_star(spark, build_star(clean["tracks_clean"], clean["awards_clean"], skew),
-                        layout.warehouse)
+    def merged_and_export() -> dict[str, DataFrame]:
+        merged = stage_tables("merged", lambda: {"merged": merge_tracks_awards(
+            clean["tracks_clean"], clean["awards_clean"], skew)})["merged"]
+        if stop_after != "merged" and "export" not in committed:
+            n = export_csv(merged.drop("award_row_id"), layout.merged_csv)
+            committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
+            result.stages_run.append("export")
+        return {"merged": merged}
+
+    if stop_after in ("merged", "export"):
+        merged_and_export()
+        return result
+    # The star tables depend only on the clean snapshots, so they are built,
+    # written and validated while the merged snapshot and the export are
+    # written; the star commit waits for both.
+    done = run_concurrently({
+        "merged": merged_and_export,
+        "star": lambda: write_star(spark, build_star(clean["tracks_clean"], clean["awards_clean"], skew),
+                                   layout.warehouse),
+    })
+    store, attempt = done["star"]
+    star = store.commit(attempt)
     result.stages_run.append(STAR_STAGE)
     result.counts = {
         **committed["clean"].counts,

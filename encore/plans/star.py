@@ -27,6 +27,7 @@ from encore.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_SALT_BUCKETS, l
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.plans.cleaning import UNKNOWN_ARTIST
 from encore.plans.schemas import AUDIO_FEATURES, STAR_SCHEMAS
+from encore.session import run_concurrently
 
 AWARD_MERGE_COLUMNS = ["award_row_id", "award_year", "award_category", "ceremony_title",
                        "nominee_name", "winner"]
@@ -126,35 +127,46 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 
 def build_star(tracks_clean: DataFrame, awards_clean: DataFrame,
                skew: SkewSettings = SkewSettings()) -> StarTables:
-    """Build the four dimensions and the fact table from the clean tables."""
+    """Build the four dimensions and the fact table from the clean tables.
+
+    The eager steps (numbering, which checkpoints its sorted input) of
+    independent tables run as concurrent jobs.
+    """
     matched = matched_awards(tracks_clean, awards_clean)
-    dim_artist = build_dim_artist(tracks_clean)
+    dims = run_concurrently({
+        "dim_artist": lambda: build_dim_artist(tracks_clean),
+        "dim_time": lambda: build_dim_time(matched),
+        "dim_award": lambda: build_dim_award(matched),
+    })
+    dim_artist, dim_time, dim_award = dims["dim_artist"], dims["dim_time"], dims["dim_award"]
     dim_track = build_dim_track(tracks_clean)
-    dim_time = build_dim_time(matched)
-    dim_award = build_dim_award(matched)
+    n_awards = matched.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
 
-    # Award grain: ids of the award and its year, and the award's rank among
-    # the awards of its key in row_id order.
+    # Award grain: ids of the award and its year.
     awards = lookup_key(matched, dim_award,
                         [("category", "category"), ("title", "ceremony_title"),
                          ("nominee", "nominee_name")], "award_id", null_safe=True)
     awards = lookup_key(awards, dim_time, [("year", "year")], "time_id")
-    awards = add_positions(awards, ["artist_key", "row_id"], "_pos")
-    per_key = awards.groupBy("artist_key").agg(
-        F.min("_pos").alias("_key_start"), F.count(F.lit(1)).alias("_n_awards"))
-    awards = (awards.join(per_key.select("artist_key", "_key_start"), "artist_key")
-              .select("artist_key", F.col("row_id").alias("award_row_id"), "award_id", "time_id",
-                      "winner", (F.col("_pos") - F.col("_key_start")).alias("_rank")))
 
-    # Track grain: artist id and the id of the track's first fact.
+    # Track grain: artist id and the number of facts the track will yield.
     tracks = tracks_clean.select("row_id", "track_id", "popularity", "artist_key",
                                  artist_display_name().alias("_artist_name"))
     tracks = lookup_key(tracks, dim_artist, [("_artist_name", "artist_name")], "artist_id")
-    tracks = (tracks.join(per_key.select("artist_key", "_n_awards"), "artist_key", "left")
+    tracks = (tracks.join(n_awards, "artist_key", "left")
               .withColumn("_fanout", F.greatest(F.coalesce("_n_awards", F.lit(0)), F.lit(1))))
-    tracks = add_positions(tracks, ["row_id"], "_base", weight_col="_fanout")
 
-    facts = skew_safe_join(tracks, awards, ["artist_key"], "left", salt_by=["row_id"],
+    # An award's rank among its key's awards, and a track's first fact id.
+    placed = run_concurrently({
+        "awards": lambda: add_positions(awards, ["artist_key", "row_id"], "_pos"),
+        "tracks": lambda: add_positions(tracks, ["row_id"], "_base", weight_col="_fanout"),
+    })
+    awards = placed["awards"]
+    key_start = awards.groupBy("artist_key").agg(F.min("_pos").alias("_key_start"))
+    awards = (awards.join(key_start, "artist_key")
+              .select("artist_key", F.col("row_id").alias("award_row_id"), "award_id", "time_id",
+                      "winner", (F.col("_pos") - F.col("_key_start")).alias("_rank")))
+
+    facts = skew_safe_join(placed["tracks"], awards, ["artist_key"], "left", salt_by=["row_id"],
                            hot_key_rows=skew.hot_key_rows, buckets=skew.buckets)
     fact_music = facts.select(
         (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"),

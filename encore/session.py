@@ -9,9 +9,14 @@ machine-local folder on its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 class CheckpointDirUnset(RuntimeError):
     """Raised when a job needs durable scratch space and none is configured."""
@@ -50,3 +55,15 @@ def default_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent driver-side actions (each launching its own Spark
+    jobs) from a small thread pool, so that their jobs share the cluster
+    instead of queueing one after another.  Returns results by name; the
+    first error is raised."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

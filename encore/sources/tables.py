@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import run_concurrently
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("attempt", T.StringType()),
@@ -90,12 +92,16 @@ class TableStore:
         return f"{self.root}/{stage}/{attempt}/{name}"
 
     def write(self, stage: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
-              **options: str) -> Attempt:
-        """Write the tables of a new, not yet committed, attempt."""
-        attempt = uuid.uuid4().hex[:12]
-        counts = {name: write_counted(df, self.path(stage, attempt, name), fmt, **options)
-                  for name, df in tables.items()}
-        return Attempt(stage, attempt, counts)
+              *, extend: Attempt | None = None, **options: str) -> Attempt:
+        """Write the tables of a new, not yet committed, attempt (or add them
+        to the uncommitted attempt ``extend``).  The tables are written by
+        concurrent jobs."""
+        attempt = extend.attempt if extend is not None else uuid.uuid4().hex[:12]
+        counts = run_concurrently({
+            name: (lambda df=df, name=name: write_counted(df, self.path(stage, attempt, name), fmt, **options))
+            for name, df in tables.items()})
+        previous = dict(extend.counts) if extend is not None else {}
+        return Attempt(stage, attempt, {**previous, **{name: counts[name] for name in tables}})
 
     def commit(self, attempt: Attempt) -> Attempt:
         """Make a written attempt the current version of its stage."""
