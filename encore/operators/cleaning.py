@@ -41,7 +41,10 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def fill_fallback(primary: Column | str, *fallbacks: Column | str | object) -> Column:
-    """First non-null of a column, other columns, then a constant."""
+    """First non-null of a column, other columns, then a constant.
+
+    Strings name columns; pass text constants as ``F.lit(...)``.  Other
+    Python values are taken as literals."""
     cols = [F.col(c) if isinstance(c, str) else c if isinstance(c, Column) else F.lit(c)
             for c in (primary, *fallbacks)]
     return F.coalesce(*cols)

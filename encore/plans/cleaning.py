@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from encore.functions.coerce import flag_or_false, int_or_zero, nullify_tokens, parse_bool
 from encore.functions.text import match_key, primary_entity
 from encore.operators.cleaning import dedup_keep_first, dedup_rows, fill_defaults, fill_fallback
-from encore.plans.schemas import AWARD_IDENTITY, AWARD_ROWS, AWARD_SOURCE, TRACK_ROWS
+from encore.plans.schemas import AWARD_IDENTITY, AWARD_ROWS, TRACK_ROWS
 
 TRACK_PLACEHOLDERS = {
     "artists": "Unknown Artist",
@@ -94,7 +94,3 @@ def clean_awards(source_rows: DataFrame) -> DataFrame:
         flag_or_false("winner").alias("winner"),
     )
     return out.withColumn("artist_key", match_key("artist"))
-
-
-def award_source_schema() -> T.StructType:
-    return AWARD_SOURCE

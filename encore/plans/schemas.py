@@ -73,8 +73,3 @@ STAR_SCHEMAS = {
     "dim_award": DIM_AWARD,
     "fact_music": FACT_MUSIC,
 }
-
-
-def spark_type_name(dt: T.DataType) -> str:
-    """Short SQL type name as used in profiles: string, int, bigint, double..."""
-    return dt.simpleString()

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from encore.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_SALT_BUCKETS, lookup_key, skew_safe_join
 from encore.operators.ordering import add_positions, with_surrogate_key
@@ -29,10 +28,6 @@ from encore.plans.cleaning import UNKNOWN_ARTIST
 from encore.plans.schemas import AUDIO_FEATURES, STAR_SCHEMAS
 from encore.session import run_concurrently
 
-AWARD_MERGE_COLUMNS = ["award_row_id", "award_year", "award_category", "ceremony_title",
-                       "nominee_name", "winner"]
-
-
 @dataclass(frozen=True)
 class SkewSettings:
     """When a key counts as hot in the merge, and how far it is spread."""
