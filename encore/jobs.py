@@ -300,6 +300,7 @@ feature_profile_by_status = _report(reports.feature_profile_by_status)
 artist_wins_vs_popularity = _report(reports.artist_wins_vs_popularity)
 popularity_distribution_by_status = _report(reports.popularity_distribution_by_status)
 popularity_quantiles_approx = _report(reports.popularity_quantiles_approx)
+genre_award_share = _report(reports.genre_award_share)
 
 
 def headline_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:

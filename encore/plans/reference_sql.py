@@ -229,6 +229,10 @@ _STAR_REPORTS = {
         "JOIN (SELECT status, quantile_cont(popularity, 0.25) AS q1, quantile_cont(popularity, 0.5) AS median, "
         "quantile_cont(popularity, 0.75) AS q3 FROM rows GROUP BY status) q USING (status)"),
 }
+_STAR_REPORTS["genre_award_share"] = (
+    "SELECT genre, CAST(count(*) AS BIGINT) AS tracks, CAST(count_if(won) AS BIGINT) AS winning_tracks, "
+    "count_if(won) / count(*) AS win_share FROM (SELECT track_id, bool_or(is_winner) AS won FROM fact_music "
+    "GROUP BY track_id) JOIN dim_track USING (track_id) GROUP BY genre ORDER BY win_share DESC, genre")
 _STAR_REPORTS["popularity_distribution_by_status"] = (
     "rows AS (SELECT CASE WHEN is_winner THEN 'Award Winner' ELSE 'No Award' END AS status, popularity "
     "FROM fact_music WHERE popularity > 0)\n" + _STAR_REPORTS["popularity_distribution_by_status"])

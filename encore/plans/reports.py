@@ -162,3 +162,21 @@ def popularity_quantiles_approx(star: StarTables, accuracy: int = 10000) -> Data
     return (rows.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("status", "n", F.col("_q")[0].cast("int").alias("q1"),
                     F.col("_q")[1].cast("int").alias("median"), F.col("_q")[2].cast("int").alias("q3")))
+
+
+def genre_award_share(star: StarTables) -> DataFrame:
+    """Per genre: distinct tracks, tracks with at least one winning fact
+    (their primary artist holds a win), and the share.  Unlike the fact-row
+    counts above, every track counts once whatever its fan-out.
+
+    Facts are first reduced to one row per track (partial aggregation), so
+    the genre aggregate sees track grain and needs no distinct count.
+    """
+    per_track = star.fact_music.groupBy("track_id").agg(F.max(F.col("is_winner").cast("int")).alias("_won"))
+    f = per_track.join(star.dim_track.select("track_id", "genre"), "track_id")
+    return (f.groupBy("genre").agg(F.count(F.lit(1)).alias("tracks"),
+                                   F.count_if(F.col("_won") == 1).alias("winning_tracks"))
+            .select("genre", F.col("tracks").cast("bigint"), F.col("winning_tracks").cast("bigint"),
+                    F.try_divide(F.col("winning_tracks").cast("double"), F.col("tracks").cast("double"))
+                    .alias("win_share"))
+            .orderBy(F.col("win_share").desc(), F.col("genre").asc()))
