@@ -161,6 +161,17 @@ def read_star(spark: SparkSession, warehouse: str) -> StarTables:
     return _star_from(store, attempt)
 
 
+def register_star_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
+    """Register the current star tables as temporary views (``prefix`` +
+    table name) so that reports can be written in SQL with ``spark.sql``.
+    Returns the view names."""
+    names = []
+    for name, df in read_star(spark, warehouse).as_dict().items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def create_star_tables(spark: SparkSession, warehouse: str) -> bool:
     """Commit five empty, typed star tables unless a star schema exists;
     existing tables and rows are left untouched.  Returns True if created."""

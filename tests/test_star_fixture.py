@@ -100,3 +100,11 @@ def test_rerun_is_identical(spark, loaded):
     for name in ("dim_artist", "dim_award", "fact_music"):
         assert sorted(map(tuple, getattr(star, name).collect()), key=repr) == \
             sorted(map(tuple, getattr(again, name).collect()), key=repr)
+
+
+def test_star_views_answer_sql(spark, loaded):
+    layout, _, _ = loaded
+    load.register_star_views(spark, layout.warehouse, prefix="fx_")
+    row = spark.sql("SELECT count(*) AS n, count_if(is_winner) AS w FROM fx_fact_music f "
+                    "JOIN fx_dim_artist a USING (artist_id) WHERE a.artist_name <> 'Cy-Lo'").first()
+    assert (row.n, row.w) == (8, 6)
