@@ -84,20 +84,20 @@ def _bit_counts(prints: DataFrame) -> np.ndarray:
     return out.reshape(BITS, BITS)
 
 
-def group_bits(correlation: np.ndarray, parts: int) -> list[list[int]]:
+def group_bits(affinity: np.ndarray, parts: int) -> list[list[int]]:
     """Split the bits into equal partitions so that correlated bits meet:
-    each starts with the two closest free bits and takes on the free bit that
-    is closest to those it has."""
+    each starts with the closest free bits and takes on the free bit that is
+    closest to those it has."""
     free, groups = set(range(BITS)), []
     for part in range(parts):
         size = len(free) // (parts - part)
         order = sorted(free)
-        sub = correlation[np.ix_(order, order)].copy()
-        np.fill_diagonal(sub, -1)
+        sub = affinity[np.ix_(order, order)].copy()
+        np.fill_diagonal(sub, -np.inf)
         group = [order[int(np.argmax(sub.max(axis=1)))]]
         while len(group) < size:
             rest = sorted(free - set(group))
-            group.append(rest[int(np.argmax(correlation[np.ix_(rest, group)].sum(axis=1)))])
+            group.append(rest[int(np.argmax(affinity[np.ix_(rest, group)].sum(axis=1)))])
         groups.append(sorted(group))
         free -= set(group)
     return groups
@@ -117,21 +117,20 @@ def allocate_thresholds(costs: Sequence[Sequence[float]], total: int) -> tuple[f
     return best[total]
 
 
-def plan_partitions(prints: DataFrame, max_distance: int) -> list[tuple[list[int], int]]:
+def plan_partitions(prints: DataFrame, n: int, max_distance: int, together: np.ndarray) -> list[tuple[list[int], int]]:
     """Partitions of the bits and their thresholds, for 2 to
-    ``max_distance + 1`` partitions, whichever is cheapest.
+    ``max_distance + 1`` partitions, whichever is cheapest.  Bits that were
+    ``together`` before are kept apart where possible.
 
     Exact collisions are counted over all fingerprints; those within more
     bits are projected from how often two fingerprints agree in each bit.
     """
-    counts, n = _bit_counts(prints), prints.count()
-    if not n:
-        return []
+    counts = _bit_counts(prints)
     mean = np.diag(counts) / n
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-9))
     correlation = np.abs((counts / n - np.outer(mean, mean)) / np.outer(spread, spread))
     agree = np.maximum(mean ** 2 + (1 - mean) ** 2, 1e-9)
-    layouts = {m: group_bits(correlation, m) for m in range(min(2, max_distance + 1), max_distance + 2)}
+    layouts = {m: group_bits(correlation - together, m) for m in range(min(2, max_distance + 1), max_distance + 2)}
     keys = [(m, i, _signed(sum(1 << b for b in bits))) for m, groups in layouts.items() for i, bits in enumerate(groups)]
     shared = {(r["m"], r["i"]): (r["rows"] or 0, r["pairs"] or 0) for r in
               prints.select(F.explode(F.array(*[F.struct(F.lit(m).alias("m"), F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(k)).alias("value"))
@@ -177,6 +176,22 @@ def _probe(prints: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
     return out.distinct()
 
 
+def _sift(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints left after probing with one layout of partitions
+    after another, until less than half of them drop out.  True partners meet
+    in every layout, chance collisions seldom in two."""
+    together, left, n = np.zeros((BITS, BITS)), prints, prints.count()
+    while n:
+        plan = plan_partitions(left, n, max_distance, together)
+        for bits, _ in plan:
+            together[np.ix_(bits, bits)] += 1
+        left = stored(_probe(left, plan), "simhash-probed")
+        before, n = n, left.count()
+        if 2 * n > before:
+            break
+    return left
+
+
 def _links(prints: DataFrame, max_distance: int) -> DataFrame:
     """``rep, head`` links that join all fingerprints within the distance.
 
@@ -204,10 +219,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), simhash_column(F.col(text_col), words_per_shingle).alias("fp")), "simhash")
     prints = stored(rows.groupBy("fp").agg(F.min("id").alias("rep")).where(F.col("rep").isNotNull()), "simhash-distinct")
-    heads = prints.select("fp", F.col("rep").alias("component_id"))
-    if plan := plan_partitions(prints, max_distance):
-        roots = connected_components(_links(_probe(prints, plan), max_distance), "rep", "head")
-        heads = prints.join(roots, prints["rep"] == roots["node"], "left").select("fp", F.coalesce("root", "rep").alias("component_id"))
+    roots = connected_components(_links(_sift(prints, max_distance), max_distance), "rep", "head")
+    heads = prints.join(roots, prints["rep"] == roots["node"], "left").select("fp", F.coalesce("root", "rep").alias("component_id"))
     heads = stored(heads, "simhash-components")
     return rows.join(heads, "fp", "left").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
