@@ -23,17 +23,15 @@ from encore.session import default_partitions, new_work_dir
 
 MAGIC = b"RPSHARD1"
 SHARD_TOKENS = 2_000_000
-_HASH_BITS = 20
+_HASH_BITS = 17
 
 
-def _replaceable(chosen: np.ndarray) -> np.ndarray:
-    """Of overlapping occurrences in a row, the first, third and so on."""
-    at = np.flatnonzero(chosen)
-    if not len(at):
-        return at
+def _replaceable(at: np.ndarray) -> np.ndarray:
+    """Which of the ascending places of pairs to replace: of overlapping ones
+    in a row, the first, third and so on."""
     first = np.append(True, np.diff(at) > 1)
     start = at[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
-    return at[(at - start) % 2 == 0]
+    return (at - start) % 2 == 0
 
 
 def compress(ids: np.ndarray, last: np.ndarray, *, rounds: int = 5, rules_per_round: int = 3000,
@@ -52,21 +50,27 @@ def compress(ids: np.ndarray, last: np.ndarray, *, rounds: int = 5, rules_per_ro
     for _ in range(rounds):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-        slot[last[:-1]] = 1 << _HASH_BITS
-        pair_of = np.zeros((1 << _HASH_BITS) + 1, np.uint64)
+        slot = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _HASH_BITS)
+        slot = slot.astype(np.int64)
+        crowded = np.zeros(1 << _HASH_BITS, bool)
+        crowded[np.argsort(-np.bincount(slot, minlength=len(crowded)), kind="stable")[:rules_per_round]] = True
+        at = np.flatnonzero(crowded[slot] & ~last[:-1])
+        slot, pairs = slot[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        pair_of = np.zeros(1 << _HASH_BITS, np.uint64)
         pair_of[slot] = pairs
-        same = (pair_of[slot] == pairs) & ~last[:-1]
-        counts = np.bincount(slot[same], minlength=len(pair_of))
-        best = np.argsort(-counts, kind="stable")[:rules_per_round]
-        best = best[counts[best] >= min_count]
+        same = pair_of[slot] == pairs
+        at, slot = at[same], slot[same]
+        counts = np.bincount(slot, minlength=len(pair_of))
+        best = np.flatnonzero(counts >= min_count)
         if not len(best):
             break
         rule_of = np.full(len(pair_of), -1, np.int64)
         rule_of[best] = np.arange(len(best)) + sum(map(len, left))
-        at = _replaceable(same & (rule_of[slot] >= 0))
-        symbols[at] = base + rule_of[slot[at]]
+        frequent = rule_of[slot] >= 0
+        at, slot = at[frequent], slot[frequent]
+        chosen = _replaceable(at)
+        at, slot = at[chosen], slot[chosen]
+        symbols[at] = base + rule_of[slot]
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -165,15 +169,13 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, id_co
                                                pa.array([write_shard(ids, held)], pa.binary())], ["number", "n_tokens", "content"])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                for doc_id, found in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1).to_pylist())):
-                    ids.append(doc_id)
-                    held.append(found + end)
-                    n += len(held[-1])
-                    if n >= 4 * SHARD_TOKENS:
-                        yield shard()
-                        ids, held, n, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(doc_id)
+                held.append(encoder.encode(text.as_py()) + end)
+                n += len(held[-1])
+                if n >= 4 * SHARD_TOKENS:
+                    yield shard()
+                    ids, held, n, number = [], [], 0, number + 1
         if ids:
             yield shard()
 
