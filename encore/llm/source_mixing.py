@@ -48,7 +48,7 @@ def source_targets(sources: DataFrame, *, weights: Sequence[float], share: float
     while True:
         full = F.col("cap") <= level * F.col("weight")
         row = placed.agg(F.sum(F.when(full, F.col("cap")).otherwise(0.0)).alias("given"), F.sum(F.when(~full, F.col("weight")).otherwise(0.0)).alias("weight")).first()
-        raised = (total - row["given"]) / row["weight"] if row["weight"] else level
+        raised = (total - (row["given"] or 0)) / row["weight"] if row["weight"] else level
         if raised <= level * (1 + 1e-12):
             break
         level = raised
@@ -106,5 +106,7 @@ def mix_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> Data
     """``docs`` with every row as often as the mix takes it.  Rows that share
     an id are taken equally often."""
     copies = balance_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.min("copies").alias("_copies"))
-    taken = docs.join(copies, docs[id_col].eqNullSafe(copies["_id"])).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    taken = docs.join(copies, docs[id_col].eqNullSafe(copies["_id"]))
+    # Whole rows in one column, so that no name can clash.
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return taken.select(F.explode(F.array_repeat(row, copies["_copies"].cast("int"))).alias("row")).select("row.*")

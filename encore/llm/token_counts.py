@@ -49,8 +49,10 @@ class TokenCounter:
     emptied when it holds ``cached_words``."""
 
     def __init__(self, model: bytes, common: dict[str, int], cached_words: int = 800_000):
-        self.sp, self.common, self.cached_words = _processor(model), common, cached_words
-        self.lengths = dict(common)
+        self.sp, self.cached_words = _processor(model), cached_words
+        # One blank at the end of a text is a pre-token without letters.
+        self.common = common | {"": len(self.sp.encode("a ")) - len(self.sp.encode("a"))}
+        self.lengths = dict(self.common)
 
     def count_all(self, texts: list[str | None]) -> list[int]:
         parts = [pretokens(t) if t and _MARK not in t else [] for t in texts]

@@ -70,8 +70,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = SITE_RULES + UNWANTE
     numbered = spark.createDataFrame([(k, r.name, r.verdict, r.pattern, r.rank, list(r.words)) for k, r in enumerate(rules)],
                                      "number int, name string, verdict string, pattern string, rank int, words array<string>")
     keys = numbered.select("number", F.explode("words").alias("word"))
-    seen = (urls.select(F.explode(words).alias("word")).join(keys.select("word").distinct(), "word", "left_semi")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    seen = urls.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = (keys.join(seen, "word", "left").groupBy("number")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("key")).select("number", F.col("key.word").alias("word")))
     index = numbered.drop("words").join(rarest, "number")
