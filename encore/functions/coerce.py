@@ -46,13 +46,14 @@ def parse_bool(c: Column | str, true_text: str = "True", false_text: str = "Fals
     """Exactly ``true_text`` gives true, exactly ``false_text`` false, anything
     else null.  Boolean columns pass through unchanged."""
     col = _col(c)
-    return (F.when(col.cast("string") == true_text, F.lit(True))
+    return (F.when(F.typeof(col) == "boolean", col.cast("string") == "true")
+            .when(col.cast("string") == true_text, F.lit(True))
             .when(col.cast("string") == false_text, F.lit(False)))
 
 
 def flag_or_false(c: Column | str) -> Column:
-    """A flag whose null becomes false."""
-    return F.coalesce(_col(c).cast(T.BooleanType()), F.lit(False))
+    """A flag read like :func:`parse_bool`, with anything else as false."""
+    return F.coalesce(parse_bool(c), F.lit(False))
 
 
 def parse_decimal_int(c: Column | str) -> Column:

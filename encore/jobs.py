@@ -128,14 +128,26 @@ def load_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the five empty star tables in a new warehouse (twice, to show
-    that a rerun changes nothing) and describe them."""
-    warehouse = load.LoadLayout(new_work_dir(spark, "create")).warehouse
-    for _ in range(2):
-        load.create_star_tables(spark, warehouse)
+    """Make sure that the five star tables exist in the warehouse, leaving
+    stored rows untouched, and describe them."""
+    warehouse = loaded(spark, source_dir).warehouse
+    load.create_star_tables(spark, warehouse)
     return load.describe_star_tables(spark, warehouse)
 
 
+#: Artists, genres and fact rows behind the wins of each year and category.
+WINS_BY_YEAR_AND_CATEGORY = """
+SELECT t.year, a.category, COUNT(DISTINCT r.artist_name) AS artists, COUNT(DISTINCT k.genre) AS genres, COUNT(*) AS fact_rows
+FROM fact_music f JOIN dim_time t ON t.time_id = f.time_id JOIN dim_award a ON a.award_id = f.award_id
+JOIN dim_artist r ON r.artist_id = f.artist_id JOIN dim_track k ON k.track_id = f.track_id
+WHERE f.is_winner GROUP BY t.year, a.category"""
+
+
+def star_sql_query(spark: SparkSession, source_dir: str, text: str = WINS_BY_YEAR_AND_CATEGORY) -> DataFrame:
+    """Answer an analyst's SQL text over the stored star tables."""
+    return load.query_star(spark, loaded(spark, source_dir).warehouse, text)
+
+
 def dim_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_star(spark, source_dir).dim_artist
 

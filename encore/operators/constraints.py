@@ -21,9 +21,9 @@ def _rule_expr(rule: str, column: str) -> Column:
     c = F.col(column)
     rows = F.count(F.lit(1))
     if rule == "primary_key":
-        return F.count_if(c.isNull()) + rows - F.count_distinct(c)
+        return rows - F.count_distinct(c)
     if rule == "unique":
-        return F.count(c) - F.count_distinct(c)
+        return rows - F.count_distinct(c)
     if rule == "not_null":
         return F.count_if(c.isNull())
     if rule.startswith("max_length_"):
@@ -39,8 +39,8 @@ def check_constraints(
     """One row per rule: ``table_name, rule, column_name, violations``.
 
     Rules are ``(table, rule, column, reference)`` with rule one of
-    ``primary_key`` (null keys, plus rows minus distinct non-null keys), ``unique``
-    (repeated non-null values), ``not_null``, ``max_length_<n>`` or
+    ``primary_key`` and ``unique`` (rows minus distinct non-null values, so each
+    null counts), ``not_null``, ``max_length_<n>`` or
     ``foreign_key`` (non-null values missing from ``reference = (table,
     column)``; null references pass).
     """
@@ -51,8 +51,10 @@ def check_constraints(
             ref_table, ref_col = ref
             keys = tables[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
             fk = tables[table].select(F.col(column).alias("_fk")).where(F.col("_fk").isNotNull())
+            # Counted per key first, so a key that many rows share moves once per task.
+            fk = fk.groupBy("_fk").agg(F.count(F.lit(1)).alias("_n"))
             missing = fk.join(keys, fk["_fk"] == keys["_ref"], "left_anti")
-            parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+            parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                 F.lit(column).alias("column_name"), "violations"))
         else:

@@ -74,7 +74,7 @@ def linear_fit(df: DataFrame, target: str, features: Sequence[str], *, cond_limi
     means_row = data.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).first()
     n = int(means_row["_n"])
     k = len(features)
-    if n <= k + 1:
+    if n < k + 1:
         raise CollinearFeatures(f"{n} rows cannot determine {k + 1} coefficients")
     mu = {c: float(means_row[c]) for c in cols}
     centred = {c: F.col(c) - F.lit(mu[c]) for c in cols}

@@ -13,6 +13,7 @@ tables are written, so logging them costs no extra pass.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
 from encore.plans.star import SkewSettings, StarTables, build_star, merge_tracks_awards
 from encore.sources.csv import export_csv
 from encore.session import run_concurrently
-from encore.sources.tables import Attempt, TableStore, read_table, replace_table, table_path
+from encore.sources.tables import Attempt, TableStore, table_path
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,9 @@ STAGE_TABLES = {
     "merged": ["merged"],
 }
 STAR_STAGE = "star"
+#: Marks the start of a load in the staging log.
+RUN_STAGE = "run"
+AWARD_SOURCE_STAGE = "ingest"
 
 
 @dataclass(frozen=True)
@@ -85,12 +89,14 @@ class LoadResult:
 def ingest_award_source(award_rows: DataFrame, layout: LoadLayout) -> int:
     """Replace the award source table with the awards export: eight columns
     and row_id, winner parsed.  Returns the number of rows written."""
-    return replace_table(award_source_rows(award_rows), layout.award_source, "award_source")
+    store = TableStore(award_rows.sparkSession, layout.award_source)
+    return store.write_and_commit(AWARD_SOURCE_STAGE, {"award_source": award_source_rows(award_rows)}).counts["award_source"]
 
 
 def extract_award_source(spark: SparkSession, layout: LoadLayout) -> DataFrame:
     """Read the whole award source table back with its declared schema."""
-    return read_table(spark, layout.award_source, "award_source", AWARD_SOURCE)
+    store = TableStore(spark, layout.award_source)
+    return store.read_current(AWARD_SOURCE_STAGE, ["award_source"], {"award_source": AWARD_SOURCE})["award_source"]
 
 
 # ---------------------------------------------------------------- star tables
@@ -172,6 +178,13 @@ def register_star_views(spark: SparkSession, warehouse: str, prefix: str = "") -
     return names
 
 
+def query_star(spark: SparkSession, warehouse: str, text: str) -> DataFrame:
+    """The answer to any SQL query over the current star tables, which it
+    reads under their names."""
+    register_star_views(spark, warehouse)
+    return spark.sql(text)
+
+
 def create_star_tables(spark: SparkSession, warehouse: str) -> bool:
     """Commit five empty, typed star tables unless a star schema exists;
     existing tables and rows are left untouched.  Returns True if created."""
@@ -208,18 +221,24 @@ def star_schema_load(
     skew: SkewSettings = SkewSettings(),
 ) -> LoadResult:
     """Run the load; returns the row count of every clean, merged and star
-    table.  With ``resume`` the stages already committed in staging are read
-    instead of recomputed; ``stop_after`` ends the run after the named
-    stage."""
+    table.  With ``resume`` the stages that the last started load committed
+    are read instead of recomputed; ``stop_after`` ends the run after the
+    named stage."""
     staging = TableStore(spark, layout.staging)
     result = LoadResult()
     committed: dict[str, Attempt] = {}
-    if resume:
+    started = staging.latest(RUN_STAGE) if resume else None
+    if started is None:
+        staging.commit(Attempt(RUN_STAGE, uuid.uuid4().hex[:12], {}))
+    else:
+        # Snapshots older than the start of the run, or than the stage before
+        # them, belong to an earlier load.
+        since = started.seq
         for stage in STAGES[:-1]:
             attempt = staging.latest(stage)
-            if attempt is None:
+            if attempt is None or attempt.seq < since:
                 break
-            committed[stage] = attempt
+            committed[stage], since = attempt, attempt.seq
 
     def stage_tables(stage: str, build) -> dict[str, DataFrame]:
         if stage in committed:

@@ -450,6 +450,10 @@ STAR_CONSTRAINT_CHECK_SQL = WITH_STAR + " UNION ALL ".join([
 ])
 
 # The five star tables' columns as created: (table, column, position, type, nullable).
+STAR_SQL_QUERY_SQL = WITH_STAR + (
+    "SELECT year, category, count(DISTINCT artist_name) AS artists, count(DISTINCT genre) AS genres, count(*) AS fact_rows "
+    "FROM fact_music JOIN dim_time USING (time_id) JOIN dim_award USING (award_id) JOIN dim_artist USING (artist_id) "
+    "JOIN dim_track USING (track_id) WHERE is_winner GROUP BY year, category")
 _STAR_COLUMNS = [
     ("dim_artist", [("artist_id", "bigint", False), ("artist_name", "string", False)]),
     ("dim_track", [("track_id", "string", False), ("track_name", "string", True), ("album_name", "string", True),

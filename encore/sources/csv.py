@@ -63,6 +63,10 @@ def _cast_text(field: T.StructField):
         return c
     if isinstance(field.dataType, T.BooleanType):
         return parse_bool(c)
+    if isinstance(field.dataType, T.IntegralType):
+        # Columns with gaps are often exported as 55.0.
+        number = c.try_cast(T.DecimalType(38, 10))
+        return F.coalesce(c.try_cast(field.dataType), F.when(number == F.floor(number), number.try_cast(field.dataType)))
     return c.try_cast(field.dataType)
 
 

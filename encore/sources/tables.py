@@ -57,6 +57,13 @@ class Attempt:
     stage: str
     attempt: str
     counts: dict[str, int]
+    seq: int = 0
+
+
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet; any other
+    failure must not pass for an empty log."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 class TableStore:
@@ -74,8 +81,10 @@ class TableStore:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
             return log.where(F.col("stage") == stage).orderBy(F.col("seq").desc()).limit(1).collect()
-        except AnalysisException:
-            return []
+        except AnalysisException as error:
+            if missing_path(error):
+                return []
+            raise
 
     def latest(self, stage: str) -> Attempt | None:
         """The most recently committed attempt of ``stage``, if any."""
@@ -83,7 +92,7 @@ class TableStore:
         if not rows:
             return None
         r = rows[0]
-        return Attempt(r.stage, r.attempt, json.loads(r.counts))
+        return Attempt(r.stage, r.attempt, json.loads(r.counts), r.seq)
 
     def is_committed(self, stage: str) -> bool:
         return self.latest(stage) is not None
@@ -109,7 +118,7 @@ class TableStore:
         line = (attempt.stage, attempt.attempt, int(seq), json.dumps(attempt.counts))
         (self.spark.createDataFrame([line], _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log_path))
-        return attempt
+        return Attempt(attempt.stage, attempt.attempt, attempt.counts, seq)
 
     def write_and_commit(self, stage: str, tables: Mapping[str, DataFrame]) -> Attempt:
         return self.commit(self.write(stage, tables))
@@ -128,24 +137,3 @@ class TableStore:
             raise FileNotFoundError(f"no committed {stage} tables under {self.root}")
         schemas = schemas or {}
         return {n: self.read(attempt, n, schemas.get(n)) for n in names}
-
-
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the folder holds a readable Parquet data set."""
-    try:
-        spark.read.parquet(table_path(root, name)).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
-
-
-def replace_table(df: DataFrame, root: str, name: str) -> int:
-    """Overwrite a single stand-alone table; returns the rows written."""
-    return write_counted(df, table_path(root, name))

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.tables import missing_path
+
 _LOG_SCHEMA = "batch_id long"
 
 
@@ -28,8 +30,10 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if missing_path(error):
+                return None
+            raise
 
     def _latest_before(self, batch_id: int) -> int | None:
         log = self._log()
@@ -49,6 +53,11 @@ class VersionedTable:
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``updates`` and keep the others."""
+        # Stored first, as they are used twice and a stateful micro-batch must
+        # run only once.
+        received = f"{self.root}/received/b={batch_id}"
+        updates.write.mode("overwrite").parquet(received)
+        updates = self.spark.read.schema(updates.schema).parquet(received)
         previous = self._latest_before(batch_id)
         if previous is None:
             new = updates
