@@ -107,12 +107,12 @@ def clean_awards_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_tracks_awards_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load.staged(spark, loaded(spark, source_dir), "merged", "merged")
+    return load.merged_rows(spark, loaded(spark, source_dir))
 
 
 def merged_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = loaded(spark, source_dir)
-    merged = load.staged(spark, layout, "merged", "merged").drop("award_row_id")
+    merged = load.merged_rows(spark, layout).drop("award_row_id")
     return read_back_csv(spark, layout.merged_csv, merged.schema)
 
 

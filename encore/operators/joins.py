@@ -1,14 +1,10 @@
 """Equi-joins that stay balanced when one key carries a large share of rows.
 
 A many-to-many join on a hot key puts every row of that key, and the whole
-product it produces, into one task.  :func:`skew_safe_join` finds keys whose
-left-side row count passes a threshold (a pre-aggregated count, so the
-detection itself is cheap), spreads the left rows of those keys over
-``buckets`` salt values and copies the matching right rows once per salt.
-The hot-key table is bounded: at most ``left_rows / hot_key_rows`` keys can
-pass the threshold, so it is broadcast.  Cold keys join as usual, and
-adaptive execution may still turn the join into a broadcast or split a
-remaining skewed partition.
+product it produces, into one task.  :func:`skew_safe_join` counts both sides
+per key (with map-side combine), deals the left rows of every key whose
+product passes ``rows_per_task`` into as many pieces as the product needs,
+and copies the matching right rows once per piece.
 """
 
 from __future__ import annotations
@@ -17,34 +13,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_SALT = "_encore_salt"
-_HOT = "_encore_hot"
+from encore.session import checkpoint_root
 
-# A key with this many left-side rows is worth splitting on a large cluster.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
+_PIECE = "_encore_piece"
+_PIECES = "_encore_pieces"
 
+#: Joined rows of one key that a single task may produce.
+ROWS_PER_TASK = 5_000_000
+#: Split keys that are few enough to send to every task.
+BROADCAST_KEYS = 100_000
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_rows`` rows (partial aggregation
-    on the map side; at most ``rows / min_rows`` keys)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(min_rows))
-            .select(*keys, F.lit(True).alias(_HOT)))
 
+def keys_to_split(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Keys whose joined rows are too many for one task, with the number of
+    pieces to deal their left rows into."""
+    a = left.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_l"))
+    b = right.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_r"))
+    pieces = F.least(F.col("_l"), F.ceil(F.col("_l") * F.col("_r") / rows_per_task)).cast("int")
+    return a.join(b, list(keys)).select(*keys, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
 
-def skew_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    salt_by: Sequence[str],
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
+
+def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *,
+                   salt_by: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Join ``left`` to ``right`` on equal ``keys``, splitting hot keys.
 
     ``salt_by`` names left columns whose hash spreads a hot key's rows
@@ -53,20 +44,17 @@ def skew_safe_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, keys, hot_key_rows))
-    salted_left = (
-        left.join(hot, list(keys), "left")
-        .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
-                    .otherwise(F.lit(0)).cast(T.IntegerType()))
-        .drop(_HOT)
-    )
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = (
-        right.join(hot, list(keys), "left")
-        .withColumn(_SALT, F.explode(copies))
-        .drop(_HOT)
-    )
-    return salted_left.join(salted_right, [*keys, _SALT], how).drop(_SALT)
+    checkpoint_root(left.sparkSession)
+    split = keys_to_split(left, right, keys, rows_per_task).checkpoint()
+    n = split.count()
+    if n == 0:
+        return left.join(right, list(keys), how)
+    if n <= BROADCAST_KEYS:
+        split = F.broadcast(split)
+    pieces = F.coalesce(_PIECES, F.lit(1))
+    dealt = left.join(split, list(keys), "left").withColumn(_PIECE, F.pmod(F.xxhash64(*salt_by), pieces).cast("int")).drop(_PIECES)
+    copied = right.join(split, list(keys), "left").withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(_PIECES)
+    return dealt.join(copied, [*keys, _PIECE], how).drop(_PIECE)
 
 
 def lookup_key(

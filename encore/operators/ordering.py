@@ -12,8 +12,10 @@ partition count -- supplies the offset of every partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,15 +37,13 @@ def _local_running_total(weight_col: str, out_col: str):
     """Per-partition exclusive running total of an integer weight, carried
     across the Arrow batches of one partition."""
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry = 0
-        for pdf in batches:
-            w = pdf[weight_col].fillna(0).astype("int64")
-            cum = w.cumsum()
-            pdf[out_col] = cum - w + carry
-            if len(w):
-                carry += int(cum.iloc[-1])
-            yield pdf
+        for batch in batches:
+            weight = pc.fill_null(batch.column(weight_col).cast(pa.int64()), 0)
+            before = pc.add(pc.subtract(pc.cumulative_sum(weight), weight), carry)
+            carry += pc.sum(weight).as_py() or 0
+            yield pa.RecordBatch.from_arrays([*batch.columns, before], names=[*batch.schema.names, out_col])
 
     return run
 
@@ -80,7 +80,7 @@ def add_positions(
     else:
         with_part = ranged.withColumn(_PART, F.spark_partition_id())
         schema = T.StructType(with_part.schema.fields + [T.StructField(_LOCAL, T.LongType())])
-        tagged = with_part.mapInPandas(_local_running_total(weight_col, _LOCAL), schema)
+        tagged = with_part.mapInArrow(_local_running_total(weight_col, _LOCAL), schema)
         size = F.sum(F.coalesce(F.col(weight_col).cast(T.LongType()), F.lit(0)))
 
     tagged = tagged.checkpoint(eager=True)

@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.constraints import ConstraintViolation, check_constraints
+from encore.operators.joins import ROWS_PER_TASK
 from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks, track_rows_raw
 from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
-from encore.plans.star import SkewSettings, StarTables, build_star, merge_tracks_awards
+from encore.plans.star import FACT_IDS, StarTables, build_dimensions, merge_tracks_awards, star_from_merged
 from encore.sources.csv import export_csv
 from encore.session import run_concurrently
 from encore.sources.tables import Attempt, TableStore, table_path
@@ -33,7 +35,7 @@ STAGES = ("raw", "clean", "merged", "export", "star")
 STAGE_TABLES = {
     "raw": ["tracks_raw", "awards_raw"],
     "clean": ["tracks_clean", "awards_clean"],
-    "merged": ["merged"],
+    "merged": ["merged", "dim_artist", "dim_time", "dim_award"],
 }
 STAR_STAGE = "star"
 #: Marks the start of a load in the staging log.
@@ -218,12 +220,14 @@ def star_schema_load(
     *,
     resume: bool = False,
     stop_after: str | None = None,
-    skew: SkewSettings = SkewSettings(),
+    never_match: Sequence[str] = (),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> LoadResult:
     """Run the load; returns the row count of every clean, merged and star
     table.  With ``resume`` the stages that the last started load committed
     are read instead of recomputed; ``stop_after`` ends the run after the
-    named stage."""
+    named stage.  Awards whose artist key is in ``never_match``, such as a
+    placeholder's, are kept out of the merge."""
     staging = TableStore(spark, layout.staging)
     result = LoadResult()
     committed: dict[str, Attempt] = {}
@@ -266,25 +270,30 @@ def star_schema_load(
     if stop_after == "clean":
         return result
 
-    def merged_and_export() -> dict[str, DataFrame]:
-        merged = stage_tables("merged", lambda: {"merged": merge_tracks_awards(
-            clean["tracks_clean"], clean["awards_clean"], skew)})["merged"]
-        if stop_after != "merged" and "export" not in committed:
-            n = export_csv(merged.drop("award_row_id"), layout.merged_csv)
+    def merged_tables() -> dict[str, DataFrame]:
+        awards = clean["awards_clean"].where(~F.col("artist_key").isin(*never_match)) if never_match else clean["awards_clean"]
+        dims = build_dimensions(clean["tracks_clean"], awards)
+        return {"merged": merge_tracks_awards(clean["tracks_clean"], awards, dims, rows_per_task=rows_per_task), **dims}
+
+    tables = stage_tables("merged", merged_tables)
+    if stop_after == "merged":
+        return result
+    merged = tables.pop("merged")
+
+    def export() -> None:
+        if "export" not in committed:
+            n = export_csv(merged.drop("award_row_id", *FACT_IDS), layout.merged_csv)
             committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
             result.stages_run.append("export")
-        return {"merged": merged}
 
-    if stop_after in ("merged", "export"):
-        merged_and_export()
+    if stop_after == "export":
+        export()
         return result
-    # The star tables depend only on the clean snapshots, so they are built,
-    # written and validated while the merged snapshot and the export are
-    # written; the star commit waits for both.
+    # The star tables are written and validated beside the export; their
+    # commit waits for both.
     done = run_concurrently({
-        "merged": merged_and_export,
-        "star": lambda: write_star(spark, build_star(clean["tracks_clean"], clean["awards_clean"], skew),
-                                   layout.warehouse),
+        "export": export,
+        "star": lambda: write_star(spark, star_from_merged(clean["tracks_clean"], merged, tables), layout.warehouse),
     })
     store, attempt = done["star"]
     star = store.commit(attempt)
@@ -310,6 +319,11 @@ def staged(spark: SparkSession, layout: LoadLayout, stage: str, name: str) -> Da
     return TableStore(spark, layout.staging).read_current(stage, [name])[name]
 
 
+def merged_rows(spark: SparkSession, layout: LoadLayout) -> DataFrame:
+    """The merged tracks and awards of the last load."""
+    return staged(spark, layout, "merged", "merged").drop(*FACT_IDS)
+
+
 def load_stats(spark: SparkSession, layout: LoadLayout) -> DataFrame:
     """Exact row counts of the clean snapshots and the current star tables,
     counted from storage."""

@@ -5,12 +5,13 @@ that is the grain the reports were designed on.  Means of integer or
 double columns are computed in decimal and rounded half away from zero.
 Top-k reports break ties on the group key so their output is deterministic
 and run as ``TakeOrderedAndProject`` (a per-partition top-k, then a merge
-of k rows per partition).
+of k rows per partition).  Facts are grouped by a dimension's id before its
+names are joined, so a hot artist's facts are combined where they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.coerce import rounded_mean
@@ -30,11 +31,14 @@ def fact_row_count(star: StarTables) -> DataFrame:
     return star.fact_music.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _per_artist(star: StarTables, facts: DataFrame, *aggregates: Column) -> DataFrame:
+    per_id = facts.groupBy("artist_id").agg(*aggregates)
+    return per_id.join(star.dim_artist, "artist_id").select("artist_name", *[c for c in per_id.columns if c != "artist_id"])
+
+
 def top_artists_by_popularity(star: StarTables, k: int = 10) -> DataFrame:
-    f = star.fact_music.join(star.dim_artist, "artist_id")
-    agg = f.groupBy("artist_name").agg(
-        rounded_mean("popularity", 2).alias("avg_popularity"),
-        F.count(F.lit(1)).alias("tracks_considered"))
+    agg = _per_artist(star, star.fact_music, rounded_mean("popularity", 2).alias("avg_popularity"),
+                      F.count(F.lit(1)).alias("tracks_considered"))
     return agg.orderBy(F.col("avg_popularity").desc_nulls_first(),
                        F.col("tracks_considered").desc(), F.col("artist_name").asc()).limit(k)
 
@@ -66,8 +70,8 @@ def yearly_nominations_vs_wins(star: StarTables) -> DataFrame:
 
 
 def _category_wins(star: StarTables, count_name: str, k: int) -> DataFrame:
-    f = star.fact_music.where(F.col("is_winner")).join(star.dim_award, "award_id")
-    return (f.groupBy("category").agg(F.count(F.lit(1)).alias(count_name))
+    wins = star.fact_music.where(F.col("is_winner")).groupBy("award_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (wins.join(star.dim_award, "award_id").groupBy("category").agg(F.sum("_n").alias(count_name))
             .orderBy(F.col(count_name).desc(), F.col("category").asc()).limit(k))
 
 
@@ -109,9 +113,8 @@ def headline_kpis(star: StarTables, approximate: bool = False, rsd: float = 0.01
 
 
 def top_artists_nonzero(star: StarTables, k: int = 10) -> DataFrame:
-    f = star.fact_music.where(F.col("popularity") > 0).join(star.dim_artist, "artist_id")
-    agg = f.groupBy("artist_name").agg(rounded_mean("popularity", 1).alias("avg_popularity"),
-                                       F.count_distinct("track_id").alias("total_tracks"))
+    agg = _per_artist(star, star.fact_music.where(F.col("popularity") > 0), rounded_mean("popularity", 1).alias("avg_popularity"),
+                      F.count_distinct("track_id").alias("total_tracks"))
     return agg.orderBy(F.col("avg_popularity").desc_nulls_first(), F.col("artist_name").asc()).limit(k)
 
 
@@ -134,12 +137,9 @@ def feature_profile_by_status(star: StarTables) -> DataFrame:
 
 
 def artist_wins_vs_popularity(star: StarTables, min_wins: int = 2, k: int = 50) -> DataFrame:
-    f = star.fact_music.where(F.col("is_winner")).join(star.dim_artist, "artist_id")
-    agg = (f.groupBy("artist_name").agg(
-        F.count(F.lit(1)).alias("award_wins"),
-        rounded_mean("popularity", 1).alias("avg_popularity"),
-        F.count_distinct("track_id").alias("total_tracks"))
-        .where(F.col("award_wins") >= min_wins))
+    agg = _per_artist(star, star.fact_music.where(F.col("is_winner")), F.count(F.lit(1)).alias("award_wins"),
+                      rounded_mean("popularity", 1).alias("avg_popularity"),
+                      F.count_distinct("track_id").alias("total_tracks")).where(F.col("award_wins") >= min_wins)
     return agg.orderBy(F.col("award_wins").desc(), F.col("artist_name").asc()).limit(k)
 
 

@@ -5,7 +5,8 @@ match key, or one fact for a track whose key matches no award.  An artist
 with 10 tracks and 3 awards yields 30 facts.
 
 Scale notes.  The merge is a many-to-many join whose output is a product per
-key, so it goes through :func:`skew_safe_join`.  Dimension ids are attached
+key, so it runs once, through :func:`skew_safe_join`, and both the merged
+rows and the facts are read from its result.  Dimension ids are attached
 *before* the fan-out -- artist ids at track grain, award and year ids at
 award grain -- so no join runs at fact grain except the merge itself.
 ``fact_id`` (facts ordered by track row_id, then award row_id) is computed
@@ -17,23 +18,20 @@ first position.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_SALT_BUCKETS, lookup_key, skew_safe_join
+from encore.operators.joins import ROWS_PER_TASK, lookup_key, skew_safe_join
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.plans.cleaning import UNKNOWN_ARTIST
 from encore.plans.schemas import AUDIO_FEATURES, STAR_SCHEMAS
 from encore.session import run_concurrently
 
-@dataclass(frozen=True)
-class SkewSettings:
-    """When a key counts as hot in the merge, and how far it is spread."""
-
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
-    buckets: int = DEFAULT_SALT_BUCKETS
+#: Ids that the merge adds to the merged rows, for the fact table.
+FACT_IDS = ["fact_id", "artist_id", "time_id", "award_id"]
 
 
 @dataclass
@@ -48,34 +46,6 @@ class StarTables:
         return {name: getattr(self, name) for name in STAR_SCHEMAS}
 
 
-def _award_side(awards_clean: DataFrame) -> DataFrame:
-    return awards_clean.select(
-        "artist_key",
-        F.col("row_id").alias("award_row_id"),
-        F.col("year").alias("award_year"),
-        F.col("category").alias("award_category"),
-        F.col("title").alias("ceremony_title"),
-        F.col("nominee").alias("nominee_name"),
-        "winner",
-    )
-
-
-def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame,
-                        skew: SkewSettings = SkewSettings()) -> DataFrame:
-    """Left join of clean tracks to clean awards on ``artist_key``: every
-    track, once per matching award (or once with null award fields, year 0
-    and winner false)."""
-    joined = skew_safe_join(tracks_clean, _award_side(awards_clean), ["artist_key"], "left",
-                            salt_by=["row_id"], hot_key_rows=skew.hot_key_rows, buckets=skew.buckets)
-    return joined.select(
-        *tracks_clean.columns,
-        "award_row_id",
-        F.coalesce("award_year", F.lit(0)).alias("award_year"),
-        "award_category", "ceremony_title", "nominee_name",
-        F.coalesce("winner", F.lit(False)).alias("winner"),
-    )
-
-
 def artist_display_name(primary: str = "artist_primary"):
     """Dimension name of a primary artist: '' becomes the placeholder."""
     return F.when(F.col(primary) == "", F.lit(UNKNOWN_ARTIST)).otherwise(F.col(primary))
@@ -120,59 +90,56 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def build_star(tracks_clean: DataFrame, awards_clean: DataFrame,
-               skew: SkewSettings = SkewSettings()) -> StarTables:
-    """Build the four dimensions and the fact table from the clean tables.
-
-    The eager steps (numbering, which checkpoints its sorted input) of
-    independent tables run as concurrent jobs.
-    """
+def build_dimensions(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[str, DataFrame]:
+    """The numbered dimensions: artists of all tracks, years and awards that
+    match some track.  They are numbered by concurrent jobs."""
     matched = matched_awards(tracks_clean, awards_clean)
-    dims = run_concurrently({
+    return run_concurrently({
         "dim_artist": lambda: build_dim_artist(tracks_clean),
         "dim_time": lambda: build_dim_time(matched),
         "dim_award": lambda: build_dim_award(matched),
     })
-    dim_artist, dim_time, dim_award = dims["dim_artist"], dims["dim_time"], dims["dim_award"]
-    dim_track = build_dim_track(tracks_clean)
-    n_awards = matched.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
-
-    # Award grain: ids of the award and its year.
-    awards = lookup_key(matched, dim_award,
-                        [("category", "category"), ("title", "ceremony_title"),
-                         ("nominee", "nominee_name")], "award_id", null_safe=True)
-    awards = lookup_key(awards, dim_time, [("year", "year")], "time_id")
-
-    # Track grain: artist id and the number of facts the track will yield.
-    tracks = tracks_clean.select("row_id", "track_id", "popularity", "artist_key",
-                                 artist_display_name().alias("_artist_name"))
-    tracks = lookup_key(tracks, dim_artist, [("_artist_name", "artist_name")], "artist_id")
-    tracks = (tracks.join(n_awards, "artist_key", "left")
-              .withColumn("_fanout", F.greatest(F.coalesce("_n_awards", F.lit(0)), F.lit(1))))
-
-    # An award's rank among its key's awards, and a track's first fact id.
+
+
+def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims: Mapping[str, DataFrame], *,
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Left join of clean tracks to clean awards on ``artist_key``: every
+    track, once per matching award (or once with null award fields, year 0
+    and winner false), with the ids of its fact row."""
+    awards = matched_awards(tracks_clean, awards_clean).drop("workers", "img")
+    awards = lookup_key(awards, dims["dim_award"], [("category", "category"), ("title", "ceremony_title"),
+                                                    ("nominee", "nominee_name")], "award_id", null_safe=True)
+    awards = lookup_key(awards, dims["dim_time"], [("year", "year")], "time_id")
+
+    # Per artist name, once: its id and the facts that each of its tracks yields.
+    n_awards = awards_clean.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
+    artists = tracks_clean.select("artist_primary", "artist_key", artist_display_name().alias("_artist_name")).distinct()
+    artists = lookup_key(artists, dims["dim_artist"], [("_artist_name", "artist_name")], "artist_id")
+    artists = artists.join(n_awards, "artist_key", "left").select("artist_primary", "artist_id", F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
+    tracks = skew_safe_join(tracks_clean.select("row_id", "track_id", "artist_primary"), artists, ["artist_primary"],
+                            salt_by=["row_id"], rows_per_task=rows_per_task).drop("artist_primary")
+
     placed = run_concurrently({
         "awards": lambda: add_positions(awards, ["artist_key", "row_id"], "_pos"),
         "tracks": lambda: add_positions(tracks, ["row_id"], "_base", weight_col="_fanout"),
     })
-    awards = placed["awards"]
-    key_start = awards.groupBy("artist_key").agg(F.min("_pos").alias("_key_start"))
-    awards = (awards.join(key_start, "artist_key")
-              .select("artist_key", F.col("row_id").alias("award_row_id"), "award_id", "time_id",
-                      "winner", (F.col("_pos") - F.col("_key_start")).alias("_rank")))
-
-    facts = skew_safe_join(placed["tracks"], awards, ["artist_key"], "left", salt_by=["row_id"],
-                           hot_key_rows=skew.hot_key_rows, buckets=skew.buckets)
-    fact_music = facts.select(
-        (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"),
-        "artist_id", "track_id", "time_id", "award_id", "popularity",
-        F.coalesce("winner", F.lit(False)).alias("is_winner"),
-        F.col("award_id").isNotNull().alias("is_nominated"),
-    )
-    return StarTables(
-        dim_artist=_conform(dim_artist, "dim_artist"),
-        dim_track=_conform(dim_track, "dim_track"),
-        dim_time=_conform(dim_time, "dim_time"),
-        dim_award=_conform(dim_award, "dim_award"),
-        fact_music=_conform(fact_music, "fact_music"),
-    )
+    key_start = placed["awards"].groupBy("artist_key").agg(F.min("_pos").alias("_key_start"))
+    awards = placed["awards"].join(key_start, "artist_key").select(
+        "artist_key", F.col("row_id").alias("award_row_id"), F.col("year").alias("award_year"), F.col("category").alias("award_category"),
+        F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner", "award_id", "time_id",
+        (F.col("_pos") - F.col("_key_start")).alias("_rank"))
+    tracks = tracks_clean.join(placed["tracks"].select("track_id", "artist_id", "_base"), "track_id")
+
+    joined = skew_safe_join(tracks, awards, ["artist_key"], "left", salt_by=["row_id"], rows_per_task=rows_per_task)
+    return joined.select(
+        *tracks_clean.columns, "award_row_id", F.coalesce("award_year", F.lit(0)).alias("award_year"),
+        "award_category", "ceremony_title", "nominee_name", F.coalesce("winner", F.lit(False)).alias("winner"),
+        (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"), "artist_id", "time_id", "award_id")
+
+
+def star_from_merged(tracks_clean: DataFrame, merged: DataFrame, dims: Mapping[str, DataFrame]) -> StarTables:
+    """The star tables: the numbered dimensions, and one fact per merged row."""
+    facts = merged.select("fact_id", "artist_id", "track_id", "time_id", "award_id", "popularity",
+                          F.col("winner").alias("is_winner"), F.col("award_id").isNotNull().alias("is_nominated"))
+    tables = {**dims, "dim_track": build_dim_track(tracks_clean), "fact_music": facts}
+    return StarTables(**{name: _conform(tables[name], name) for name in STAR_SCHEMAS})

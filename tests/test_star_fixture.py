@@ -6,7 +6,7 @@ import pytest
 
 from encore.plans import load, profiles, reports
 from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks, track_rows_raw
-from encore.plans.star import SkewSettings, build_star, merge_tracks_awards
+from encore.plans.star import build_dimensions, merge_tracks_awards
 from tests import fixture_tables as fx
 
 
@@ -68,17 +68,23 @@ def test_loose_key_overlap(spark):
     assert tuple(profiles.artist_key_overlap(tracks, awards).first()) == (5, 4, 4, 1.0)
 
 
-def test_merge_law_and_skew_path_agree(spark):
-    """Splitting hot keys across salt buckets changes no row of the merge or
-    of the facts."""
+def test_splitting_hot_keys_changes_no_row(spark):
+    """Merged rows and their fact ids stay the same however few joined rows a
+    task may produce."""
     tracks = clean_tracks(track_rows_raw(fx.track_rows(spark)))
     awards = clean_awards(award_source_rows(fx.award_rows(spark)))
-    plain = merge_tracks_awards(tracks, awards)
-    salted = merge_tracks_awards(tracks, awards, SkewSettings(hot_key_rows=1, buckets=5))
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
-    a = build_star(tracks, awards).fact_music.collect()
-    b = build_star(tracks, awards, SkewSettings(hot_key_rows=1, buckets=3)).fact_music.collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    dims = build_dimensions(tracks, awards)
+    plain, split = (merge_tracks_awards(tracks, awards, dims, rows_per_task=n) for n in (1000, 1))
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+def test_keys_that_never_match(spark, scratch):
+    layout = load.LoadLayout(scratch)
+    load.star_schema_load(spark, load.LoadInputs(fx.track_rows(spark), fx.award_rows(spark)), layout,
+                          never_match=["", "unknown artist"])
+    star = load.read_star(spark, layout.warehouse)
+    assert tuple(star.fact_music.where("track_id = 't4'").select("award_id", "is_winner", "popularity").first()) == (None, False, 30)
+    assert star.fact_music.count() == 9 and star.dim_award.count() == 3
 
 
 def test_failed_validation_keeps_previous_tables(spark, loaded):
