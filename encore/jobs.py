@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.stats import linear_fit
-from encore.plans import changes, load, matching, profiles, reports
+from encore.operators.stats import linear_fit, logistic_fit
+from encore.plans import changes, collaborations, load, matching, profiles, reports, updates
 from encore.plans.cleaning import clean_tracks, read_award_rows, read_track_rows
 from encore.plans.schemas import AUDIO_FEATURES, AWARD_CHANGES
 from encore.plans.star import StarTables
@@ -191,6 +191,34 @@ def merge_fanout_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.fanout_by_key(clean["tracks_clean"], clean["awards_clean"])
 
 
+def artist_match_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue artists that an unmatched award artist may be a misspelling of."""
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
+    return matching.spelling_candidates(clean["tracks_clean"], clean["awards_clean"])
+
+
+def placeholder_match_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The popularity report with and without awards matched through
+    placeholder names only."""
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
+    return matching.placeholder_effect(clean["tracks_clean"], clean["awards_clean"], matching.PLACEHOLDER_KEYS)
+
+
+def award_collaboration_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shared tracks between each credited artist and the nearest award winner."""
+    layout = loaded(spark, source_dir)
+    winners = load.clean_tables(spark, layout)["awards_clean"].where("winner")
+    return collaborations.winner_distance(collaborations.track_credits(load.staged(spark, layout, "raw", "tracks_raw")), winners)
+
+
+def winner_feature_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What popularity and audio features say about an artist having won."""
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
+    winners = clean["awards_clean"].where("winner").select("artist_key", F.lit(True).alias("won")).distinct()
+    labelled = clean["tracks_clean"].join(winners, "artist_key", "left").withColumn("won", F.coalesce("won", F.lit(False)))
+    return logistic_fit(labelled, "won", ["popularity", *AUDIO_FEATURES])
+
+
 # ------------------------------------------------------------------ profiles
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,6 +356,13 @@ def award_source_apply_changes(spark: SparkSession, source_dir: str) -> DataFram
     return changes.current_award_source(spark, layout)
 
 
+def award_entry_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every past state of each award entry with its period of validity."""
+    layout = load.LoadLayout(new_work_dir(spark, "history"))
+    load.ingest_award_source(spark.read.parquet(_path(source_dir, "award_rows")), layout)
+    return changes.write_award_history(spark, layout, award_changes(spark, source_dir))
+
+
 def star_refresh_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = load.LoadLayout(new_work_dir(spark, "refresh"))
     result = changes.star_refresh_from_changes(
@@ -336,6 +371,15 @@ def star_refresh_from_changes(spark: SparkSession, source_dir: str) -> DataFrame
     return load.counts_frame(spark, result.counts)
 
 
+def incremental_star_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exports, then apply the catalogue rows and award changes that
+    came after them; returns the rows of each star table before and after."""
+    layout = load.LoadLayout(new_work_dir(spark, "update"))
+    before = load.star_schema_load(spark, load_inputs(spark, source_dir), layout).counts
+    after = updates.update_star(spark, layout, spark.read.parquet(_path(source_dir, "track_arrivals")), award_changes(spark, source_dir))
+    return spark.createDataFrame([(name, before[name], n) for name, n in after.items()], "table_name string, n_rows_before bigint, n_rows bigint")
+
+
 def award_changes_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     state = new_work_dir(spark, "latest-changes")
     return latest_changes.run_latest_changes(spark, _files(source_dir, "award_changes"), state)

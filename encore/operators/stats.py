@@ -8,19 +8,26 @@ reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import checkpoint_root
+
 
 class CollinearFeatures(ValueError):
     """The design matrix has no unique least-squares solution."""
 
 
+class SeparableClasses(ValueError):
+    """No finite coefficients maximise the likelihood."""
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, computed over
     the rows where both are non-null; null with fewer than two such rows or
@@ -108,3 +115,68 @@ def linear_fit(df: DataFrame, target: str, features: Sequence[str], *, cond_limi
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType()),
                            T.StructField("r2", T.DoubleType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame([(t, c, r2, n) for t, c in rows], schema)
+
+
+def _logistic_sums(data: DataFrame, beta: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and information matrix at ``beta``, summed per
+    task and then over the tasks.  The first column of ``data`` is the label."""
+    k = len(beta)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + k + k * k)
+        for batch in batches:
+            y, *x = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            x = np.column_stack([np.ones(len(y)), (np.column_stack(x) - centre) / scale])
+            z = x @ beta
+            p = 0.5 * (1 + np.tanh(z / 2))
+            total[0] -= np.logaddexp(0, np.where(y > 0, -z, z)).sum()
+            total[1:k + 1] += x.T @ (y - p)
+            total[k + 1:] += (x.T @ (x * (p * (1 - p))[:, None])).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
+
+    sums = np.zeros(1 + k + k * k)
+    # One row per cell of the matrix, however many rows the data has.
+    for cell, value in data.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect():
+        sums[cell] = value
+    return sums[0], sums[1:k + 1], sums[k + 1:].reshape(k, k)
+
+
+def logistic_fit(df: DataFrame, label: str, features: Sequence[str], *, max_steps: int = 50, cond_limit: float = 1e12) -> DataFrame:
+    """Unpenalised logistic regression of a boolean ``label`` on ``features``
+    by Newton's method: ``term, coefficient, log_loss, n_rows, n_positive``.
+
+    Each step is one pass that returns a matrix as wide as the features.  Rows
+    with a null in any used column are skipped.  Raises
+    :class:`CollinearFeatures` or :class:`SeparableClasses` when the
+    coefficients of greatest likelihood aren't unique and finite.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    data = df.select(F.col(label).cast("double").alias("_label"), *[F.col(c).cast("double").alias(c) for c in features]).na.drop().checkpoint()
+    summary = data.agg(F.count(F.lit(1)), F.sum("_label"), *[F.avg(c) for c in features], *[F.stddev_pop(c) for c in features]).first()
+    n, positive, k = summary[0], int(summary[1] or 0), len(features)
+    if positive in (0, n):
+        raise SeparableClasses("all rows have the same label")
+    centre, scale = np.array(summary[2:2 + k], float), np.array(summary[2 + k:], float)
+    if np.any(scale == 0):
+        raise CollinearFeatures("a feature is constant over the rows")
+    beta = np.zeros(k + 1)
+    fit, slope, information = _logistic_sums(data, beta, centre, scale)
+    if np.linalg.cond(information) > cond_limit:
+        raise CollinearFeatures("features are collinear over the rows")
+    for _ in range(max_steps):
+        try:
+            step = np.linalg.solve(information, slope)
+        except np.linalg.LinAlgError:
+            break
+        moved = _logistic_sums(data, beta + step, centre, scale)
+        while moved[0] < fit - 1e-9 * abs(fit) and np.abs(step).max() > 1e-12:
+            step = step / 2
+            moved = _logistic_sums(data, beta + step, centre, scale)
+        beta, (fit, slope, information) = beta + step, moved
+        if np.abs(step).max() < 1e-9:
+            coefficients = beta[1:] / scale
+            values = [beta[0] - float(coefficients @ centre), *coefficients]
+            return spark.createDataFrame([(t, float(c), float(-fit / n), n, positive) for t, c in zip(["intercept", *features], values)],
+                                         "term string, coefficient double, log_loss double, n_rows bigint, n_positive bigint")
+    raise SeparableClasses("the features separate the classes")

@@ -4,9 +4,14 @@ where the merge will fan out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Artist keys that stand for a missing name.
+PLACEHOLDER_KEYS = ("", "unknown artist")
+
 
 def _per_key(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("artist_key").agg(F.count(F.lit(1)).alias(name))
@@ -39,3 +44,59 @@ def fanout_by_key(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFrame
     return joined.select(
         "artist_key", F.col("tracks").cast("bigint").alias("tracks"), awards.alias("awards"),
         (F.col("tracks") * F.greatest(awards, F.lit(1))).cast("bigint").alias("merged_rows"))
+
+
+def spelling_candidates(tracks_clean: DataFrame, awards_clean: DataFrame, ignored: Sequence[str] = PLACEHOLDER_KEYS) -> DataFrame:
+    """Catalogue artists whose key is one or two edits away from that of an
+    award artist without any track.
+
+    Two edits leave at least one third of a name intact and move it by at most
+    two characters.  Each catalogue key is therefore looked up by its thirds,
+    and only keys that share one are compared.
+    """
+    ignore = F.col("artist_key").isin(*ignored)
+    known = _per_key(tracks_clean, "tracks").where(~ignore)
+    missed = _per_key(awards_clean, "award_rows").where(~ignore).join(known, "artist_key", "left_anti")
+
+    def third(length: Column, k: Column) -> Column:
+        return F.floor(length * k / 3).cast("int")
+
+    parts = F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))
+    start, end = third(F.col("length"), F.col("part")), third(F.col("length"), F.col("part") + 1)
+    pieces = (known.select(F.col("artist_key").alias("track_key"), "tracks", F.char_length("artist_key").alias("length"), parts.alias("part"))
+              .select("*", F.substr("track_key", start + 1, end - start).alias("piece")))
+    own = F.char_length("artist_key")
+    probes = (missed.select(F.col("artist_key").alias("award_key"), "award_rows", own.alias("own"),
+                            F.explode(F.sequence(F.greatest(F.lit(1), own - 2), own + 2)).alias("length"))
+              .select("*", parts.alias("part")).select("*", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("moved"))
+              .where((start + F.col("moved") >= 0) & (end + F.col("moved") <= F.col("own")))
+              .select("award_key", "award_rows", "length", "part", F.substr("award_key", start + F.col("moved") + 1, end - start).alias("piece")).distinct())
+    edits = F.levenshtein("award_key", "track_key", 2)
+    return (probes.join(pieces, ["length", "part", "piece"]).select("award_key", "track_key", edits.alias("edit_distance"), "award_rows", "tracks")
+            .where(F.col("edit_distance") > 0).distinct())
+
+
+def placeholder_effect(tracks_clean: DataFrame, awards_clean: DataFrame, never_match: Sequence[str] = ()) -> DataFrame:
+    """Fact rows and mean popularity per award status, and the same (columns
+    ending in ``_strict``) if the artist keys in ``never_match`` matched no award.
+
+    A key's tracks all meet the same awards, so both figures follow from sums
+    per key; the merged rows themselves are never made.
+    """
+    tracks = tracks_clean.groupBy("artist_key").agg(F.count(F.lit(1)).alias("n"), F.count("popularity").alias("known"), F.sum("popularity").alias("total"))
+    awards = awards_clean.groupBy("artist_key").agg(F.count_if("winner").alias("won"), F.count_if(~F.col("winner")).alias("lost"))
+    joined = tracks.join(awards, "artist_key", "left").na.fill(0, ["won", "lost", "total"])
+    barred = F.col("artist_key").isin(*never_match) if never_match else F.lit(False)
+    unmatched = (F.col("won") + F.col("lost") == 0)
+    facts = F.explode(F.array(*[F.struct(F.lit(status).alias("award_status"), per_track.cast("decimal(19,0)").alias("loose"), strict.cast("decimal(19,0)").alias("strict"))
+                                for status, per_track, strict in (
+                                    ("Winner", F.col("won"), F.when(barred, 0).otherwise(F.col("won"))),
+                                    ("Nominated", F.col("lost"), F.when(barred, 0).otherwise(F.col("lost"))),
+                                    ("No Award", unmatched.cast("int"), (unmatched | barred).cast("int")))]))
+    rows = joined.select("n", "known", "total", facts.alias("f")).select("n", "known", "total", "f.*")
+
+    def figures(weight: str, suffix: str) -> list[Column]:
+        mean = F.try_divide(F.sum(F.col("total") * F.col(weight)).cast("decimal(38,9)"), F.sum(F.col("known") * F.col(weight)).cast("decimal(28,0)"))
+        return [F.sum(F.col("n") * F.col(weight)).cast("bigint").alias("rows_count" + suffix), F.round(mean, 2).cast("double").alias("avg_popularity" + suffix)]
+
+    return rows.groupBy("award_status").agg(*figures("loose", ""), *figures("strict", "_strict")).where("rows_count > 0 OR rows_count_strict > 0")

@@ -471,3 +471,40 @@ CREATE_STAR_TABLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"('{t}', '{c}', {i}, '{ty}', {str(n).lower()})"
     for t, cols in _STAR_COLUMNS for i, (c, ty, n) in enumerate(cols, start=1)
 ) + ") AS v(table_name, column_name, position, data_type, nullable)"
+
+_FEED = ("SELECT change_id, award_id, op, changed_at, year, "
+         + ", ".join(f"{_nt(x)} AS {x}" for x in ["title", "category", "nominee", "artist", "workers", "img"])
+         + ", winner FROM (SELECT DISTINCT * FROM award_changes)")
+_PAYLOAD = "year, title, category, nominee, artist, workers, img, winner"
+AWARD_ENTRY_HISTORY_SQL = WITH_STAR + (
+    "SELECT award_id, CAST(row_number() OVER (PARTITION BY award_id ORDER BY changed_at NULLS FIRST) AS INTEGER) AS version, "
+    f"changed_at AS valid_from, valid_to, {_PAYLOAD} FROM (SELECT *, lead(changed_at) OVER (PARTITION BY award_id ORDER BY changed_at NULLS FIRST) AS valid_to "
+    f"FROM (SELECT row_id AS award_id, NULL AS changed_at, 'ingest' AS op, {_year('year')} AS year, title, category, nominee, artist, workers, img, winner "
+    f"FROM award_source UNION ALL SELECT award_id, changed_at, op, {_PAYLOAD} FROM ({_FEED}) "
+    "QUALIFY row_number() OVER (PARTITION BY award_id, changed_at ORDER BY change_id DESC) = 1)) WHERE op <> 'delete'")
+_NAMED_KEYS = "(SELECT artist_key, count(*) AS n FROM {} WHERE artist_key NOT IN ('', 'unknown artist') GROUP BY artist_key)"
+ARTIST_MATCH_CANDIDATES_SQL = WITH_STAR + (
+    "SELECT a.artist_key AS award_key, t.artist_key AS track_key, CAST(levenshtein(a.artist_key, t.artist_key) AS INTEGER) AS edit_distance, "
+    f"a.n AS award_rows, t.n AS tracks FROM {_NAMED_KEYS.format('awards_clean')} a JOIN {_NAMED_KEYS.format('tracks_clean')} t "
+    "ON abs(length(a.artist_key) - length(t.artist_key)) <= 2 AND levenshtein(a.artist_key, t.artist_key) <= 2 "
+    "WHERE a.artist_key NOT IN (SELECT artist_key FROM tracks_clean)")
+
+
+def _status_popularity(merged: str) -> str:
+    return ("SELECT CASE WHEN winner THEN 'Winner' WHEN award_category IS NOT NULL THEN 'Nominated' ELSE 'No Award' END AS award_status, "
+            f"count(*) AS n, {_rmean_int('popularity', 2)} AS mean FROM ({merged}) GROUP BY award_status")
+
+
+PLACEHOLDER_MATCH_EFFECT_SQL = WITH_STAR + (
+    "SELECT award_status, coalesce(a.n, 0) AS rows_count, a.mean AS avg_popularity, coalesce(b.n, 0) AS rows_count_strict, b.mean AS avg_popularity_strict "
+    f"FROM ({_status_popularity('SELECT * FROM merged')}) a FULL JOIN ("
+    + _status_popularity("SELECT winner, award_category, popularity FROM merged WHERE artist_key NOT IN ('', 'unknown artist') "
+                         "UNION ALL SELECT false, NULL, popularity FROM tracks_clean WHERE artist_key IN ('', 'unknown artist')") + ") b USING (award_status)")
+AWARD_COLLABORATION_DISTANCE_SQL = WITH_STAR.replace("WITH ", "WITH RECURSIVE ", 1)[:-1] + (
+    f", credits AS (SELECT DISTINCT track_id, {_key('part')} AS artist_key FROM (SELECT track_id, unnest(string_split(artists, ';')) AS part "
+    "FROM (SELECT * FROM tracks_raw QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY row_id) = 1) WHERE artists IS NOT NULL)), "
+    "named AS (SELECT * FROM credits WHERE artist_key <> ''), links AS (SELECT DISTINCT a.artist_key AS a, b.artist_key AS b FROM named a JOIN named b USING (track_id)), "
+    "reached AS (SELECT DISTINCT artist_key, 0 AS hops FROM named WHERE artist_key IN (SELECT artist_key FROM awards_clean WHERE winner) "
+    "UNION SELECT l.b, r.hops + 1 FROM reached r JOIN links l ON l.a = r.artist_key WHERE r.hops < 40) "
+    "SELECT n.artist_key, count(DISTINCT track_id) AS tracks, (SELECT min(hops) FROM reached r WHERE r.artist_key = n.artist_key) AS hops "
+    "FROM named n GROUP BY n.artist_key")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ from encore.session import run_concurrently
 
 #: Ids that the merge adds to the merged rows, for the fact table.
 FACT_IDS = ["fact_id", "artist_id", "time_id", "award_id"]
+#: Id and natural key of each numbered dimension.
+DIMENSION_KEYS = {
+    "dim_artist": ("artist_id", ["artist_name"]),
+    "dim_time": ("time_id", ["year"]),
+    "dim_award": ("award_id", ["category", "ceremony_title", "nominee_name"]),
+}
 
 
 @dataclass
@@ -57,11 +64,6 @@ def matched_awards(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFram
     return awards_clean.join(keys, "artist_key", "left_semi")
 
 
-def build_dim_artist(tracks_clean: DataFrame) -> DataFrame:
-    names = tracks_clean.select(artist_display_name().alias("artist_name")).distinct()
-    return with_surrogate_key(names, ["artist_name"], "artist_id")
-
-
 def build_dim_track(tracks_clean: DataFrame) -> DataFrame:
     return tracks_clean.select(
         "track_id", "track_name", "album_name",
@@ -71,34 +73,30 @@ def build_dim_track(tracks_clean: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_time(matched: DataFrame) -> DataFrame:
-    years = matched.where(F.col("year") > 0).select("year").distinct()
-    return with_surrogate_key(years, ["year"], "time_id")
-
-
-def build_dim_award(matched: DataFrame) -> DataFrame:
-    triples = matched.select(
-        F.col("category"),
-        F.col("title").alias("ceremony_title"),
-        F.col("nominee").alias("nominee_name"),
-    ).where(F.col("category").isNotNull()).distinct()
-    return with_surrogate_key(triples, ["category", "ceremony_title", "nominee_name"], "award_id")
-
-
 def _conform(df: DataFrame, name: str) -> DataFrame:
     schema = STAR_SCHEMAS[name]
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def build_dimensions(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[str, DataFrame]:
-    """The numbered dimensions: artists of all tracks, years and awards that
-    match some track.  They are numbered by concurrent jobs."""
+def dimension_members(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[str, DataFrame]:
+    """The distinct artists of all tracks, and the years and awards that match
+    some track."""
     matched = matched_awards(tracks_clean, awards_clean)
-    return run_concurrently({
-        "dim_artist": lambda: build_dim_artist(tracks_clean),
-        "dim_time": lambda: build_dim_time(matched),
-        "dim_award": lambda: build_dim_award(matched),
-    })
+    return {
+        "dim_artist": tracks_clean.select(artist_display_name().alias("artist_name")).distinct(),
+        "dim_time": matched.where(F.col("year") > 0).select("year").distinct(),
+        "dim_award": matched.select("category", F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"))
+        .where(F.col("category").isNotNull()).distinct(),
+    }
+
+
+def build_dimensions(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[str, DataFrame]:
+    """The members of each dimension, numbered in order by concurrent jobs."""
+    def numbered(name: str, members: DataFrame) -> DataFrame:
+        id_col, keys = DIMENSION_KEYS[name]
+        return with_surrogate_key(members, keys, id_col)
+
+    return run_concurrently({name: partial(numbered, name, members) for name, members in dimension_members(tracks_clean, awards_clean).items()})
 
 
 def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims: Mapping[str, DataFrame], *,

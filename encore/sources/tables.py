@@ -114,11 +114,15 @@ class TableStore:
 
     def commit(self, attempt: Attempt) -> Attempt:
         """Make a written attempt the current version of its stage."""
-        seq = time.time_ns()
-        line = (attempt.stage, attempt.attempt, int(seq), json.dumps(attempt.counts))
-        (self.spark.createDataFrame([line], _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._log_path))
-        return Attempt(attempt.stage, attempt.attempt, attempt.counts, seq)
+        return self.commit_together([attempt])[0]
+
+    def commit_together(self, attempts: Sequence[Attempt]) -> list[Attempt]:
+        """Make the attempts of several stages current, all or none of them."""
+        now = time.time_ns()
+        done = [Attempt(a.stage, a.attempt, a.counts, now + i) for i, a in enumerate(attempts)]
+        lines = [(a.stage, a.attempt, a.seq, json.dumps(a.counts)) for a in done]
+        self.spark.createDataFrame(lines, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
+        return done
 
     def write_and_commit(self, stage: str, tables: Mapping[str, DataFrame]) -> Attempt:
         return self.commit(self.write(stage, tables))

@@ -18,6 +18,11 @@ CASES = {
     "award_source_apply_changes": ref.AWARD_SOURCE_APPLY_CHANGES_SQL,
     "star_constraint_check": ref.STAR_CONSTRAINT_CHECK_SQL,
     "create_star_tables": ref.CREATE_STAR_TABLES_SQL,
+    "star_sql_query": ref.STAR_SQL_QUERY_SQL,
+    "award_entry_history": ref.AWARD_ENTRY_HISTORY_SQL,
+    "artist_match_candidates": ref.ARTIST_MATCH_CANDIDATES_SQL,
+    "placeholder_match_effect": ref.PLACEHOLDER_MATCH_EFFECT_SQL,
+    "award_collaboration_distance": ref.AWARD_COLLABORATION_DISTANCE_SQL,
 }
 JOB_NAMES = {"clean_tracks": "clean_tracks_job", "clean_awards": "clean_awards_job",
              "merge_tracks_awards": "merge_tracks_awards_job"}
