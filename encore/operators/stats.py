@@ -28,18 +28,19 @@ class SeparableClasses(ValueError):
     """No finite coefficients maximise the likelihood."""
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], *, target: str | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, computed over
     the rows where both are non-null; null with fewer than two such rows or
     a constant column.  Each unordered pair is computed once, so the matrix
-    is exactly symmetric; the diagonal is 1 unless null.
+    is exactly symmetric; the diagonal is 1 unless null.  With ``target`` only
+    the pairs that include that column are computed.
 
     Each row is expanded into one (pair, a, b) entry per unordered pair and
     the entries are aggregated per pair: three small aggregates per group
     stay inside generated code, and the partial aggregation leaves one row
     per pair and task before the shuffle.
     """
-    pairs = list(combinations_with_replacement(cols, 2))
+    pairs = [p for p in combinations_with_replacement(cols, 2) if target is None or target in p]
     entries = F.explode(F.array(*[
         F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
         for i, (a, b) in enumerate(pairs)]))

@@ -97,7 +97,7 @@ def feature_correlation_matrix(tracks_raw: DataFrame) -> DataFrame:
 
 
 def correlation_with_popularity(tracks_raw: DataFrame) -> DataFrame:
-    return stats.rank_correlations(feature_correlation_matrix(tracks_raw), "popularity")
+    return stats.rank_correlations(stats.correlation_matrix(tracks_raw, CORRELATION_COLUMNS, target="popularity"), "popularity")
 
 
 def multi_artist_share(tracks_raw: DataFrame, k: int = 5) -> DataFrame:
