@@ -103,7 +103,7 @@ def _fit(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray,
 
 
 def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", min_clarity: float = 5.0, max_features: int = 20_000,
-          ridge: float = 1e-3, fairness: float = 1.0, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
+          ridge: float = 3e-4, fairness: float = 1.0, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit the classifier on a bounded table of labelled texts.
 
     Only features whose share of toxic texts is at least ``min_clarity``
