@@ -11,6 +11,7 @@ from encore.plans import changes, load
 from encore.plans.schemas import AWARD_CHANGES, TRACK_ROWS
 from encore.sources.csv import export_csv, read_back_csv, scan_csv
 from encore.streaming import catalogue_dedup, latest_changes
+from encore.streaming.upsert import VersionedTable
 
 
 def test_csv_reads_quotes_line_breaks_and_index_column(spark, scratch):
@@ -110,6 +111,20 @@ def test_catalogue_stream_keeps_lowest_row_id(spark, scratch, data_dir):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    schema = "k string, n int"
+    table = VersionedTable(spark, f"{scratch}/kept", ["k"], buckets=16)
+    table.upsert(spark.createDataFrame([(str(i), i) for i in range(200)] + [(None, -1)], schema), 0)
+    before = set(table.read(schema).inputFiles())
+    for _ in range(2):  # a repeated batch changes nothing
+        table.upsert(spark.createDataFrame([("7", 70), (None, -2)], schema), 1)
+        want = {str(i): i for i in range(200)} | {"7": 70, None: -2}
+        rows = table.read(schema).collect()
+        assert len(rows) == len(want) and {r.k: r.n for r in rows} == want
+        after = set(table.read(schema).inputFiles())
+        assert 1 <= len(after - before) <= 2 and len(after & before) >= 14
+
+
 @pytest.mark.parametrize("rsd", [0.01])
 def test_approximate_kpis_close_to_exact(spark, data_dir, rsd):
     from encore import jobs
