@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.stats import linear_fit, logistic_fit
-from encore.plans import changes, collaborations, load, matching, profiles, reports, updates
+from encore.plans import changes, collaborations, load, matching, profiles, reports, similarity, updates
 from encore.plans.cleaning import clean_tracks, read_award_rows, read_track_rows
 from encore.plans.schemas import AUDIO_FEATURES, AWARD_CHANGES
 from encore.plans.star import StarTables
@@ -347,6 +347,11 @@ def headline_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.headline_kpis(stored_star(spark, source_dir), approximate=True)
 
 
+def similar_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten tracks that sound most like each track."""
+    return similarity.similar_tracks(clean_tracks(tracks_raw(spark, source_dir)))
+
+
 # ------------------------------------------------------------------ change feed
 
 def award_source_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
