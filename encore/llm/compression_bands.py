@@ -26,10 +26,13 @@ class Band:
     most: float
 
 
-#: Short texts compress badly and vary widely, so theirs are the widest bands.
-DOCUMENT_BANDS = (Band(256, 0.0, 4.0), Band(1024, 1.1, 4.0), Band(4096, 1.25, 4.5), Band(16384, 1.35, 5.0), Band(float("inf"), 1.4, 6.0))
+#: The lower limits lie between what random characters or base64 reach at a
+#: length (1.06 at 256 bytes, 1.26 at 1,024, 1.32 from 4,096 on) and what prose
+#: does (1.14, 1.47 and 1.84 at least).  Below 192 bytes the two overlap.
+DOCUMENT_BANDS = (Band(192, 0.0, 4.0), Band(256, 1.07, 4.0), Band(384, 1.15, 4.0), Band(512, 1.2, 4.0), Band(1024, 1.28, 4.0), Band(2048, 1.4, 4.5),
+                  Band(4096, 1.5, 4.5), Band(16384, 1.5, 5.0), Band(float("inf"), 1.5, 6.0))
 CHUNK_BYTES = 8192
-CHUNK_BAND = Band(CHUNK_BYTES, 1.1, 12.0)
+CHUNK_BAND = Band(CHUNK_BYTES, 1.5, 12.0)
 _WHITE = b" \t\n\v\f\r"
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, least_chunk_ratio double, most_chunk_ratio double"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -183,6 +184,28 @@ def test_compression_alone_rejects_repetition_and_noise():
     assert compression_bands.measure("".join(map(chr, noise)), c)[5] < 1.5 < 6 < compression_bands.measure("abc " * 5000, c)[5]
 
 
+def varied_prose(n_bytes):
+    """Made-up sentences that hardly repeat."""
+    draw = np.random.default_rng(3)
+    syllables = "ta re mi son lo ver ing and der est ou pra ki nel um sho".split()
+    vocabulary = ["".join(draw.choice(syllables, draw.integers(1, 4))) for _ in range(900)]
+    return " ".join(draw.choice(vocabulary, n_bytes // 3))[:n_bytes]
+
+
+def kept_texts(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["kept"] for r in compression_bands.judge_quality(table).orderBy("doc_id").collect()]
+
+
+def test_stretches_of_random_characters_are_rejected(spark):
+    # The junk is random, made up for this test.
+    draw, prose = np.random.default_rng(4), varied_prose(40_000)
+    encoded = base64.encodebytes(draw.bytes(30_000)).decode()
+    printable = "".join(map(chr, draw.integers(32, 127, 40_000)))
+    texts = [prose, prose[:2000], prose[:500], prose + encoded, prose + printable, encoded[:2000], encoded[:900], printable[:2000]]
+    assert kept_texts(spark, texts) == [True] * 3 + [False] * 5
+
+
 def test_mix_meets_targets_and_is_repeatable(docs):
     rows = source_mixing.balance_sources(docs).collect()
     assert sorted(rows, key=str) == sorted(source_mixing.balance_sources(docs.repartition(5)).collect(), key=str)
