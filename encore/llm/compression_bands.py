@@ -63,8 +63,9 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     data = (text or "").encode()
     words, lines = data.split(), [x for x in data.split(b"\n") if x.strip()]
     ratio = len(data) / len(compressor.compress(data)) if data else 1.0
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)] if len(data) >= 2 * CHUNK_BYTES else []
-    ratios = [len(c) / len(compressor.compress(c)) for c in chunks] or [ratio]
+    # The last chunk ends with the text and may overlap the one before it.
+    starts = [*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), len(data) - CHUNK_BYTES] if len(data) > CHUNK_BYTES else []
+    ratios = [CHUNK_BYTES / len(compressor.compress(data[i:i + CHUNK_BYTES])) for i in starts] or [ratio]
     return (len(words), len(text or "") - len(data) + len(data.translate(None, _WHITE)), len(data) - len(data.translate(None, b"#*$%&|<>")),
             len(lines) - len(set(lines)), repeated_words(words), ratio, min(ratios), max(ratios))
 
@@ -81,14 +82,14 @@ def measures_column(text: Column) -> Column:
 
 
 def within_bands(n_bytes: Column, measures: Column) -> Column:
-    """Whether the document lies in the band of its length and, if it has at
-    least two whole chunks, each chunk in theirs."""
+    """Whether the document lies in the band of its length and, if it is
+    longer than one chunk, each chunk in theirs."""
     whole = F.lit(False)
     for band in reversed(DOCUMENT_BANDS):
         inside = measures["ratio"].between(band.least, band.most)
         whole = inside if band.below == float("inf") else F.when(n_bytes < band.below, inside).otherwise(whole)
     chunks = (measures["least_chunk_ratio"] >= CHUNK_BAND.least) & (measures["most_chunk_ratio"] <= CHUNK_BAND.most)
-    return whole & ((n_bytes < 2 * CHUNK_BYTES) | chunks)
+    return whole & ((n_bytes <= CHUNK_BYTES) | chunks)
 
 
 def judge_quality(docs: DataFrame, *, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:

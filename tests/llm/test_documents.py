@@ -206,6 +206,12 @@ def test_stretches_of_random_characters_are_rejected(spark):
     assert kept_texts(spark, texts) == [True] * 3 + [False] * 5
 
 
+def test_the_end_of_a_text_is_judged_too(spark):
+    # The junk is random, made up for this test.
+    prose, encoded = varied_prose(16_384), base64.encodebytes(np.random.default_rng(5).bytes(6_000)).decode()
+    assert kept_texts(spark, [prose, prose[:9000], prose + "a" * 8100, prose + encoded, prose[:4000] + encoded]) == [True, True, False, False, False]
+
+
 def test_mix_meets_targets_and_is_repeatable(docs):
     rows = source_mixing.balance_sources(docs).collect()
     assert sorted(rows, key=str) == sorted(source_mixing.balance_sources(docs.repartition(5)).collect(), key=str)
