@@ -1,11 +1,16 @@
-"""Personal data in text: fixed formats, and secrets found by weak supervision.
+"""Personal data in text: fixed formats, and the rest by weak supervision.
 
 E-mail and IP addresses, payment cards and phone numbers have formats that
-decide alone.  Passwords and access tokens have none.  For those, three weak
-labelers vote on every long word with digits: its shape, a gazetteer of names
-that announce a secret, and the punctuation before it.  Expectation
-maximisation learns from their agreement how far each can be trusted, and the
-resulting soft labels train the classifier that decides.
+decide alone.  Secrets, names of people and postal addresses have none.  For
+each of these kinds, three weak labelers vote on every candidate: its shape, a
+gazetteer, and what stands before it.  Expectation maximisation learns from
+their agreement how far each can be trusted, and the resulting soft labels
+train the classifier that decides.
+
+Candidates are drawn widely.  For secrets they are the values that follow a
+name such as ``pin`` or ``password``, account and social security numbers, and
+long words with digits; for names and addresses, capitalised words in a row,
+those of an address next to a house number.
 """
 
 from __future__ import annotations
@@ -26,9 +31,45 @@ FORMATS = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-SECRET = "secret"
+SECRET, ADDRESS, NAME = "secret", "address", "name"
 SECRET_NAMES = "password|passwd|pwd|passphrase|passwort|contraseña|token|secret|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|pin|ssn|passport|iban"
-_LONG_WORD = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{9,}+"
+_SECRET_NAME = rf"(?i:{SECRET_NAMES})(?:[ _-](?i:key|code|number|no))?"
+#: After a verb, plain words don't count: "the password is required".
+_ANNOUNCED = rf"(?=[aciptsACIPTS])(?<![A-Za-z]){_SECRET_NAME}[\"']?(?:[ ]*+[=:][ ]*+|[ ](?i:is|ist|est|es)[ ](?=[\"']|[^\s.,;:!?]*[^\p{{L}}\s.,;:!?]))"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+_SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+#: A value in quotes ends with them.  Without, it ends at a blank, unless more
+#: groups of digits or the words of a passphrase follow.
+_VALUE = (rf"(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|{_IBAN}|[0-9][0-9-]*+(?:[ ][0-9-]{{2,}}+)*+(?![^\s.,;:!?)\"'])"
+          r"|(?<=(?i:passphrase)[\"']?[ ]?[=:][ ]?)[^\s.,;:\"']++(?:[ ][^\s.,;:\"']++)*+|[^\s\"',;]*[^\s\"',;.:!?)])")
+_LONG_WORD = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{9,}+"
+_SECRETS = rf"{_ANNOUNCED}{_VALUE}|(?<![A-Za-z0-9])(?:{_IBAN}|{_SSN}|{_LONG_WORD})"
+
+_CAPITALISED = r"\p{Lu}[\p{L}'’-]*+"
+_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
+#: Capitalised words that stand before names without being part of them.
+_OPENINGS = (f"{_TITLES}|Dear|Liebe|Lieber|Cher|Chère|Name|Nom|Nombre|Signed|Contact|Author|Patient|Customer|The|This|That|A|An|In|On|At|Of|For|From|To|By|With|"
+             "And|But|Or|If|It|He|She|We|You|They|When|Where|What|How|Der|Die|Das|Ein|Eine|Und|Im|Am|Le|La|Les|Un|Une|Et|El|Los|Las|Una")
+_NAMES = (rf"(?=\p{{Lu}})(?:(?<![\p{{L}}'’-])(?!(?:{_OPENINGS})(?!\p{{L}})){_CAPITALISED}(?:[ ](?:(?:van|von|de|der|den|del|la|di|bin|al)[ ]){{0,2}}(?:\p{{Lu}}\.[ ])?{_CAPITALISED}){{1,3}}+"
+          rf"|(?<=(?<!\p{{L}})(?:{_TITLES})\.?[ ]){_CAPITALISED})")
+_NAME_CUE = rf"(?:(?<!\p{{L}})(?:{_TITLES}|Dear|Liebe|Lieber|Cher|Chère)\.?|(?<!\p{{L}})(?i:name(?: is)?|nom|nombre|signed|contact|author|patient|customer)[ ]?:?)[ ]$"
+_GIVEN_NAME = ("^(?:James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Mark|Paul|Andrew|George|Peter|Mary|Patricia|Jennifer|"
+               "Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Emma|Olivia|Anna|Alice|Jane|Laura|Julia|Hans|Klaus|Jürgen|Wolfgang|Stefan|Andreas|Ursula|Monika|"
+               "Sabine|Petra|Jean|Pierre|Michel|Jacques|François|Marie|Nathalie|Isabelle|Sophie|Claire|José|Juan|Antonio|Manuel|Carlos|Luis|María|Carmen|Ana|Lucía|"
+               r"Mohammed|Muhammad|Ahmed|Ali|Fatima|Wei|Yuki|Priya|Raj|Ivan|Olga|Maria|Marco|Giulia)(?!\p{L})")
+_NO_PERSON = (r"(?<!\p{L})(?:Street|Road|Avenue|Lane|Square|Park|Lake|River|City|County|University|College|School|Company|Inc|Ltd|GmbH|Corporation|Bank|"
+              r"Association|Museum|Church|Hospital|States|Kingdom|Republic|Chapter|Section|Table|Figure)(?!\p{L})|^[^\p{Ll}]*$")
+
+_STREET = (r"(?i)(?<!\p{L})(?:street|st|road|rd|avenue|ave|lane|ln|drive|dr|boulevard|blvd|court|square|terrace|way|rue|chemin|quai|impasse|place|calle|avenida|"
+           r"plaza|paseo)(?!\p{L})|(?:straße|strasse|str\.|weg|platz|gasse|allee)(?!\p{L})")
+_POSTCODE = r"(?:[0-9]{4,5}(?![0-9])|[A-Z]{1,2}[0-9][A-Z0-9]?[ ][0-9][A-Z]{2}(?![A-Za-z0-9]))"
+_TOWN = rf"(?:,?[ ]{_POSTCODE}(?:[ ]{_CAPITALISED})*+|,[ ]{_CAPITALISED}(?![0-9])(?:[ ]{_CAPITALISED}(?![0-9]))*+){{0,4}}+"
+_ADDRESSES = (rf"(?=[0-9\p{{Lu}}])(?:(?<![\p{{L}}0-9.,+-])[0-9]{{1,5}}[A-Za-z]?,?[ ](?:(?:rue|avenue|boulevard|place|chemin|quai|impasse)[ ](?:(?:de|du|des|la)[ ]){{0,2}})?"
+              rf"{_CAPITALISED}(?:[ ]{_CAPITALISED})*+\.?{_TOWN}"
+              rf"|(?<![\p{{L}}'’-])(?!(?:{_OPENINGS})(?!\p{{L}})){_CAPITALISED}(?:[ ](?:(?:de|del|la|der)[ ]){{0,2}}{_CAPITALISED}){{0,3}}+\.?,?[ ][0-9]{{1,4}}[a-z]?(?![\p{{L}}0-9]){_TOWN})")
+_ADDRESS_CUE = r"(?i)(?<!\p{L})(?:address|adresse|anschrift|dirección|lives? at|located at|ship to|deliver to|resides at|wohnt in|wohnhaft|habite(?: au)?)[ ]?:?[ ]$"
+_NO_ADDRESS = (r"(?<!\p{L})(?:January|February|March|April|May|June|July|August|September|October|November|December|Januar|Februar|März|Mai|Juni|Juli|Oktober|"
+               r"Dezember|Chapter|Section|Table|Figure|Page|Version|Part|Kapitel|Seite)(?!\p{L})")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -64,7 +105,7 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def _named_span(span: Column, kind: str) -> Column:
-    rank = [*FORMATS, SECRET].index(kind)
+    rank = [*FORMATS, *LEARNED].index(kind)
     return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
@@ -77,23 +118,53 @@ def _count_of(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def _evidence(span: Column) -> Column:
+def _evidence(span: Column, votes: list[Column], features: dict[str, Column]) -> Column:
     """The votes on a candidate (1, 0, or -1 for none) and the features that
-    the final classifier sees."""
-    value, before = span["value"], span["before"]
+    the final classifier sees, without those that are null."""
+    named = [F.concat(F.lit(f"{name} "), feature.cast("string")) for name, feature in features.items()]
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.array(*[v.cast("int") for v in votes]).alias("votes"), F.array_compact(F.array(*named)).alias("features"))
+
+
+def _secret_evidence(span: Column) -> Column:
+    # What announces the value belongs to the text before it.
+    lead = F.regexp_extract(span["value"], rf"^{_ANNOUNCED}[\"']?", 0)
+    value, before = F.substring(span["value"], F.length(lead) + 1, F.length(span["value"])), F.right(F.concat(span["before"], lead), F.lit(30))
     digits_only = value.rlike("^[0-9]+$")
-    named, marked = before.rlike(rf"(?i)(?:^|[^a-z])(?:{SECRET_NAMES})[^A-Za-z0-9]*$"), before.rlike("[=:][ ]*[\"']?$")
+    named = before.rlike(rf"(?:^|[^A-Za-z]){_SECRET_NAME}(?:[ ](?i:is|ist|est|es))?[^A-Za-z0-9]*$")
+    marked = before.rlike("[=:][ ]*[\"']?$")
     mixed = value.rlike("^(?=.*[0-9].*[A-Za-z].*[0-9])")
-    shape = F.when(digits_only, 0).when(mixed & (F.length(value) >= 12), 1).otherwise(-1)
-    features = F.array(
-        F.concat(F.lit("length "), F.least(F.floor(F.length(value) / 4), F.lit(12)).cast("string")),
-        F.concat(F.lit("digits only "), digits_only.cast("string")), F.concat(F.lit("hexadecimal "), value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("string")),
-        F.concat(F.lit("named "), named.cast("string")), F.concat(F.lit("before "), F.translate(F.right(before, F.lit(1)), "0123456789", "0000000000").rlike("[=:\"']").cast("string")))
-    return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.array(shape, named.cast("int"), marked.cast("int")).alias("votes"), features.alias("features"))
+    shape = F.when(digits_only | value.rlike(r"^\p{L}?\p{Ll}*$"), 0).when(mixed & (F.length(value) >= 12) | value.rlike(rf"^(?:{_IBAN}|{_SSN})$"), 1).otherwise(-1)
+    placed = F.struct((span["start"] + F.length(lead)).alias("start"), span["end"].alias("end"))
+    return _evidence(placed, [shape, named, marked], {
+        "length": F.least(F.floor(F.length(value) / 4), F.lit(12)), "digits only": digits_only, "hexadecimal": value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
+        "named": named, "before": F.translate(F.right(before, F.lit(1)), "0123456789", "0000000000").rlike("[=:\"']")})
+
+
+def _if_voted(vote: Column) -> Column:
+    """A vote as a feature; an abstention says nothing."""
+    return F.when(vote >= 0, vote)
+
+
+def _name_evidence(span: Column) -> Column:
+    value = span["value"]
+    shape = F.when(value.rlike(_NO_PERSON), 0).when(value.rlike(r"[ ](?:\p{Lu}\.|van|von|de|bin)[ ]"), 1).otherwise(-1)
+    given, cue = F.when(value.rlike(_GIVEN_NAME), 1).otherwise(-1), F.when(span["before"].rlike(_NAME_CUE), 1).otherwise(-1)
+    return _evidence(span, [shape, given, cue], {"shape": _if_voted(shape), "given name": _if_voted(given), "cue": _if_voted(cue)})
+
+
+def _address_evidence(span: Column) -> Column:
+    value = span["value"]
+    shape = F.when(value.rlike(_NO_ADDRESS), 0).when(value.rlike(rf"[ ,]{_POSTCODE}(?:[ ]\p{{Lu}}|$)") & value.rlike("[0-9][^0-9]+[0-9]"), 1).otherwise(-1)
+    street, cue = F.when(value.rlike(_STREET), 1).otherwise(-1), F.when(span["before"].rlike(_ADDRESS_CUE), 1).otherwise(-1)
+    return _evidence(span, [shape, street, cue], {"shape": _if_voted(shape), "street": _if_voted(street), "cue": _if_voted(cue)})
+
+
+#: Candidates and their evidence by kind.  Where two overlap, the first wins.
+LEARNED = {SECRET: (_SECRETS, _secret_evidence), ADDRESS: (_ADDRESSES, _address_evidence), NAME: (_NAMES, _name_evidence)}
 
 
 def learn_reliabilities(patterns: Mapping[tuple[int, ...], int], *, steps: int = 100, prior: float = 0.3) -> dict[tuple[int, ...], float]:
-    """The probability of being a secret for each pattern of votes, from how
+    """The probability of being real for each pattern of votes, from how
     often each occurs, by expectation maximisation: voters are independent
     given the truth, and each has its own rates of right and wrong votes."""
     total = sum(patterns.values())
@@ -114,7 +185,7 @@ def learn_reliabilities(patterns: Mapping[tuple[int, ...], int], *, steps: int =
 
 
 def _train_classifier(candidates: DataFrame) -> Callable[[Column], Column] | None:
-    """Tells of a candidate whether it is a secret, from its features;
+    """Tells of a candidate whether it is what it seems, from its features;
     nothing if there are no candidates."""
     # 27 vote patterns and a few dozen features at most.
     patterns = {tuple(r["votes"]): r["n"] for r in candidates.groupBy("c.votes").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -134,22 +205,29 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _with_accepted(kind: str, accepted: Callable[[Column], Column]) -> Column:
+    """The spans so far and the accepted candidates that overlap none."""
+    free = F.filter(f"{kind}_candidates", lambda c: accepted(c) & ~F.exists("all", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    return F.concat("all", F.transform(free, lambda c: _named_span(c, kind)))
+
+
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_email, n_ip, n_card, n_phone, base_sha256, spans`` of every
     row, null texts as empty.
 
     Spans are ``kind:start:end`` by start, then kind; ``base_sha256`` is the
-    hash of those with a fixed format.  Secrets that overlap one of these
-    aren't reported.
+    hash of those with a fixed format.  Secrets, addresses and names that
+    overlap one of these, or each other in this order, aren't reported.
     """
     text = F.col("text")
     base = F.flatten(F.array(*[_of_format(text, kind) for kind in FORMATS]))
+    candidates = [F.transform(find_spans(text, pattern), evidence).alias(f"{kind}_candidates") for kind, (pattern, evidence) in LEARNED.items()]
     found = stored(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                   .select("id", base.alias("base"), F.transform(find_spans(text, _LONG_WORD), _evidence).alias("candidates")), "personal-data")
-    secret = _train_classifier(found.select(F.explode("candidates").alias("c")))
-    spans = F.col("base")
-    if secret is not None:
-        free = F.filter("candidates", lambda c: secret(c) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-        spans = F.concat(spans, F.transform(free, lambda c: _named_span(c, SECRET)))
+                   .select("id", base.alias("base"), *candidates), "personal-data")
+    judged = found.withColumn("all", F.col("base"))
+    for kind in LEARNED:
+        accepted = _train_classifier(found.select(F.explode(f"{kind}_candidates").alias("c")))
+        if accepted is not None:
+            judged = judged.withColumn("all", _with_accepted(kind, accepted))
     counts = [_count_of("base", kind).alias(f"n_{kind}") for kind in FORMATS]
-    return found.select(F.col("id").alias(id_col), *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(spans).alias("spans"))
+    return judged.select(F.col("id").alias(id_col), *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"))

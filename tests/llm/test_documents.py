@@ -162,6 +162,24 @@ def test_personal_data_matches_plain_patterns(docs):
         assert [s for s in found[i]["spans"].split(",") if s and not s.startswith("secret")] == base
 
 
+def test_secrets_names_and_addresses_of_any_form(spark):
+    # All people, places and credentials are made up for this test.
+    expected = {
+        "my pin: 4821 and more": "secret 4821", "ssn: 123-45-6789.": "secret 123-45-6789", "password: hunter2, then": "secret hunter2",
+        "password = 'correct horse' it": "secret correct horse", "passwort: geheimnisvoll": "secret geheimnisvoll", "the password is required": "",
+        "iban: GB29 NWBK 6016 1331 9268 19 please": "secret GB29 NWBK 6016 1331 9268 19", "order 123456789012 arrived": "",
+        "passphrase: battery staple tree. Then": "secret battery staple tree", "token = \"0f0f0f0f0f0f0f0f1a2b3c\" id": "secret 0f0f0f0f0f0f0f0f1a2b3c",
+        "Dear Anna Schmidt, hello": "name Anna Schmidt", "we met Dr. Okonkwo there": "name Okonkwo", "name: Ludwig van Beek": "name Ludwig van Beek",
+        "the United States and New York City": "", "at 12 Baker Street, London NW1 6XE.": "address 12 Baker Street, London NW1 6XE",
+        "Adresse: Hauptstraße 5, 10115 Berlin": "address Hauptstraße 5, 10115 Berlin", "au 8 rue de Rivoli, 75001 Paris": "address 8 rue de Rivoli, 75001 Paris",
+        "In March 12 people came": "", "see Chapter 12 of it": "",
+    }
+    texts = [*expected, *(f"some words follow Here And There in Line {k}" for k in range(30))]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    spans = {t: [s.split(":") for s in found[k]["spans"].split(",") if s] for k, t in enumerate(texts)}
+    assert {t: ", ".join(f"{kind} {t[int(a):int(b)]}" for kind, a, b in s) for t, s in spans.items()} == {t: expected.get(t, "") for t in texts}
+
+
 def test_quality_measures_match_plain_counts(docs):
     found = by_id(compression_bands.judge_quality(docs))
     for i, t in zip(IDS, TEXTS):
