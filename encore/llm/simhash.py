@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_keys
 
 BITS = 64
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -228,8 +228,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 def keep_one_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                            words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` without the documents whose component has a smaller id.  Rows
-    that share an id stay or go together; rows without one stay."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, words_per_shingle=words_per_shingle, max_distance=max_distance)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    """``docs`` with one row of each component: that with the smallest id.
+    Rows without an id come last; of those that share one, any may stay."""
+    rows = with_keys(docs, "simhash-rows")
+    found = near_duplicates(rows.select("key", F.col("row")[text_col].alias("text")), id_col="key", words_per_shingle=words_per_shingle, max_distance=max_distance)
+    placed = stored(found.join(rows.select("key", F.col("row")[id_col].alias("id")), "key").select("key", "id", "component_id"), "simhash-placed")
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))["key"]
+    kept = placed.groupBy("component_id").agg(first.alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

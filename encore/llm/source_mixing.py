@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_keys
 from encore.operators.ordering import add_positions
 
 NEWTON_STEPS = 60
@@ -69,7 +69,7 @@ def balanced_rate(size: Column, target: Column) -> Column:
 def _round_group(docs: pd.DataFrame) -> pd.DataFrame:
     """Whole copies for each document: the part of the rates that is left over
     is carried from the largest document to the smallest."""
-    docs = docs.sort_values(["size", "id"], ascending=[False, True], kind="stable")
+    docs = docs.sort_values(["size", "id", "dealt_by"], ascending=[False, True, True], kind="stable")
     carried, copies = 0.0, []
     for size, rate in zip(docs["size"].tolist(), docs["rate"].tolist()):
         whole = math.floor(rate + 1e-9)
@@ -77,7 +77,7 @@ def _round_group(docs: pd.DataFrame) -> pd.DataFrame:
         more = size > 0 and rate - whole > 1e-9 and carried >= size / 2
         carried -= size * more
         copies.append(whole + more)
-    return docs.assign(copies=copies)[["id", "source", "size", "source_size", "target", "copies"]]
+    return docs.assign(copies=copies)[["key", "id", "source", "size", "source_size", "target", "copies"]]
 
 
 def balance_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -89,24 +89,33 @@ def balance_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     some may get a copy more than others.  Empty texts get as many whole
     copies as their source's rate has.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "mix-sizes")
+    rows = docs.select(F.lit(0).cast("long").alias("key"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    return _balance(rows, weights, share, most).drop("key").withColumnRenamed("id", id_col)
+
+
+def _balance(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """The copies of ``key, id, source, text`` rows, with their keys."""
+    # Rows without an id are told apart by their text.
+    dealt_by = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    rows = stored(docs.select("key", "id", "source", word_count(F.col("text")).alias("size"), dealt_by.alias("dealt_by")), "mix-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
     rates = source_targets(sources, weights=weights, share=share, most=most)
     rates = rates.withColumn("rate", F.least(F.lit(float(most)), balanced_rate(F.col("source_size"), F.col("target"))))
     groups = F.ceil(F.col("n_docs") / ROUNDED_TOGETHER)
     # The source table is stored small rows; how large it gets is for Spark to see before it picks the join.
     joined = rows.join(stored(rates, "mix-rates").withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    dealt = joined.select("id", "source", "size", "source_size", "target", "rate", F.pmod(F.xxhash64("id"), groups).alias("part"))
+    dealt = joined.select("key", "id", "source", "size", "source_size", "target", "rate", "dealt_by", F.pmod("dealt_by", groups).alias("part"))
     kind = dict(rows.dtypes)
-    schema = f"id {kind['id']}, source {kind['source']}, size long, source_size long, target double, copies long"
-    return dealt.groupBy("source", "part").applyInPandas(_round_group, schema).withColumnRenamed("id", id_col)
-
-
-def mix_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it.  Rows that share
-    an id are taken equally often."""
-    copies = balance_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.min("copies").alias("_copies"))
-    taken = docs.join(copies, docs[id_col].eqNullSafe(copies["_id"]))
-    # Whole rows in one column, so that no name can clash.
-    row = F.struct(*[docs[c] for c in docs.columns])
-    return taken.select(F.explode(F.array_repeat(row, copies["_copies"].cast("int"))).alias("row")).select("row.*")
+    schema = f"key long, id {kind['id']}, source {kind['source']}, size long, source_size long, target double, copies long"
+    return dealt.groupBy("source", "part").applyInPandas(_round_group, schema)
+
+
+def mix_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                  weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it.  Each row counts
+    for itself, with an id of its own or not."""
+    rows = with_keys(docs, "mix-rows")
+    row = F.col("row")
+    plain = rows.select("key", row[id_col].alias("id"), row[source_col].alias("source"), row[text_col].alias("text"))
+    copies = _balance(plain, weights, share, most).select("key", "copies")
+    return rows.join(copies, "key").select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")

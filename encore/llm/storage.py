@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.session import new_work_dir
 
@@ -20,3 +21,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_keys(docs: DataFrame, purpose: str) -> DataFrame:
+    """``key, row``: every row of ``docs`` with a number of its own, stored so
+    that it keeps it.  Whole rows in one column can't clash with the key."""
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), row.alias("row")), purpose)

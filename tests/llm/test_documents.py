@@ -245,6 +245,17 @@ def test_mix_meets_targets_and_is_repeatable(docs):
     assert mixed.columns == docs.columns and Counter(r["doc_id"] for r in mixed.collect()) == +Counter({r["doc_id"]: r["copies"] for r in rows})
 
 
+def test_rows_without_an_id_of_their_own_count_for_themselves(spark):
+    draw = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in draw.integers(0, 10_000, 40)) for _ in range(90)]
+    rows = [(None if k % 3 else 7, t, f"s{k % 3}") for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = sum(r["size"] * r["copies"] for r in source_mixing.balance_sources(table).collect())
+    assert 40 * source_mixing.mix_documents(table).count() == expected > 0
+    kept = simhash.keep_one_of_each_group(table.unionByName(table)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"text {k % 900} " * (1 + k % 13), f"s{k % 5}", "en") for k in range(3000)] + [(k, "copy", "s0", None) for k in range(3000, 5000)] + [(5000, None, None, None)]
     placed = kd_shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), n_shards=8).collect()
