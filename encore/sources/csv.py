@@ -80,18 +80,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
     ])
 
 
-def export_csv(df: DataFrame, path: str, *, single_file: bool = False) -> int:
+def export_csv(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df`` as a headed CSV data set (one part file
     per partition) and return the number of rows written.
 
     Parent folders are created by the writer; ``path`` may be any Hadoop
-    file system URI.  ``single_file`` coalesces to one part file, which
-    funnels the data through one task; use it only for small outputs.
+    file system URI.
     """
-    out = csv_ready(df)
-    if single_file:
-        out = out.coalesce(1)
-    return write_counted(out, path, "csv", **CSV_WRITE_OPTIONS)
+    return write_counted(csv_ready(df), path, "csv", **CSV_WRITE_OPTIONS)
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

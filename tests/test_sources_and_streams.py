@@ -137,3 +137,8 @@ def test_approximate_kpis_close_to_exact(spark, data_dir, rsd):
     q = reports.popularity_quantiles_approx(star).collect()
     for r in q:
         assert r.q1 <= r.median <= r.q3
+
+
+def test_export_has_no_way_to_a_single_task(spark, scratch):
+    with pytest.raises(TypeError):
+        export_csv(spark.range(3), f"{scratch}/out", single_file=True)
