@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (compression_bands, kd_shards, personal_data, phrase_index, simhash, source_mixing, token_counts, token_shards,
-                        toxicity, url_rules)
+from encore.llm import (compression_bands, kd_shards, lexical_search, minhash, personal_data, phrase_index, simhash, source_mixing,
+                        token_alignment, token_counts, token_shards, toxicity, url_rules)
 from encore.llm.storage import read_table
 
 
@@ -68,3 +68,21 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of equal size, each of documents that are alike."""
     placed = kd_shards.shard_documents(read_table(spark, folder, "documents"), n_shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, by the words that it shares."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
