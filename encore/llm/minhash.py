@@ -32,6 +32,7 @@ from encore.llm.storage import stored
 BANDS, ROWS = 32, 5
 _PERMUTATIONS = BANDS * ROWS // 2
 _CHUNK = 8192
+_BIT_WORDS = 8
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(20)
@@ -88,6 +89,13 @@ def band_keys(h: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _parities(h: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of some slots.  Two
+    sets differ in at least as many shingles as parities."""
+    odd = np.bincount((h >> np.uint64(40)).astype(np.int64) % (64 * _BIT_WORDS), minlength=64 * _BIT_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(text: Column, size: int) -> Column:
     """Identity, size and band keys of a text's set."""
     @F.pandas_udf("set binary, n long, bands array<long>")
@@ -100,20 +108,24 @@ def _sets(text: Column, size: int) -> Column:
 
 
 def _ranked_shingles(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node, n, items``: the sorted shingles of the texts whose keys are
-    ``nodes``, as numbers that begin with how common a shingle is."""
-    @F.pandas_udf("array<long>")
-    def of(column: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, size).view(np.int64) for t in column])
+    """``node, n, items, bits0...``: the sorted shingles of the texts whose
+    keys are ``nodes``, as numbers that begin with how common a shingle is, and
+    their parities."""
+    @F.pandas_udf(f"shingles array<long>, {', '.join(f'bits{k} long' for k in range(_BIT_WORDS))}")
+    def of(column: pd.Series) -> pd.DataFrame:
+        found = [shingles(t, size) for t in column]
+        bits = np.array([_parities(h) for h in found], np.int64).reshape(-1, _BIT_WORDS)
+        return pd.DataFrame({"shingles": [h.view(np.int64) for h in found], **{f"bits{k}": bits[:, k] for k in range(_BIT_WORDS)}})
 
     if nodes.count() <= BROADCAST_NODES:
         nodes = F.broadcast(nodes)
     chosen = texts.join(nodes, texts["key"] == nodes["node"], "left_semi")
-    each = stored(chosen.select(F.col("key").alias("node"), F.explode(of(F.col("text"))).alias("shingle")), "minhash-shingles")
+    chosen = stored(chosen.select(F.col("key").alias("node"), of(F.col("text")).alias("s")).select("node", "s.*"), "minhash-shingles")
+    each = chosen.select("node", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.least(F.floor(2 * F.log2(F.count(F.lit(1)))), F.lit(127)).cast("long").alias("common"))
     number = F.shiftleft("common", 56).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << 56) - 1)))
-    return stored(each.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(number)).alias("items"))
-                  .select("node", F.size("items").alias("n"), "items"), "minhash-sets")
+    ranked = each.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(number)).alias("items"))
+    return stored(ranked.join(chosen.drop("shingles"), "node").withColumn("n", F.size("items")), "minhash-sets")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -135,7 +147,7 @@ def _stars(buckets: DataFrame) -> DataFrame:
     return members.join(heads, "bucket").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
 
-def _by_differences(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _by_differences(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: pairs with the same centre that may be linked although they
     aren't in one component yet.
 
@@ -143,22 +155,27 @@ def _by_differences(stars: DataFrame, roots: DataFrame, percent: int) -> DataFra
     least (|D1| + |D2| - t * (n1 + n2)) / 2 of them in common, where t is
     (1 - similarity) / (1 + similarity).  One of the two is farther from the
     centre than t allows, which leaves more than (1 - t) / 2 of either's
-    differences in common.  So the two meet in the rarest others.
+    differences in common.  So the two meet in the rarest others.  Most that
+    meet are told apart by their parities.
     """
     t = (100 - percent) / (100 + percent)
     open_centres = stars.groupBy("a").agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked")).where("members > 1 and not all_linked")
     rows = stars.join(open_centres.select("a"), "a").join(roots, stars["b"] == roots["node"], "left")
     other = F.sort_array(F.concat(F.array_except("items_a", "items_b"), F.array_except("items_b", "items_a")))
+    bits = [f"bits{k}" for k in range(_BIT_WORDS)]
     rows = rows.select("a", "b", "linked", F.coalesce("root", "b").alias("root"), F.col("n_a"), F.col("n_b").alias("n"), other.alias("other")).withColumn("d", F.size("other"))
+    rows = rows.join(sets.select(F.col("node").alias("b"), *bits), "b")
     common = F.floor(F.col("d") * (1 - t) / 2 - 1e-9) + 1
     if_far = F.greatest(F.lit(1), F.ceil((F.col("d") - t * (F.col("n") + F.col("n_a"))) / (1 + t) - 1e-9))
     common = F.when(F.col("linked"), common).otherwise(F.least(common, if_far))
-    posted = rows.select("a", "b", "linked", "root", "n", "d", F.posexplode(F.slice("other", F.lit(1), (F.col("d") - common + 1).cast("int"))).alias("at", "item"))
+    posted = rows.select("a", "b", "linked", "root", "n", "d", *bits, F.posexplode(F.slice("other", F.lit(1), (F.col("d") - common + 1).cast("int"))).alias("at", "item"))
     posted = stored(posted, "minhash-differences")
     x, y = posted.alias("x"), posted.alias("y")
     left = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
     meet = ((F.col("x.a") == F.col("y.a")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.root") != F.col("y.root")) & ~F.col("x.linked")
             & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (2 * left + 1e-9 >= F.col("x.d") + F.col("y.d") - t * (F.col("x.n") + F.col("y.n"))))
+    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in bits), F.lit(0))
+    meet = meet & (apart <= t * (F.col("x.n") + F.col("y.n")) + 1e-9)
     return x.join(y, meet).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
@@ -182,7 +199,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     stars = stored(_compared(pairs, sets, percent), "minhash-stars")
     links = stars.where("linked").select("a", "b")
     roots = connected_components(links, "a", "b")
-    others = stored(_compared(_by_differences(stars, roots, percent), sets, percent).where("linked").select("a", "b"), "minhash-others")
+    others = stored(_compared(_by_differences(stars, roots, sets, percent), sets, percent).where("linked").select("a", "b"), "minhash-others")
     roots = connected_components(links.unionByName(others), "a", "b")
     placed = nodes.join(roots, "node", "left").select("set", "id", F.coalesce("root", "node").alias("root"))
     lowest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
