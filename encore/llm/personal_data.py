@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.storage import stored
@@ -74,21 +74,44 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def find_spans(text: Column, pattern: str, needs: str = "") -> Column:
-    """All matches from left to right with their place in code points and the
-    30 characters before them.  Texts without ``needs`` aren't searched."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
+
+def _placed(pairs: Column, start: Column) -> Column:
+    """Spans of consecutive ``value, gap`` pairs, the first gap at ``start``."""
     def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(30)).alias("before"))
+        at = acc["at"] + F.length(pair["gap"])
+        end = at + F.length(pair["value"])
+        span = F.struct(at.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(30)).alias("before"))
         return F.struct(end.alias("at"), F.array_append(acc["found"], span).cast(_FOUND).alias("found"))
 
-    found = F.when(text.rlike(pattern), F.aggregate(pairs, zero, add, lambda acc: acc["found"]))
+    return F.aggregate(pairs, F.struct(start.alias("at"), F.array().cast(_FOUND).alias("found")), add, lambda acc: acc["found"])
+
+
+def _placed_in_blocks(pairs: Column) -> Column:
+    """Spans of all pairs.  Appending copies an array, so many pairs are
+    placed in blocks, as many as a block has pairs."""
+    size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), size - 1), lambda k: F.slice(pairs, k * size + 1, size))
+
+    def place(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["value"])))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.array_append(acc, F.element_at(acc, -1) + n))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), _placed))
+
+    return _with(blocks, place)
+
+
+def find_spans(text: Column, pattern: str, needs: str = "") -> Column:
+    """All matches from left to right with their place in code points and the
+    30 characters before them.  Texts without ``needs`` aren't searched."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.zip_with(values, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+    # Behind the last match there is one more gap.
+    pairs = F.filter(pairs, lambda pair: pair["value"].isNotNull())
+    found = F.when(text.rlike(pattern), _with(pairs, _placed_in_blocks))
     found = F.when(F.contains(text, F.lit(needs)), found) if needs else found
     return F.coalesce(found, F.array().cast(_FOUND))
 
@@ -205,10 +228,20 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _with_accepted(kind: str, accepted: Callable[[Column], Column]) -> Column:
-    """The spans so far and the accepted candidates that overlap none."""
-    free = F.filter(f"{kind}_candidates", lambda c: accepted(c) & ~F.exists("all", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return F.concat("all", F.transform(free, lambda c: _named_span(c, kind)))
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """The spans of each ``key`` that stand alone: those of a fixed format,
+    then kind by kind those that overlap none so far.  Spans of one learned kind
+    never overlap each other.  Only neighbours are compared."""
+    place = ["s.start", "s.end", "s.rank"]
+    before = Window.partitionBy("key").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("key").orderBy(*map(F.desc, place)).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("free", F.col("s.kind").isin(*FORMATS))
+    for kind in LEARNED:
+        reached = F.coalesce(F.max(F.when(F.col("free"), F.col("s.end"))).over(before), F.lit(0))
+        following = F.min(F.when(F.col("free"), F.col("s.start"))).over(after)
+        alone = (reached <= F.col("s.start")) & (following.isNull() | (following >= F.col("s.end")))
+        spans = spans.withColumns({"alone": alone}).withColumn("free", F.col("free") | ((F.col("s.kind") == kind) & F.col("alone")))
+    return spans.where("free").select("key", "s")
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,12 +255,15 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     text = F.col("text")
     base = F.flatten(F.array(*[_of_format(text, kind) for kind in FORMATS]))
     candidates = [F.transform(find_spans(text, pattern), evidence).alias(f"{kind}_candidates") for kind, (pattern, evidence) in LEARNED.items()]
-    found = stored(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                   .select("id", base.alias("base"), *candidates), "personal-data")
-    judged = found.withColumn("all", F.col("base"))
+    found = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                   .select("key", "id", base.alias("base"), *candidates), "personal-data")
+    spans = found.select("key", F.explode("base").alias("s"))
     for kind in LEARNED:
-        accepted = _train_classifier(found.select(F.explode(f"{kind}_candidates").alias("c")))
+        each = found.select("key", F.explode(f"{kind}_candidates").alias("c"))
+        accepted = _train_classifier(each)
         if accepted is not None:
-            judged = judged.withColumn("all", _with_accepted(kind, accepted))
+            spans = spans.unionByName(each.where(accepted(F.col("c"))).select("key", _named_span(F.col("c"), kind).alias("s")))
+    alone = _without_overlaps(spans).groupBy("key").agg(_joined(F.collect_list("s")).alias("spans"))
     counts = [_count_of("base", kind).alias(f"n_{kind}") for kind in FORMATS]
-    return judged.select(F.col("id").alias(id_col), *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"))
+    judged = found.select("key", "id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256")).join(alone, "key", "left")
+    return judged.select(F.col("id").alias(id_col), *(f"n_{kind}" for kind in FORMATS), "base_sha256", F.coalesce("spans", F.lit("")).alias("spans"))

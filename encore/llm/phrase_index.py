@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_keys
 
 #: Lower-cases A-Z; every other ASCII character but a-z and 0-9 separates words.
 _WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -222,9 +222,9 @@ def contamination(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id",
                         (F.size("matches") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark passage.  Rows that share
-    an id stay or go together; rows without one stay."""
-    found = contamination(docs, items, id_col=id_col, text_col=text_col)
-    hit = found.where("contaminated").select(F.col(id_col).alias("_hit")).distinct()
-    return docs.join(hit, docs[id_col] == hit["_hit"], "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage.  Each row is
+    judged by its own text, whether it has an id of its own or not."""
+    rows = with_keys(docs, "phrase-rows")
+    found = contamination(rows.select("key", F.col("row")[text_col].alias("text")), items, id_col="key")
+    return rows.join(found.where("contaminated").select("key"), "key", "left_anti").select("row.*")

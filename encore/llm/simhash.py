@@ -218,9 +218,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     a row without an id joins a component but names none.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), simhash_column(F.col(text_col), words_per_shingle).alias("fp")), "simhash")
-    prints = stored(rows.groupBy("fp").agg(F.min("id").alias("rep")).where(F.col("rep").isNotNull()), "simhash-distinct")
-    roots = connected_components(_links(_sift(prints, max_distance), max_distance), "rep", "head")
-    heads = prints.join(roots, prints["rep"] == roots["node"], "left").select("fp", F.coalesce("root", "rep").alias("component_id"))
+    # Fingerprints stand for themselves, so that rows without an id link others.
+    prints = stored(rows.groupBy("fp").agg(F.min("id").alias("id")).withColumn("rep", F.col("fp")), "simhash-distinct")
+    roots = connected_components(_links(_sift(prints.select("fp", "rep"), max_distance), max_distance), "rep", "head")
+    placed = stored(prints.join(roots, prints["rep"] == roots["node"], "left").select("fp", "id", F.coalesce("root", "rep").alias("root")), "simhash-roots")
+    heads = placed.join(placed.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fp", "component_id")
     heads = stored(heads, "simhash-components")
     return rows.join(heads, "fp", "left").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

@@ -1,11 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
 Among all ways to meet the token targets, entropy balancing takes the one
-closest to taking every document once: each document's rate is the exponential
-of its source's multiplier.  The multipliers maximise a concave dual whose
-constraints don't overlap, as each document has one source, so the Newton
-steps of all sources run side by side on the source table.  Rates are then
-rounded to whole copies such that each source still meets its target.
+closest to taking every document once.  A document's rate is then the
+exponential of its size times a multiplier of its source, up to the most copies
+allowed.  The multipliers solve a convex dual: Newton's method adds up the words
+that all documents give at the present rates and corrects them, until each
+source meets its target.  Rates are then rounded to whole copies such that each
+source still does.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from encore.llm.storage import stored, with_keys
 from encore.operators.ordering import add_positions
 
 NEWTON_STEPS = 60
+#: Share of a target by which a source may miss it before rates are rounded.
+TOLERANCE = 1e-6
 #: Documents of a source whose rates are rounded together, in one task.
 ROUNDED_TOGETHER = 2000
 
@@ -55,15 +58,40 @@ def source_targets(sources: DataFrame, *, weights: Sequence[float], share: float
     return placed.select("source", "source_size", "n_docs", F.least("cap", F.col("weight") * level).alias("target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """How often to take each word so that ``size`` words give ``target``:
-    Newton's method on the dual ``multiplier * target - size * exp(multiplier)``,
-    with steps upwards cut to 1 so that it can't overshoot."""
-    def step(multiplier: Column, _: Column) -> Column:
-        return multiplier + F.least(F.lit(1.0), target / (size * F.exp(multiplier)) - 1)
+def _rate(multiplier: Column, size: Column, most: float) -> Column:
+    return F.least(F.lit(float(most)), F.exp(F.least(F.lit(50.0), multiplier * size)))
 
-    solved = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step))
-    return F.when((size > 0) & (target > 0), solved).otherwise(0.0)
+
+def balanced_rates(sizes: DataFrame, targets: DataFrame, *, most: float) -> DataFrame:
+    """Add ``multiplier`` to a table of ``source, source_size, n_docs,
+    target``, such that the documents of ``sizes`` (``source, size``) give their
+    source's target.
+
+    Multipliers apply to sizes in units of the source's mean size.  Each Newton
+    step is one sum over the distinct sizes of all sources; a step that leaves
+    the range known to hold the solution halves that range instead.
+    """
+    counted = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-distinct-sizes")
+    unit = F.col("source_size") / F.col("n_docs")
+    state = targets.where("source_size > 0 and target > 0").withColumns({
+        "unit": unit, "low": -50 * unit, "high": 50 * unit, "multiplier": F.lit(0.0), "off": F.lit(1.0)}).checkpoint()
+    for _ in range(NEWTON_STEPS):
+        at = state.select(F.col("source").alias("_source"), "multiplier", "unit")
+        x = F.col("size") / F.col("unit")
+        rate = _rate(F.col("multiplier"), x, most)
+        given = F.col("n") * F.col("size") * rate
+        sums = (counted.join(at, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source")
+                .agg(F.sum(given).alias("given"), F.sum(F.when(rate < most, given * x).otherwise(0.0)).alias("slope")))
+        step = state.join(sums, F.col("source").eqNullSafe(F.col("_source"))).withColumn("off", F.col("given") / F.col("target") - 1)
+        step = step.withColumns({"low": F.when(F.col("off") <= 0, F.col("multiplier")).otherwise(F.col("low")),
+                                 "high": F.when(F.col("off") >= 0, F.col("multiplier")).otherwise(F.col("high"))})
+        newton = F.col("multiplier") - (F.col("given") - F.col("target")) / F.when(F.col("slope") > 0, F.col("slope"))
+        halved = (F.col("low") + F.col("high")) / 2
+        moved = F.when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise(halved)
+        state = step.withColumn("multiplier", F.when(F.abs("off") < TOLERANCE, F.col("multiplier")).otherwise(moved)).drop("_source", "given", "slope").checkpoint()
+        if not state.where((F.abs("off") >= TOLERANCE) & (F.col("high") - F.col("low") > 1e-9)).limit(1).count():
+            break
+    return state.drop("low", "high", "off")
 
 
 def _round_group(docs: pd.DataFrame) -> pd.DataFrame:
@@ -86,8 +114,8 @@ def balance_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     Rows without a source form one of their own.  Sizes are in words.  The
     same rows get the same copies in every run; of repeated rows with one id
-    some may get a copy more than others.  Empty texts get as many whole
-    copies as their source's rate has.
+    some may get a copy more than others.  An empty text is taken once, unless
+    its source has no words at all.
     """
     rows = docs.select(F.lit(0).cast("long").alias("key"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
     return _balance(rows, weights, share, most).drop("key").withColumnRenamed("id", id_col)
@@ -99,12 +127,14 @@ def _balance(docs: DataFrame, weights: Sequence[float], share: float, most: floa
     dealt_by = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
     rows = stored(docs.select("key", "id", "source", word_count(F.col("text")).alias("size"), dealt_by.alias("dealt_by")), "mix-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
-    rates = source_targets(sources, weights=weights, share=share, most=most)
-    rates = rates.withColumn("rate", F.least(F.lit(float(most)), balanced_rate(F.col("source_size"), F.col("target"))))
+    targets = source_targets(sources, weights=weights, share=share, most=most).checkpoint()
+    solved = balanced_rates(rows, targets, most=most).select(F.col("source").alias("_solved"), "multiplier", "unit")
+    rates = targets.join(solved, F.col("source").eqNullSafe(F.col("_solved")), "left").drop("_solved")
     groups = F.ceil(F.col("n_docs") / ROUNDED_TOGETHER)
     # The source table is stored small rows; how large it gets is for Spark to see before it picks the join.
     joined = rows.join(stored(rates, "mix-rates").withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    dealt = joined.select("key", "id", "source", "size", "source_size", "target", "rate", "dealt_by", F.pmod("dealt_by", groups).alias("part"))
+    rate = F.coalesce(_rate(F.col("multiplier"), F.col("size") / F.col("unit"), most), F.lit(0.0)).alias("rate")
+    dealt = joined.select("key", "id", "source", "size", "source_size", "target", rate, "dealt_by", F.pmod("dealt_by", groups).alias("part"))
     kind = dict(rows.dtypes)
     schema = f"key long, id {kind['id']}, source {kind['source']}, size long, source_size long, target double, copies long"
     return dealt.groupBy("source", "part").applyInPandas(_round_group, schema)

@@ -62,6 +62,8 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         """Probability of being toxic; a text without words gets that of a
         text without known features."""
+        if self.bias == float("-inf"):
+            return 0.0
         known = features_of(words_in(text)) & self.weights.keys()
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[f] for f in sorted(known)), -30, 30))))
 
@@ -75,6 +77,10 @@ class ToxicityModel:
         return score(text)
 
 
+#: Calls nothing toxic.
+UNTRAINED = ToxicityModel({}, float("-inf"))
+
+
 def _fit(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, n_features: int, *,
          ridge: float, fairness: float, steps: int = 400) -> tuple[np.ndarray, float]:
     """Full-batch Adam on log loss + ridge + squared change of the linear
@@ -110,13 +116,13 @@ def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxi
     standard errors from the overall one are used, and of these the
     ``max_features`` clearest, so words that only chance ties to a label don't
     count however many there are.
-    Rows without a label are ignored; without any labelled row every text
-    scores 0.5.
+    Rows without a label are ignored.  Unless there are labelled rows of both
+    kinds, nothing can be learned, and every text scores 0.
     """
     rows = stored(labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)"), "toxicity-sample")
     size = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not size:
-        return ToxicityModel({}, 0.0)
+    if len(size) < 2:
+        return UNTRAINED
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -150,8 +156,9 @@ def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxi
 
 
 def held_out(doc_id: Column) -> Column:
-    """A fifth of all documents, by id, never used for training."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    """A fifth of all documents, by id, never used for training, and those
+    without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def train_on(docs: DataFrame, labels: DataFrame, *, max_texts: int = 16_000) -> ToxicityModel:

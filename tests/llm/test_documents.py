@@ -59,6 +59,10 @@ def test_near_duplicates_match_comparing_all_pairs(docs):
             root[a] = min(root[b] for b in IDS if (prints[a] ^ prints[b]).bit_count() <= 2)
     found = by_id(simhash.near_duplicates(docs))
     assert {i: (r["fingerprint"], r["component_id"]) for i, r in found.items()} == {i: (f"{prints[i]:016x}", root[i]) for i in IDS}
+    without = simhash.near_duplicates(docs.selectExpr("nullif(doc_id, 0) doc_id", "text")).collect()
+    ids = [i for i in IDS if i]
+    lowest = {i: min((k for k in ids if root[k] == root[i]), default=None) for i in IDS}
+    assert {r["doc_id"]: r["component_id"] for r in without} == {i or None: lowest[i] for i in IDS}
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i in IDS if root[i] == i}
 
@@ -180,6 +184,15 @@ def test_secrets_names_and_addresses_of_any_form(spark):
     assert {t: ", ".join(f"{kind} {t[int(a):int(b)]}" for kind, a, b in s) for t, s in spans.items()} == {t: expected.get(t, "") for t in texts}
 
 
+def test_a_very_long_text_is_searched_in_blocks(spark):
+    # Made-up people, addresses and credentials.
+    part = "We met Dr. Okonkwo at 10.0.0.1 and the password: hunter2 came by mail@example.org. "
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, part * 3000), (2, part)], "doc_id long, text string"))
+    long, short = (r["spans"].split(",") for r in found.orderBy("doc_id").collect())
+    spans = [s.split(":") for s in short]
+    assert len(short) == 4 and long == [f"{kind}:{int(a) + k * len(part)}:{int(b) + k * len(part)}" for k in range(3000) for kind, a, b in spans]
+
+
 def test_quality_measures_match_plain_counts(docs):
     found = by_id(compression_bands.judge_quality(docs))
     for i, t in zip(IDS, TEXTS):
@@ -245,6 +258,23 @@ def test_mix_meets_targets_and_is_repeatable(docs):
     assert mixed.columns == docs.columns and Counter(r["doc_id"] for r in mixed.collect()) == +Counter({r["doc_id"]: r["copies"] for r in rows})
 
 
+def test_rates_follow_from_a_plain_solver(spark):
+    draw = np.random.default_rng(8)
+    sizes = {"a": draw.integers(0, 300, 400), "b": draw.integers(1, 40, 200), None: np.array([5, 5, 900])}
+    targets = {"a": 1.4, "b": 0.3, None: 2.0}
+    rows = spark.createDataFrame([(s, int(n)) for s, held in sizes.items() for n in held], "source string, size long")
+    table = spark.createDataFrame([(s, int(held.sum()), len(held), float(targets[s] * held.sum())) for s, held in sizes.items()],
+                                  "source string, source_size long, n_docs long, target double")
+    for r in source_mixing.balanced_rates(rows, table, most=2.0).collect():
+        held, low, high = sizes[r["source"]], -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if (held * np.minimum(2, np.exp(middle * held))).sum() < r["target"] else (low, middle)
+        rates = np.minimum(2, np.exp(r["multiplier"] * held / r["unit"]))
+        assert np.allclose(rates[held > 0], np.minimum(2, np.exp(high * held))[held > 0], atol=1e-3)
+        assert r["source"] is None or len(set(rates.round(3))) > 30
+
+
 def test_rows_without_an_id_of_their_own_count_for_themselves(spark):
     draw = np.random.default_rng(6)
     texts = [" ".join(f"w{x}" for x in draw.integers(0, 10_000, 40)) for _ in range(90)]
