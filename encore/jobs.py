@@ -3,7 +3,7 @@ tables (``track_rows.parquet``, ``award_rows.parquet``,
 ``award_changes.parquet``) and returns a DataFrame.
 
 Jobs that report on the star schema read the tables stored by a load.  A
-session runs the load once per source folder, in a fresh folder under the
+session runs the load once per state of a source folder, in a fresh folder under the
 cluster's checkpoint directory, and later report jobs reuse that warehouse.
 """
 
@@ -21,7 +21,7 @@ from encore.session import new_work_dir
 from encore.sources.csv import read_back_csv
 from encore.streaming import catalogue_dedup, latest_changes
 
-_LOADS: dict[tuple[str, str], load.LoadLayout] = {}
+_LOADS: dict[tuple, load.LoadLayout] = {}
 
 
 def _path(source_dir: str, table: str) -> str:
@@ -51,9 +51,17 @@ def award_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(AWARD_CHANGES).parquet(_path(source_dir, "award_changes"))
 
 
+def _source_version(spark: SparkSession, source_dir: str) -> tuple:
+    """Tells a load's source from the same folder with other files in it."""
+    files = spark.read.format("binaryFile").load([_path(source_dir, table) for table in ("track_rows", "award_rows")])
+    state = files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    return (spark.sparkContext.applicationId, source_dir, *state.agg(F.count("file"), F.bit_xor("file")).first())
+
+
 def loaded(spark: SparkSession, source_dir: str) -> load.LoadLayout:
-    """The layout of this session's load of ``source_dir``, running it once."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The layout of this session's load of ``source_dir``, run once for as
+    long as its files stay the same."""
+    key = _source_version(spark, source_dir)
     if key not in _LOADS:
         layout = load.LoadLayout(new_work_dir(spark, "load"))
         load.star_schema_load(spark, load_inputs(spark, source_dir), layout)
@@ -69,9 +77,9 @@ def stored_star(spark: SparkSession, source_dir: str) -> StarTables:
 
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load into a fresh folder; returns row counts per table."""
-    layout = load.LoadLayout(new_work_dir(spark, "load"))
+    layout, key = load.LoadLayout(new_work_dir(spark, "load")), _source_version(spark, source_dir)
     result = load.star_schema_load(spark, load_inputs(spark, source_dir), layout)
-    _LOADS[(spark.sparkContext.applicationId, source_dir)] = layout
+    _LOADS[key] = layout
     return load.counts_frame(spark, result.counts)
 
 

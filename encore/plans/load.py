@@ -213,6 +213,17 @@ def describe_star_tables(spark: SparkSession, warehouse: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the job
 
+def matching_awards(awards_clean: DataFrame, never_match: Sequence[str]) -> DataFrame:
+    """Awards without those whose artist key may match no track."""
+    return awards_clean.where(~F.col("artist_key").isin(*never_match)) if never_match else awards_clean
+
+
+def keys_left_out(staging: TableStore) -> tuple[str, ...]:
+    """The artist keys that the last started load was told never to match."""
+    started = staging.latest(RUN_STAGE)
+    return tuple(started.counts) if started else ()
+
+
 def star_schema_load(
     spark: SparkSession,
     inputs: LoadInputs,
@@ -227,14 +238,17 @@ def star_schema_load(
     table.  With ``resume`` the stages that the last started load committed
     are read instead of recomputed; ``stop_after`` ends the run after the
     named stage.  Awards whose artist key is in ``never_match``, such as a
-    placeholder's, are kept out of the merge."""
+    placeholder's, are kept out of the merge.  The keys are stored with the
+    load: a resumed one goes on with those that it was started with, and updates
+    leave them out too."""
     staging = TableStore(spark, layout.staging)
     result = LoadResult()
     committed: dict[str, Attempt] = {}
     started = staging.latest(RUN_STAGE) if resume else None
     if started is None:
-        staging.commit(Attempt(RUN_STAGE, uuid.uuid4().hex[:12], {}))
+        staging.commit(Attempt(RUN_STAGE, uuid.uuid4().hex[:12], dict.fromkeys(never_match, 0)))
     else:
+        never_match = tuple(started.counts)
         # Snapshots older than the start of the run, or than the stage before
         # them, belong to an earlier load.
         since = started.seq
@@ -271,7 +285,7 @@ def star_schema_load(
         return result
 
     def merged_tables() -> dict[str, DataFrame]:
-        awards = clean["awards_clean"].where(~F.col("artist_key").isin(*never_match)) if never_match else clean["awards_clean"]
+        awards = matching_awards(clean["awards_clean"], never_match)
         dims = build_dimensions(clean["tracks_clean"], awards)
         return {"merged": merge_tracks_awards(clean["tracks_clean"], awards, dims, rows_per_task=rows_per_task), **dims}
 

@@ -114,8 +114,8 @@ def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims:
     artists = tracks_clean.select("artist_primary", "artist_key", artist_display_name().alias("_artist_name")).distinct()
     artists = lookup_key(artists, dims["dim_artist"], [("_artist_name", "artist_name")], "artist_id")
     artists = artists.join(n_awards, "artist_key", "left").select("artist_primary", "artist_id", F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
-    tracks = skew_safe_join(tracks_clean.select("row_id", "track_id", "artist_primary"), artists, ["artist_primary"],
-                            salt_by=["row_id"], rows_per_task=rows_per_task).drop("artist_primary")
+    # One row per artist name, so no key multiplies; adaptive execution splits those of many tracks.
+    tracks = tracks_clean.select("row_id", "track_id", "artist_primary").join(artists, "artist_primary", "left").drop("artist_primary")
 
     placed = run_concurrently({
         "awards": lambda: add_positions(awards, ["artist_key", "row_id"], "_pos"),

@@ -45,7 +45,8 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     every star table.
 
     Rows that were applied before change nothing, so an update that was stopped
-    can be repeated.  The raw snapshots and the CSV export stay those of the load.
+    can be repeated.  Artist keys that the load was told never to match stay
+    without awards.  The raw snapshots and the CSV export stay those of the load.
     """
     checkpoint_root(spark)
     staging = TableStore(spark, layout.staging)
@@ -63,7 +64,9 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
         "awards_clean": clean_awards(changes.award_rows_for_load(changes.current_award_source(spark, layout)))})
     tracks, awards = (staging.read(clean_now, name) for name in load.STAGE_TABLES["clean"])
 
-    changed = _changed_keys(clean["awards_clean"], awards).checkpoint()
+    left_out = load.keys_left_out(staging)
+    awards = load.matching_awards(awards, left_out)
+    changed = _changed_keys(load.matching_awards(clean["awards_clean"], left_out), awards).checkpoint()
     touched = tracks.join(changed, "artist_key", "left_semi").unionByName(fresh.join(changed, "artist_key", "left_anti"))
     dims = {name: continue_numbering(members, stored[name], DIMENSION_KEYS[name][1], DIMENSION_KEYS[name][0])
             for name, members in dimension_members(tracks, awards).items()}

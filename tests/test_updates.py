@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from encore import jobs
 from encore.operators.stats import CollinearFeatures, SeparableClasses, logistic_fit
 from encore.plans import changes, load, matching, updates
 from encore.plans.schemas import AWARD_CHANGES
@@ -44,6 +45,25 @@ def test_an_update_equals_a_full_load_and_keeps_ids(spark, scratch):
         assert all(facts.get(r.fact_id, r.track_id) == r.track_id for r in new.fact_music.collect())
 
 
+def test_an_update_keeps_out_what_the_load_did(spark, scratch):
+    # Without an artist, a track and an award would match by their placeholder.
+    layout, tracks = load.LoadLayout(scratch), fx.track_rows(spark)
+    load.star_schema_load(spark, load.LoadInputs(tracks.where("track_id != 't4'"), fx.award_rows(spark)), layout, never_match=["", "unknown artist"])
+    n_awards = load.read_star(spark, layout.warehouse).dim_award.count()
+    updates.update_star(spark, layout, tracks, spark.createDataFrame([], AWARD_CHANGES))
+    star = load.read_star(spark, layout.warehouse)
+    assert tuple(star.fact_music.where("track_id = 't4'").select("award_id", "is_winner").first()) == (None, False)
+    assert star.dim_award.count() == n_awards == 3
+
+
+def test_reports_follow_changed_source_files(spark, scratch):
+    fx.award_rows(spark).write.parquet(f"{scratch}/award_rows.parquet")
+    for part in ("track_id < 't5'", "track_id >= 't5'"):
+        fx.track_rows(spark).where(part).write.mode("append").parquet(f"{scratch}/track_rows.parquet")
+        n = spark.read.parquet(f"{scratch}/track_rows.parquet").select("track_id").distinct().count()
+        assert jobs.stored_star(spark, scratch).dim_track.count() == n
+
+
 def test_spelling_candidates_equal_brute_force(spark):
     # Made-up names, many of them a few edits apart.
     rng = np.random.default_rng(3)
