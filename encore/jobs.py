@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.stats import linear_fit, logistic_fit
-from encore.plans import changes, collaborations, load, matching, profiles, reports, similarity, updates
+from encore.plans import artists, changes, collaborations, load, matching, profiles, rejects, reports, similarity, updates, works
 from encore.plans.cleaning import clean_tracks, read_award_rows, read_track_rows
 from encore.plans.schemas import AUDIO_FEATURES, AWARD_CHANGES
 from encore.plans.star import StarTables
 from encore.session import new_work_dir
 from encore.sources.csv import read_back_csv
+from encore.sources.tables import TableStore
 from encore.streaming import catalogue_dedup, latest_changes
 
 _LOADS: dict[tuple, load.LoadLayout] = {}
@@ -227,6 +228,50 @@ def winner_feature_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return logistic_fit(labelled, "won", ["popularity", *AUDIO_FEATURES])
 
 
+def _kept(spark: SparkSession, layout: load.LoadLayout, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` beside the star tables, under its own name, and read it back."""
+    store = TableStore(spark, layout.warehouse)
+    return store.read(store.write_and_commit(name, {name: df}), name)
+
+
+def star_load_with_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star tables from sound rows only and list all others with
+    their reasons."""
+    return rejects.load_sound_rows(spark, load_inputs(spark, source_dir), load.LoadLayout(new_work_dir(spark, "sound-load")))
+
+
+def award_facts_by_work(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Awards counted for the tracks that they name."""
+    layout = loaded(spark, source_dir)
+    clean = load.clean_tables(spark, layout)
+    return _kept(spark, layout, "award_facts_by_work", works.award_facts_by_work(clean["tracks_clean"], clean["awards_clean"]))
+
+
+def recording_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue tracks that are releases of one recording."""
+    return works.recording_groups(load.clean_tables(spark, loaded(spark, source_dir))["tracks_clean"])
+
+
+def artist_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One identity per artist across catalogue and awards; the spellings of
+    each are stored beside the star tables."""
+    layout = loaded(spark, source_dir)
+    clean = load.clean_tables(spark, layout)
+    return artists.artist_master(_kept(spark, layout, "artist_spellings", artists.artist_spellings(clean["tracks_clean"], clean["awards_clean"])))
+
+
+def award_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Awards and catalogue tracks of the people named behind awards."""
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
+    return artists.award_people(clean["tracks_clean"], clean["awards_clean"])
+
+
+def winner_popularity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more popular award winners' tracks are, overall and per genre."""
+    clean = load.clean_tables(spark, loaded(spark, source_dir))
+    return artists.winner_popularity_gap(clean["tracks_clean"], clean["awards_clean"])
+
+
 # ------------------------------------------------------------------ profiles
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,6 +400,12 @@ def headline_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.headline_kpis(stored_star(spark, source_dir), approximate=True)
 
 
+def award_report_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award figures for every choice of year, category and genre, stored for
+    the dashboard."""
+    return _kept(spark, loaded(spark, source_dir), "award_report_cube", reports.award_report_cube(stored_star(spark, source_dir)))
+
+
 def similar_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten tracks that sound most like each track."""
     return similarity.similar_tracks(clean_tracks(tracks_raw(spark, source_dir)))
@@ -402,3 +453,11 @@ def track_catalogue_stream_dedup(spark: SparkSession, source_dir: str) -> DataFr
     state = new_work_dir(spark, "catalogue-dedup")
     return catalogue_dedup.run_catalogue_dedup(spark, _files(source_dir, "track_rows"), state)
 
+
+def star_load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts that a refresh from the award changes would add or remove.  The
+    refreshed tables go to a folder of their own."""
+    layout = load.LoadLayout(new_work_dir(spark, "preview"))
+    inputs = load_inputs(spark, source_dir)
+    changes.star_refresh_from_changes(spark, inputs.track_rows, inputs.award_rows, award_changes(spark, source_dir), layout)
+    return changes.fact_differences(stored_star(spark, source_dir), load.read_star(spark, layout.warehouse))

@@ -157,9 +157,9 @@ def _counts(tables: list[str]) -> str:
 _LOAD_TABLES = ["tracks_clean", "awards_clean", "merged", "dim_artist", "dim_track", "dim_time",
                 "dim_award", "fact_music"]
 STAR_SCHEMA_LOAD_SQL = WITH_STAR + _counts(_LOAD_TABLES)
-STAR_REFRESH_FROM_CHANGES_SQL = (
-    _with(_REFRESHED_SOURCE).replace("award_source AS (", f"award_source_ingested AS ({_AWARD_SOURCE}),\n"
-                                     "award_source AS (", 1) + _counts(_LOAD_TABLES))
+_WITH_REFRESHED_STAR = _with(_REFRESHED_SOURCE).replace(
+    "award_source AS (", f"award_source_ingested AS ({_AWARD_SOURCE}),\naward_source AS (", 1)
+STAR_REFRESH_FROM_CHANGES_SQL = _WITH_REFRESHED_STAR + _counts(_LOAD_TABLES)
 LOAD_STATS_SQL = WITH_STAR + _counts([t for t in _LOAD_TABLES if t != "merged"])
 
 _W = WITH_STAR
@@ -508,3 +508,84 @@ AWARD_COLLABORATION_DISTANCE_SQL = WITH_STAR.replace("WITH ", "WITH RECURSIVE ",
     "UNION SELECT l.b, r.hops + 1 FROM reached r JOIN links l ON l.a = r.artist_key WHERE r.hops < 40) "
     "SELECT n.artist_key, count(DISTINCT track_id) AS tracks, (SELECT min(hops) FROM reached r WHERE r.artist_key = n.artist_key) AS hops "
     "FROM named n GROUP BY n.artist_key")
+
+_ROW_FAILURES = [
+    ("track_rows", "artists", f"{_nt('artists')} IS NULL OR {_strip('split_part(artists, chr(59), 1)')} = ''", "false"),
+    ("track_rows", "explicit", "false", f"{_nt('explicit')} NOT IN ('True', 'False')"),
+    ("award_rows", "year", f"{_nt('year')} IS NULL", f"{_year('year')} IS NULL"),
+    ("award_rows", "category", f"{_nt('category')} IS NULL", "false"),
+    ("award_rows", "artist", f"{_nt('artist')} IS NULL AND {_nt('nominee')} IS NULL", "false"),
+    ("award_rows", "winner", "false", f"{_nt('winner')} NOT IN ('True', 'False')"),
+]
+STAR_LOAD_WITH_REJECTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, row_id, '{column}' AS column_name, "
+    f"CASE WHEN {missing} THEN 'missing' WHEN {unreadable} THEN 'unreadable' END AS reason, {column} AS value FROM {table}"
+    for table, column, missing, unreadable in _ROW_FAILURES) + ") WHERE reason IS NOT NULL"
+
+AWARD_REPORT_CUBE_SQL = WITH_STAR + (
+    "SELECT grouping(year) = 0 AS by_year, grouping(category) = 0 AS by_category, grouping(genre) = 0 AS by_genre, year, category, genre, "
+    "count(*) AS fact_rows, count_if(is_winner)::BIGINT AS winner_rows, count(DISTINCT track_id) AS tracks, count(DISTINCT artist_id) AS artists, "
+    f"{_rmean_int('popularity', 2)} AS avg_popularity FROM fact_music LEFT JOIN dim_time USING (time_id) LEFT JOIN dim_award USING (award_id) "
+    "LEFT JOIN dim_track USING (track_id) WHERE is_nominated GROUP BY CUBE (year, category, genre)")
+
+_NO_ARTIST = "('', 'unknown artist')"
+RECORDING_GROUPS_SQL = WITH_STAR.replace("WITH ", "WITH RECURSIVE ", 1)[:-1] + (
+    f", titled AS (SELECT *, {_key('track_name')} AS title_key FROM tracks_clean), "
+    "links AS (SELECT a.track_id AS a, b.track_id AS b FROM titled a JOIN titled b ON a.artist_key = b.artist_key AND a.title_key = b.title_key "
+    f"AND abs(a.duration_ms - b.duration_ms) <= 2000 WHERE a.artist_key NOT IN {_NO_ARTIST} AND a.title_key NOT IN ('', 'unknown track')), "
+    "reached AS (SELECT track_id AS a, track_id AS b FROM titled UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b) "
+    "SELECT a AS track_id, min(b) AS recording_id, count(*) AS releases, max(popularity) AS best_popularity "
+    "FROM reached JOIN tracks_clean t ON t.track_id = b GROUP BY a")
+
+_NO_TITLE = "('', 'unknown artist', 'unknown track', 'unknown album', 'unknown nominee')"
+AWARD_FACTS_BY_WORK_SQL = WITH_STAR + (
+    "SELECT t.track_id, a.year, a.category, t.artist_primary AS artist_name, t.popularity, count(a.row_id) AS awards, "
+    "coalesce(bool_or(a.winner), false) AS is_winner, coalesce(bool_or(a.work = t.song), false) AS names_title "
+    f"FROM (SELECT *, {_key('track_name')} AS song, {_key('album_name')} AS album FROM tracks_clean) t LEFT JOIN "
+    f"(SELECT row_id, artist_key, nullif(year, 0) AS year, category, winner, {_key('nominee')} AS work FROM awards_clean) a "
+    f"ON a.artist_key = t.artist_key AND a.work IN (t.song, t.album) AND a.work <> a.artist_key AND a.work NOT IN {_NO_TITLE} "
+    f"AND a.artist_key NOT IN {_NO_ARTIST} GROUP BY t.track_id, a.year, a.category, t.artist_primary, t.popularity")
+
+_SAME_AWARD = "year, title, category, nominee, artist"
+AWARD_PEOPLE_SQL = WITH_STAR + (
+    f", awards AS (SELECT dense_rank() OVER (ORDER BY {_SAME_AWARD}) AS award, bool_or(winner) OVER (PARTITION BY {_SAME_AWARD}) AS won, "
+    "year, workers FROM awards_clean), credits AS (SELECT award, won, year, unnest(string_split(workers, ';')) AS credit FROM awards), "
+    f"people AS (SELECT award, won, year, {_key('regexp_replace(credit, chr(44) || $$[^,]*$$ || chr(36), $$$$)')} AS person_key, "
+    f"CASE WHEN contains(credit, ',') THEN {_key('regexp_extract(credit, $$[^,]*$$ || chr(36))')} ELSE '' END AS role FROM credits) "
+    "SELECT person_key, list_sort(coalesce(list(DISTINCT role) FILTER (role <> ''), [])) AS roles, count(DISTINCT award) AS awards, "
+    "count(DISTINCT award) FILTER (won) AS wins, min(year) FILTER (year > 0) AS first_year, max(year) FILTER (year > 0) AS last_year, "
+    f"(SELECT count(DISTINCT track_id) FROM (SELECT track_id, unnest(string_split(artists, ';')) AS part FROM tracks_clean) WHERE {_key('part')} = person_key) AS tracks "
+    "FROM people WHERE person_key <> '' GROUP BY person_key")
+
+WINNER_POPULARITY_GAP_SQL = WITH_STAR + (
+    ", rated AS (SELECT artist_key, popularity, artist_key IN (SELECT artist_key FROM awards_clean WHERE winner) AS won, unnest([track_genre, NULL]) AS genre "
+    f"FROM tracks_clean WHERE popularity IS NOT NULL AND artist_key NOT IN {_NO_ARTIST}), "
+    "centred AS (SELECT *, popularity - avg(popularity) OVER (PARTITION BY genre, won) AS off, count(*) OVER (PARTITION BY genre, won) AS n FROM rated), "
+    "artists AS (SELECT genre, won, artist_key, pow(sum(off) / any_value(n), 2) AS share FROM centred GROUP BY genre, won, artist_key), "
+    "errors AS (SELECT genre, CASE WHEN count_if(won) > 1 AND count_if(NOT won) > 1 THEN round(sqrt(sum(share)), 6) END AS std_error FROM artists GROUP BY genre) "
+    "SELECT r.genre, count(*) FILTER (won) AS winner_tracks, count(*) FILTER (NOT won) AS other_tracks, count(DISTINCT artist_key) FILTER (won) AS winner_artists, "
+    "count(DISTINCT artist_key) FILTER (NOT won) AS other_artists, round(avg(popularity) FILTER (won) - avg(popularity) FILTER (NOT won), 6) AS gap, "
+    "any_value(std_error) AS std_error FROM rated r JOIN errors e ON r.genre IS NOT DISTINCT FROM e.genre GROUP BY r.genre")
+
+ARTIST_MASTER_SQL = WITH_STAR + (
+    ", track_names AS (SELECT track_id AS item, unnest(string_split(artists, ';')) AS name FROM tracks_clean), "
+    f"track_keys AS (SELECT DISTINCT {_strip(_loose('name'))} AS k FROM track_names WHERE {_strip(_loose('name'))} NOT IN {_NO_ARTIST}), "
+    "award_parts AS (SELECT row_id, unnest(string_split(artist, ' & ')) AS name FROM awards_clean), "
+    f"joint AS (SELECT row_id FROM award_parts GROUP BY row_id HAVING bool_and({_strip(_loose('name'))} IN (SELECT k FROM track_keys))), "
+    f"whole AS (SELECT row_id, artist AS name FROM awards_clean WHERE {_strip(_loose('artist'))} IN (SELECT k FROM track_keys) OR row_id NOT IN (SELECT row_id FROM joint)), "
+    "mentions AS (SELECT 't' || item AS item, name, false AS award, false AS winner FROM track_names UNION ALL "
+    "SELECT 'a' || row_id, name, true, winner FROM (SELECT * FROM whole UNION ALL SELECT * FROM award_parts WHERE row_id NOT IN (SELECT row_id FROM whole)) "
+    "JOIN awards_clean USING (row_id)), "
+    f"named AS (SELECT DISTINCT item, award, winner, {_strip('name')} AS spelling, {_strip(_loose('name'))} AS artist_key FROM mentions), "
+    "spelt AS (SELECT artist_key, spelling, row_number() OVER (PARTITION BY artist_key ORDER BY count(*) DESC, spelling) AS place FROM named GROUP BY artist_key, spelling) "
+    "SELECT artist_key, (SELECT spelling FROM spelt s WHERE s.artist_key = n.artist_key AND place = 1) AS artist_name, count(DISTINCT spelling) AS spellings, "
+    "count(DISTINCT item) FILTER (NOT award) AS tracks, count(DISTINCT item) FILTER (award) AS awards, count(DISTINCT item) FILTER (award AND winner) AS wins "
+    f"FROM named n WHERE artist_key NOT IN {_NO_ARTIST} GROUP BY artist_key")
+
+_DESCRIBED = ("SELECT track_id, artist_name, year, category, ceremony_title, nominee_name, popularity, is_winner FROM fact_music "
+              "LEFT JOIN dim_artist USING (artist_id) LEFT JOIN dim_time USING (time_id) LEFT JOIN dim_award USING (award_id)")
+STAR_LOAD_CHANGES_SQL = (
+    "SELECT track_id, artist_name, year, category, ceremony_title, nominee_name, popularity, is_winner, "
+    "count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after "
+    f"FROM (SELECT *, false AS is_new FROM ({WITH_STAR}{_DESCRIBED}) UNION ALL SELECT *, true FROM ({_WITH_REFRESHED_STAR}{_DESCRIBED})) "
+    "GROUP BY ALL HAVING rows_before <> rows_after")

@@ -180,3 +180,31 @@ def genre_award_share(star: StarTables) -> DataFrame:
                     F.try_divide(F.col("winning_tracks").cast("double"), F.col("tracks").cast("double"))
                     .alias("win_share"))
             .orderBy(F.col("win_share").desc(), F.col("genre").asc()))
+
+
+def award_report_cube(star: StarTables) -> DataFrame:
+    """Award figures for every choice of year, category and genre, totals
+    included; ``by_year``, ``by_category`` and ``by_genre`` tell which of them a
+    row is about.
+
+    A track has one artist, so tracks and artists are counted by grouping per
+    track, then per artist, then per combination.  No distinct count is left,
+    and each step combines rows before its shuffle.
+    """
+    dims = ["year", "category", "genre"]
+    figures = ["fact_rows", "winner_rows", "rated_rows", "popularity"]
+    facts = (star.fact_music.where("is_nominated").join(star.dim_time, "time_id", "left")
+             .join(star.dim_award.select("award_id", "category"), "award_id", "left")
+             .groupBy("track_id", "artist_id", "year", "category")
+             .agg(F.count(F.lit(1)).alias("fact_rows"), F.count_if("is_winner").alias("winner_rows"),
+                  F.count("popularity").alias("rated_rows"), F.sum("popularity").alias("popularity"))
+             .join(star.dim_track.select("track_id", "genre"), "track_id", "left"))
+    subsets = [[d for i, d in enumerate(dims) if chosen >> i & 1] for chosen in range(8)]
+    sums = [F.sum(c).alias(c) for c in figures]
+    flags = [f"by_{d}" for d in dims]
+    per_track = (facts.groupingSets([[*subset, "artist_id", "track_id"] for subset in subsets], *dims, "artist_id", "track_id")
+                 .agg(*[(F.grouping(d) == 0).alias(f"by_{d}") for d in dims], *sums))
+    per_artist = per_track.groupBy(*flags, *dims, "artist_id").agg(F.count(F.lit(1)).alias("tracks"), *sums)
+    total = per_artist.groupBy(*flags, *dims).agg(F.sum("tracks").alias("tracks"), F.count("artist_id").alias("artists"), *sums)
+    mean = F.try_divide(F.col("popularity").cast("decimal(38,18)"), F.col("rated_rows").cast("decimal(20,0)"))
+    return total.select(*flags, *dims, "fact_rows", "winner_rows", "tracks", "artists", F.round(mean, 2).cast("double").alias("avg_popularity"))

@@ -23,6 +23,14 @@ CASES = {
     "artist_match_candidates": ref.ARTIST_MATCH_CANDIDATES_SQL,
     "placeholder_match_effect": ref.PLACEHOLDER_MATCH_EFFECT_SQL,
     "award_collaboration_distance": ref.AWARD_COLLABORATION_DISTANCE_SQL,
+    "star_load_with_rejects": ref.STAR_LOAD_WITH_REJECTS_SQL,
+    "star_load_changes": ref.STAR_LOAD_CHANGES_SQL,
+    "award_report_cube": ref.AWARD_REPORT_CUBE_SQL,
+    "award_facts_by_work": ref.AWARD_FACTS_BY_WORK_SQL,
+    "recording_groups": ref.RECORDING_GROUPS_SQL,
+    "artist_master": ref.ARTIST_MASTER_SQL,
+    "award_people": ref.AWARD_PEOPLE_SQL,
+    "winner_popularity_gap": ref.WINNER_POPULARITY_GAP_SQL,
 }
 JOB_NAMES = {"clean_tracks": "clean_tracks_job", "clean_awards": "clean_awards_job",
              "merge_tracks_awards": "merge_tracks_awards_job"}
