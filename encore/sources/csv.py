@@ -7,14 +7,15 @@ declared schema, so nothing depends on type inference.
 
 Writing: no trimming of leading or trailing spaces, quotes doubled, booleans
 as ``True`` / ``False``.  ``multiLine`` makes a file unsplittable, so it is
-a parameter: turn it off for exports known to hold no line breaks.
+a parameter: turn it off for exports known to hold no line breaks, and read
+large files that hold some with :func:`scan_csv_splits`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Reader options for the same conventions.
+CSV_READ_OPTIONS = {
+    "escape": '"', "quote": '"', "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -44,10 +52,57 @@ def scan_csv(
     ``schema`` the columns are selected and cast to it (unreadable numbers
     become null, booleans accept only ``True`` / ``False``).
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-           .option("multiLine", multiline).option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).csv(path))
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True, multiLine=multiline, inferSchema=False)
+    return _with_types(raw, schema, index_col, null_tokens)
+
+
+def scan_csv_splits(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    *,
+    index_col: str = "row_id",
+    null_tokens: Iterable[str] = NULL_TOKENS,
+) -> DataFrame:
+    """The rows of :func:`scan_csv`, with each large file read by many tasks
+    although its fields may hold line breaks.
+
+    A line with an odd number of quotes opens or closes a field that spans
+    lines, so the number of such lines before a line tells whether it starts a
+    record.  They are counted per file split first; then each split is numbered
+    by itself, and only lines of records that span some are brought together.
+
+    Quotes must stand around whole fields or be doubled inside them, and each
+    file needs a header of one line.  Line breaks in fields are read as ``\\n``.
+    """
+    split = ["file", "start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), F.regexp_replace("value", r"\r$", "").alias("text"))
+    odd = F.char_length(F.regexp_replace("text", '[^"]', "")) % 2
+    lines = lines.withColumn("odd", odd)
+
+    earlier_splits = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = (lines.groupBy(*split).agg(F.sum("odd").alias("odd_lines"))
+              .select(*split, F.coalesce(F.sum("odd_lines").over(earlier_splits), F.lit(0)).alias("before")))
+    in_split = Window.partitionBy(*split).orderBy("line")
+    numbered = (lines.withColumns({"place": F.row_number().over(in_split), "seen": F.sum("odd").over(in_split) - F.col("odd")})
+                .where("start > 0 OR place > 1").join(before, split)
+                .withColumn("seen", F.col("seen") + F.col("before")))
+    whole = (F.col("seen") % 2 == 0) & (F.col("odd") == 0)
+    pieces = F.array_sort(F.collect_list(F.struct("start", "place", "text")))
+    spanning = (numbered.where(~whole).groupBy("file", F.floor(F.col("seen") / 2).alias("record"))
+                .agg(F.array_join(F.transform(pieces, lambda piece: piece["text"]), "\n").alias("text")))
+    records = numbered.where(whole & (F.col("text") != "")).select("text").unionByName(spanning.select("text"))
+
+    names = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True, multiLine=True, inferSchema=False).columns
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    raw = records.select(F.from_csv("text", fields, CSV_READ_OPTIONS).alias("fields")).select("fields.*").toDF(*names)
+    return _with_types(raw, schema, index_col, null_tokens)
+
+
+def _with_types(raw: DataFrame, schema: T.StructType | None, index_col: str, null_tokens: Iterable[str]) -> DataFrame:
+    """Name the index column, blank out null tokens and cast to ``schema``."""
     if raw.columns and raw.columns[0] == "_c0":
         raw = raw.withColumnRenamed("_c0", index_col)
     tokens = list(null_tokens)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import changes, load
 from encore.plans.schemas import AWARD_CHANGES, TRACK_ROWS
-from encore.sources.csv import export_csv, read_back_csv, scan_csv
+from encore.sources.csv import export_csv, read_back_csv, scan_csv, scan_csv_splits
 from encore.streaming import catalogue_dedup, latest_changes
 from encore.streaming.upsert import VersionedTable
 
@@ -23,6 +24,33 @@ def test_csv_reads_quotes_line_breaks_and_index_column(spark, scratch):
                                         ("2", None, "3")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_splits_of_a_csv_file_give_the_rows_of_the_whole(spark, scratch, line_end):
+    # Made-up cells: quotes, separators and line breaks at random places, blank lines, short and long rows.
+    rng = random.Random(5)
+    pieces = ["a", "é", " ", '""', ",", line_end, line_end * 2, "N/A", "7"]
+    os.makedirs(f"{scratch}/in")
+    for name in ("x", "y"):
+        with open(f"{scratch}/in/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(",name,note" + line_end)
+            for i in range(400):
+                cells = ['"' + "".join(rng.choices(pieces, k=rng.randrange(9))) + '"' for _ in range(rng.choice([1, 2, 2, 2, 3]))]
+                f.write(",".join([f"{name}{i}", *cells]) + line_end * rng.choice([1, 1, 1, 2]))
+            f.write(f"{name}-last,,plain")
+    want = scan_csv(spark, f"{scratch}/in").collect()
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    kept = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 10
+        got = scan_csv_splits(spark, f"{scratch}/in").collect()
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert len(want) == 802 and sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
 def test_csv_export_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame([(" pad ", 'q"q', True, 1), ("a,b\nc", "Ünï　", False, None)],
                                "a string, b string, flag boolean, n int")
