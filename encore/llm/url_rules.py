@@ -42,10 +42,10 @@ def host_word_rule(words: str) -> UrlRule:
 
 
 SITE_RULES = (site_rule("block", "net/"), site_rule("allow", "example.net/en/"), site_rule("block", "example.com/de/"), site_rule("allow", "org/fr/"))
-#: Host words of advertising, gambling and link farms.
+#: Host words of advertising, gambling, adult sites and link farms.
 UNWANTED_HOSTS = tuple(map(host_word_rule, (
     "casino", "poker", "betting", "free-bets", "jackpot", "cheap-pills", "viagra", "pharmacy-online", "payday-loans", "ads-track",
-    "adserver", "popunder", "spam-farm", "link-farm", "seo-links", "xxx", "porn", "escort", "warez", "torrent")))
+    "adserver", "popunder", "spam-farm", "link-farm", "seo-links", "xxx", "porn", "adult-x", "adult-video", "adult-chat", "escort", "warez", "torrent")))
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -62,6 +62,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = SITE_RULES + UNWANTE
     A URL that no rule fits, null ones included, gets ``default``.  Rules of
     equal rank decide by name, then verdict, in descending order.  Repeated
     rows are all returned.
+
+    The rules come from a list in memory, so each task gets all of them: words
+    are looked up where URLs are read, and a word that all URLs share costs no more.
     """
     spark = pages.sparkSession
     host, path = split_url(F.col(url_col))
@@ -70,12 +73,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = SITE_RULES + UNWANTE
     numbered = spark.createDataFrame([(k, r.name, r.verdict, r.pattern, r.rank, list(r.words)) for k, r in enumerate(rules)],
                                      "number int, name string, verdict string, pattern string, rank int, words array<string>")
     keys = numbered.select("number", F.explode("words").alias("word"))
-    seen = urls.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rule_words = F.broadcast(keys.select("word").distinct())
+    seen = urls.select(F.explode(words).alias("word")).join(rule_words, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = (keys.join(seen, "word", "left").groupBy("number")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("key")).select("number", F.col("key.word").alias("word")))
     index = numbered.drop("words").join(rarest, "number")
     # The empty word, which is no rule's key, keeps URLs that fetch no rule.
-    fetched = urls.withColumn("word", F.explode(F.concat(F.array(F.lit("")), words))).join(index, "word", "left")
+    fetched = urls.withColumn("word", F.explode(F.concat(F.array(F.lit("")), words))).join(F.broadcast(index), "word", "left")
     fits = F.expr("concat(host, path) rlike pattern")
     best = F.max(F.when(fits, F.struct("rank", "name", "verdict")))
     judged = fetched.groupBy("row", "id", "host", "path").agg(best.alias("best"))

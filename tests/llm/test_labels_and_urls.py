@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from encore.llm import toxicity, url_rules
 
@@ -28,10 +29,11 @@ def test_swapping_identities_keeps_neutral_mentions_clean(spark):
     assert kept.columns == table.columns and {9001, 9002, 9003} <= {r["doc_id"] for r in kept.collect()}
 
 
-def test_no_labels_give_no_verdict(spark):
+def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a text"), (None, None)], "doc_id long, text string")
     model = toxicity.train_on(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert model.score("anything") == 0.5
+    assert model.score("anything") == model.score(None) == 0.0
+    assert sorted(map(tuple, toxicity.drop_toxic(docs, model).collect()), key=repr) == [(1, "a text"), (None, None)]
 
 
 def test_url_rules(spark):
@@ -47,3 +49,22 @@ def test_url_rules(spark):
     for r in found:
         assert (r["rule"], r["verdict"]) == expected.get(rows[r["page_id"]][1], (None, "allow"))
     assert url_rules.judge_urls(pages.where("false")).count() == 0
+
+
+def test_indexed_rules_judge_like_trying_each_rule(spark):
+    # Invented hosts and paths, made of the words that the rules look for.
+    draw = random.Random(4)
+    parts = ["example", "net", "org", "com", "en", "de", "fr", "casino", "free", "bets", "adult", "x", "news"]
+    urls = [f"http://{draw.choice(parts)}{draw.choice('.-')}{draw.choice(parts)}.{draw.choice(parts)}{draw.choice(['', '/', '/en/', '/de/a', '/fr/', '?q'])}"
+            for _ in range(600)]
+    rules = url_rules.SITE_RULES + url_rules.UNWANTED_HOSTS
+
+    def plain(url):
+        address = re.match(r"http://([^?]*)", url)[1]
+        fits = [(r.rank, r.name or "", r.verdict, r.name) for r in rules if re.search(r.pattern, address)]
+        return max(fits)[:1:-1] if fits else (None, "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages).collect()}
+    assert found == {k: plain(url) for k, url in enumerate(urls)}
+    assert {verdict for _, verdict in found.values()} == {"allow", "block"}
