@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from encore.llm.word_encoder import shared_encoder
 from encore.session import default_partitions, new_work_dir
 
-MAGIC = b"RPSHARD1"
+MAGIC = b"RPSHARD2"
 SHARD_TOKENS = 2_000_000
-_HASH_BITS = 17
+_HASH_BITS = 20
 
 
 def _replaceable(at: np.ndarray) -> np.ndarray:
@@ -34,50 +34,69 @@ def _replaceable(at: np.ndarray) -> np.ndarray:
     return (at - start) % 2 == 0
 
 
-def compress(ids: np.ndarray, last: np.ndarray, *, rounds: int = 5, rules_per_round: int = 3000,
-             min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``symbols, left, right``: the shortened sequence and its rules.
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
 
-    ``last`` marks the ids that end a document; no symbol reaches over one.
-    Symbol ``base + k`` stands for ``left[k], right[k]``, where ``base`` is
-    one more than the largest id.  A round replaces its most frequent pairs
-    together, found by counting hashed pairs; rounds end when no pair occurs
-    ``min_count`` times.
+
+def _count_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
+def compress(ids: np.ndarray, last: np.ndarray, *, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``symbols, last, left, right``: the shortened sequence and its rules.
+
+    ``last`` marks the ids, and then the symbols, that end a document; no symbol
+    reaches over one.  Symbol ``base + k`` stands for ``left[k], right[k]``, where
+    ``base`` is one more than the largest id.
+
+    Each round counts all pairs of neighbours exactly and replaces the frequent
+    ones together.  Where two pairs overlap, the more frequent one is replaced;
+    a pair that loses most of its places so waits for the next count.  Rounds end
+    when no pair occurs ``min_count`` times.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, last = ids.astype(np.uint32), last.copy()
     left, right = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        slot = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _HASH_BITS)
-        slot = slot.astype(np.int64)
-        crowded = np.zeros(1 << _HASH_BITS, bool)
-        crowded[np.argsort(-np.bincount(slot, minlength=len(crowded)), kind="stable")[:rules_per_round]] = True
-        at = np.flatnonzero(crowded[slot] & ~last[:-1])
-        slot, pairs = slot[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        pair_of = np.zeros(1 << _HASH_BITS, np.uint64)
-        pair_of[slot] = pairs
-        same = pair_of[slot] == pairs
-        at, slot = at[same], slot[same]
-        counts = np.bincount(slot, minlength=len(pair_of))
-        best = np.flatnonzero(counts >= min_count)
-        if not len(best):
-            break
-        rule_of = np.full(len(pair_of), -1, np.int64)
-        rule_of[best] = np.arange(len(best)) + sum(map(len, left))
-        frequent = rule_of[slot] >= 0
-        at, slot = at[frequent], slot[frequent]
+    n_rules = 0
+    while True:
+        at = np.flatnonzero(~last[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        slots = _slot(pairs)
+        # A slot with few pairs holds no frequent one.
+        likely = (np.bincount(slots, minlength=1 << _HASH_BITS) >= min_count)[slots]
+        at, pairs, slots = at[likely], pairs[likely], slots[likely]
+        found, counts = _count_sorted(np.sort(pairs))
+        found, counts = found[counts >= min_count], counts[counts >= min_count]
+        if not len(found):
+            return symbols, last, np.concatenate(left), np.concatenate(right)
+        found = found[np.argsort(counts, kind="stable")]
+        # The most frequent pair of a slot comes last and stays; others wait for the next round.
+        rank_of = np.zeros(1 << _HASH_BITS, np.int64)
+        rank_of[_slot(found)] = np.arange(len(found))
+        rank = rank_of[slots]
+        frequent = found[rank] == pairs
+        at, rank = at[frequent], rank[frequent]
+
+        overlap = np.diff(at) == 1
+        wins = np.ones(len(at), bool)
+        wins[1:] &= ~(overlap & (rank[:-1] > rank[1:]))
+        wins[:-1] &= ~(overlap & (rank[1:] > rank[:-1]))
+        at, rank = at[wins], rank[wins]
         chosen = _replaceable(at)
-        at, slot = at[chosen], slot[chosen]
-        symbols[at] = base + rule_of[slot]
+        at, rank = at[chosen], rank[chosen]
+        used = np.bincount(rank, minlength=len(found)) >= min_count // 2
+        at, rank = at[used[rank]], rank[used[rank]]
+
+        symbols[at] = base + n_rules + (np.cumsum(used) - 1)[rank]
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        left.append((pair_of[best] >> np.uint64(32)).astype(np.uint32))
-        right.append((pair_of[best] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-    return symbols, np.concatenate(left), np.concatenate(right)
+        left.append((found[used] >> np.uint64(32)).astype(np.uint32))
+        right.append((found[used] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        n_rules += int(used.sum())
 
 
 def expansion_lengths(left: np.ndarray, right: np.ndarray, base: int) -> np.ndarray:
@@ -102,19 +121,22 @@ def _expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, base: int)
 def write_shard(doc_ids: list[int | None], token_bytes: list[bytes], *, compressed: bool = True) -> bytes:
     """The file content for documents whose ids are given as little-endian
     32-bit integers: magic, counts, document ids (the smallest number for a
-    missing one), first id of each document, rules, expansion lengths,
-    symbols.  Every document needs at least one id, its end mark."""
+    missing one), first id and first symbol of each document, rules, expansion
+    lengths, the lower halves of all symbols, and their upper halves if any is
+    needed.  Every document needs at least one id, its end mark."""
     ids = np.frombuffer(b"".join(token_bytes), "<u4")
     ends = np.cumsum([len(b) // 4 for b in token_bytes], dtype=np.int64)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    symbols, left, right = compress(ids, last, rounds=5 if compressed else 0)
+    none = np.zeros(0, np.uint32)
+    symbols, last, left, right = compress(ids, last) if compressed else (ids, last, none, none)
     base = int(ids.max()) + 1
-    width = "<u2" if base + len(left) <= 1 << 16 else "<u4"
+    upper = (symbols >> 16).astype("<u2") if base + len(left) > 1 << 16 else none
     keys = np.array([-(1 << 63) if i is None else i for i in doc_ids], "<i8")
-    return b"".join([MAGIC, struct.pack("<5Q", len(keys), len(left), len(symbols), base, int(width[-1])), keys.tobytes(),
-                     np.append(0, ends).astype("<i8").tobytes(), left.astype("<u4").tobytes(), right.astype("<u4").tobytes(),
-                     expansion_lengths(left, right, base).astype("<u4").tobytes(), symbols.astype(width).tobytes()])
+    return b"".join([MAGIC, struct.pack("<5Q", len(keys), len(left), len(symbols), base, len(upper)), keys.tobytes(),
+                     np.append(0, ends).astype("<i8").tobytes(),
+                     np.append(0, np.flatnonzero(last) + 1).astype("<i8").tobytes(), left.astype("<u4").tobytes(), right.astype("<u4").tobytes(),
+                     expansion_lengths(left, right, base).astype("<u4").tobytes(), (symbols & 0xFFFF).astype("<u2").tobytes(), upper.tobytes()])
 
 
 class Shard:
@@ -123,7 +145,7 @@ class Shard:
     def __init__(self, content: bytes):
         if content[:8] != MAGIC:
             raise ValueError("not a token shard")
-        docs, rules, n, self.base, width = struct.unpack_from("<5Q", content, 8)
+        docs, rules, n, self.base, n_upper = struct.unpack_from("<5Q", content, 8)
         at = 48
 
         def take(kind: str, count: int) -> np.ndarray:
@@ -132,21 +154,28 @@ class Shard:
             at += out.nbytes
             return out
 
-        self.doc_ids, self.starts = take("<i8", docs), take("<i8", docs + 1)
+        self.doc_ids, self.starts, self.first_symbols = take("<i8", docs), take("<i8", docs + 1), take("<i8", docs + 1)
         self.left, self.right, self.lengths = (take("<u4", rules) for _ in range(3))
-        self.symbols = take(f"<u{width}", n).astype(np.uint32)
+        self.symbols = take("<u2", n).astype(np.uint32)
+        if n_upper:
+            self.symbols |= take("<u2", n_upper).astype(np.uint32) << 16
 
     def all_ids(self) -> np.ndarray:
         return _expand(self.symbols, self.left, self.right, self.base)
 
-    def document(self, k: int) -> np.ndarray:
-        """The ids of the ``k``-th document; only its own symbols are expanded."""
-        size = np.ones(len(self.symbols), np.int64)
-        rule = self.symbols >= self.base
-        size[rule] = self.lengths[self.symbols[rule] - self.base]
-        ends = np.cumsum(size)
-        a, b = np.searchsorted(ends, self.starts[k:k + 2], side="right")
-        return _expand(self.symbols[a:b], self.left, self.right, self.base)
+    def document(self, k: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The ids of the ``k``-th document from ``start`` up to ``stop``; only
+        symbols that stand for some of them are expanded."""
+        size = int(self.starts[k + 1] - self.starts[k])
+        start, stop, _ = slice(start, stop).indices(size)
+        symbols = self.symbols[self.first_symbols[k]:self.first_symbols[k + 1]]
+        lengths = np.ones(len(symbols), np.int64)
+        rule = symbols >= self.base
+        lengths[rule] = self.lengths[symbols[rule] - self.base]
+        ends = np.cumsum(lengths)
+        a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop) + 1
+        before = int(ends[a - 1]) if a else 0
+        return _expand(symbols[a:b], self.left, self.right, self.base)[start - before:max(start, stop) - before]
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, *, id_col: str = "doc_id", text_col: str = "text",

@@ -139,6 +139,22 @@ def test_one_document_decodes_without_the_rest():
     assert len(shard.left) > 0 and len(content) < 4 * sum(map(len, held))
     assert all((shard.document(k) == h).all() and len(shard.document(k)) == len(h) for k, h in enumerate(held))
     assert (shard.all_ids() == np.concatenate(held)).all()
+    for start, stop in [(0, 0), (0, 1), (17, 3000), (3999, 4001), (4000, None), (5000, 9000), (-3, None), (9, 4)]:
+        assert shard.document(2, start, stop).tolist() == held[2][start:stop].tolist()
+
+
+def test_no_frequent_pair_is_left():
+    """Runs of one id, overlapping pairs and more symbols than 16 bits hold."""
+    random = np.random.default_rng(1)
+    words = [random.integers(0, 65_500, n) for n in random.integers(1, 6, 400)]
+    parts = [np.concatenate([words[min(i, 399)] for i in random.zipf(1.3, 300)] + [np.full(run, 7), [2]]) for run in [0, 1, 2, 999] * 20]
+    ids, ends = np.concatenate(parts).astype(np.uint32), np.cumsum([len(p) for p in parts])
+    last = np.isin(np.arange(len(ids)), ends - 1)
+    symbols, last, left, right = token_shards.compress(ids, last)
+    pairs = Counter((a, b) for a, b, end in zip(symbols.tolist(), symbols[1:].tolist(), last.tolist()) if not end)
+    assert max(pairs.values()) < 16 and len(symbols) < len(ids) / 2
+    shard = token_shards.Shard(token_shards.write_shard(list(range(len(parts))), [p.astype("<u4").tobytes() for p in parts]))
+    assert (shard.all_ids() == ids).all() and shard.symbols.max() > 1 << 16
 
 
 def test_token_counts_match_encoding_whole_texts(docs):
