@@ -35,17 +35,19 @@ def keys_to_split(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_p
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *,
-                   salt_by: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                   salt_by: Sequence[str], rows_per_task: int = ROWS_PER_TASK, split: DataFrame | None = None) -> DataFrame:
     """Join ``left`` to ``right`` on equal ``keys``, splitting hot keys.
 
     ``salt_by`` names left columns whose hash spreads a hot key's rows
     (a unique column such as a row id is best); the result is the same as a
-    plain join.  ``how`` is ``inner`` or ``left``.
+    plain join.  ``how`` is ``inner`` or ``left``.  A caller that already has
+    the checkpointed :func:`keys_to_split` of both sides passes it as ``split``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     checkpoint_root(left.sparkSession)
-    split = keys_to_split(left, right, keys, rows_per_task).checkpoint()
+    if split is None:
+        split = keys_to_split(left, right, keys, rows_per_task).checkpoint()
     n = split.count()
     if n == 0:
         return left.join(right, list(keys), how)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from encore.operators.constraints import ConstraintViolation, check_constraints
 from encore.operators.joins import ROWS_PER_TASK
 from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks, track_rows_raw
 from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
-from encore.plans.star import FACT_IDS, StarTables, build_dimensions, merge_tracks_awards, star_from_merged
+from encore.plans.star import FACT_IDS, StarTables, merge_tracks_awards, star_from_merged
 from encore.sources.csv import export_csv
 from encore.session import run_concurrently
 from encore.sources.tables import Attempt, TableStore, table_path
@@ -140,14 +140,10 @@ def _star_from(store: TableStore, attempt: Attempt) -> StarTables:
 
 
 def write_star(spark: SparkSession, star: StarTables, warehouse: str) -> tuple[TableStore, Attempt]:
-    """Write the star tables as a new attempt (dimensions first, then facts)
-    and validate what was written; raises :class:`ConstraintViolation`
-    without committing anything."""
+    """Write the star tables as a new attempt and validate what was written;
+    raises :class:`ConstraintViolation` without committing anything."""
     store = TableStore(spark, warehouse)
-    tables = star.as_dict()
-    dims = {name: df for name, df in tables.items() if name != "fact_music"}
-    attempt = store.write(STAR_STAGE, dims)
-    attempt = store.write(STAR_STAGE, {"fact_music": tables["fact_music"]}, extend=attempt)
+    attempt = store.write(STAR_STAGE, star.as_dict())
     validate_star(_star_from(store, attempt))
     return store, attempt
 
@@ -259,22 +255,26 @@ def star_schema_load(
             committed[stage], since = attempt, attempt.seq
 
     def stage_tables(stage: str, build) -> dict[str, DataFrame]:
+        schemas = {}
         if stage in committed:
             attempt = committed[stage]
         else:
-            attempt = staging.write_and_commit(stage, build())
+            built = build()
+            schemas = {name: table.schema for name, table in built.items() if isinstance(table, DataFrame)}
+            attempt = staging.write_and_commit(stage, built)
             committed[stage] = attempt
             result.stages_run.append(stage)
             log.info("stage %s committed: %s", stage, attempt.counts)
-        return {name: staging.read(attempt, name) for name in attempt.counts}
+        return {name: staging.read(attempt, name, schemas.get(name)) for name in attempt.counts}
 
-    def raw_tables() -> dict[str, DataFrame]:
-        if inputs.award_source is None:
-            ingest_award_source(inputs.award_rows, layout)
-            awards = extract_award_source(spark, layout)
-        else:
-            awards = inputs.award_source
-        return {"tracks_raw": track_rows_raw(inputs.track_rows), "awards_raw": awards}
+    def award_source() -> DataFrame:
+        if inputs.award_source is not None:
+            return inputs.award_source
+        ingest_award_source(inputs.award_rows, layout)
+        return extract_award_source(spark, layout)
+
+    def raw_tables() -> dict[str, DataFrame | Callable[[], DataFrame]]:
+        return {"tracks_raw": track_rows_raw(inputs.track_rows), "awards_raw": award_source}
 
     raw = stage_tables("raw", raw_tables)
     if stop_after == "raw":
@@ -286,8 +286,8 @@ def star_schema_load(
 
     def merged_tables() -> dict[str, DataFrame]:
         awards = matching_awards(clean["awards_clean"], never_match)
-        dims = build_dimensions(clean["tracks_clean"], awards)
-        return {"merged": merge_tracks_awards(clean["tracks_clean"], awards, dims, rows_per_task=rows_per_task), **dims}
+        merged, dims = merge_tracks_awards(clean["tracks_clean"], awards, rows_per_task=rows_per_task)
+        return {"merged": merged, **dims}
 
     tables = stage_tables("merged", merged_tables)
     if stop_after == "merged":

@@ -20,16 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import ROWS_PER_TASK, lookup_key, skew_safe_join
+from encore.operators.joins import ROWS_PER_TASK, keys_to_split, lookup_key, skew_safe_join
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.plans.cleaning import UNKNOWN_ARTIST
 from encore.plans.schemas import AUDIO_FEATURES, STAR_SCHEMAS
-from encore.session import run_concurrently
+from encore.session import checkpoint_root, run_concurrently
 
 #: Ids that the merge adds to the merged rows, for the fact table.
 FACT_IDS = ["fact_id", "artist_id", "time_id", "award_id"]
@@ -90,49 +89,71 @@ def dimension_members(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[
     }
 
 
-def build_dimensions(tracks_clean: DataFrame, awards_clean: DataFrame) -> dict[str, DataFrame]:
-    """The members of each dimension, numbered in order by concurrent jobs."""
-    def numbered(name: str, members: DataFrame) -> DataFrame:
-        id_col, keys = DIMENSION_KEYS[name]
-        return with_surrogate_key(members, keys, id_col)
+def numbered_dimension(tracks_clean: DataFrame, awards_clean: DataFrame, name: str) -> DataFrame:
+    """The members of one dimension, numbered in order."""
+    id_col, keys = DIMENSION_KEYS[name]
+    return with_surrogate_key(dimension_members(tracks_clean, awards_clean)[name], keys, id_col)
 
-    return run_concurrently({name: partial(numbered, name, members) for name, members in dimension_members(tracks_clean, awards_clean).items()})
-
-
-def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims: Mapping[str, DataFrame], *,
-                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Left join of clean tracks to clean awards on ``artist_key``: every
-    track, once per matching award (or once with null award fields, year 0
-    and winner false), with the ids of its fact row."""
-    awards = matched_awards(tracks_clean, awards_clean).drop("workers", "img")
-    awards = lookup_key(awards, dims["dim_award"], [("category", "category"), ("title", "ceremony_title"),
-                                                    ("nominee", "nominee_name")], "award_id", null_safe=True)
-    awards = lookup_key(awards, dims["dim_time"], [("year", "year")], "time_id")
 
+def place_tracks(tracks_clean: DataFrame, awards_clean: DataFrame, dim_artist: DataFrame) -> DataFrame:
+    """``track_id, artist_id`` and ``_base``, the number of facts of all tracks
+    before this one."""
     # Per artist name, once: its id and the facts that each of its tracks yields.
     n_awards = awards_clean.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
     artists = tracks_clean.select("artist_primary", "artist_key", artist_display_name().alias("_artist_name")).distinct()
-    artists = lookup_key(artists, dims["dim_artist"], [("_artist_name", "artist_name")], "artist_id")
+    artists = lookup_key(artists, dim_artist, [("_artist_name", "artist_name")], "artist_id")
     artists = artists.join(n_awards, "artist_key", "left").select("artist_primary", "artist_id", F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
     # One row per artist name, so no key multiplies; adaptive execution splits those of many tracks.
     tracks = tracks_clean.select("row_id", "track_id", "artist_primary").join(artists, "artist_primary", "left").drop("artist_primary")
+    return add_positions(tracks, ["row_id"], "_base", weight_col="_fanout").select("track_id", "artist_id", "_base")
+
 
-    placed = run_concurrently({
-        "awards": lambda: add_positions(awards, ["artist_key", "row_id"], "_pos"),
-        "tracks": lambda: add_positions(tracks, ["row_id"], "_base", weight_col="_fanout"),
+def place_awards(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFrame:
+    """The awards that match some track, with their ``_rank`` inside their key."""
+    matched = matched_awards(tracks_clean, awards_clean).drop("workers", "img")
+    placed = add_positions(matched, ["artist_key", "row_id"], "_pos")
+    key_start = placed.groupBy("artist_key").agg(F.min("_pos").alias("_key_start"))
+    return placed.join(key_start, "artist_key").withColumn("_rank", F.col("_pos") - F.col("_key_start")).drop("_pos", "_key_start")
+
+
+def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims: Mapping[str, DataFrame] | None = None, *,
+                        rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Left join of clean tracks to clean awards on ``artist_key``: every
+    track, once per matching award (or once with null award fields, year 0
+    and winner false), with the ids of its fact row.
+
+    Returns the merged rows and the dimensions that their ids refer to: those
+    in ``dims``, or new ones, which are numbered beside the other preparations.
+    """
+    checkpoint_root(tracks_clean.sparkSession)
+
+    def dimension(name: str) -> DataFrame:
+        return dims[name] if dims is not None else numbered_dimension(tracks_clean, awards_clean, name)
+
+    def artists_and_tracks() -> tuple[DataFrame, DataFrame]:
+        artists = dimension("dim_artist")
+        return artists, place_tracks(tracks_clean, awards_clean, artists)
+
+    ready = run_concurrently({
+        "tracks": artists_and_tracks,
+        "awards": lambda: place_awards(tracks_clean, awards_clean),
+        "split": lambda: keys_to_split(tracks_clean, awards_clean, ["artist_key"], rows_per_task).checkpoint(),
+        "dim_time": lambda: dimension("dim_time"),
+        "dim_award": lambda: dimension("dim_award"),
     })
-    key_start = placed["awards"].groupBy("artist_key").agg(F.min("_pos").alias("_key_start"))
-    awards = placed["awards"].join(key_start, "artist_key").select(
+    dim_artist, placed = ready["tracks"]
+    awards = lookup_key(ready["awards"], ready["dim_award"], [("category", "category"), ("title", "ceremony_title"),
+                                                              ("nominee", "nominee_name")], "award_id", null_safe=True)
+    awards = lookup_key(awards, ready["dim_time"], [("year", "year")], "time_id").select(
         "artist_key", F.col("row_id").alias("award_row_id"), F.col("year").alias("award_year"), F.col("category").alias("award_category"),
-        F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner", "award_id", "time_id",
-        (F.col("_pos") - F.col("_key_start")).alias("_rank"))
-    tracks = tracks_clean.join(placed["tracks"].select("track_id", "artist_id", "_base"), "track_id")
+        F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner", "award_id", "time_id", "_rank")
 
-    joined = skew_safe_join(tracks, awards, ["artist_key"], "left", salt_by=["row_id"], rows_per_task=rows_per_task)
-    return joined.select(
+    joined = skew_safe_join(tracks_clean.join(placed, "track_id"), awards, ["artist_key"], "left", salt_by=["row_id"], split=ready["split"])
+    merged = joined.select(
         *tracks_clean.columns, "award_row_id", F.coalesce("award_year", F.lit(0)).alias("award_year"),
         "award_category", "ceremony_title", "nominee_name", F.coalesce("winner", F.lit(False)).alias("winner"),
         (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"), "artist_id", "time_id", "award_id")
+    return merged, {"dim_artist": dim_artist, "dim_time": ready["dim_time"], "dim_award": ready["dim_award"]}
 
 
 def star_from_merged(tracks_clean: DataFrame, merged: DataFrame, dims: Mapping[str, DataFrame]) -> StarTables:

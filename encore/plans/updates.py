@@ -71,7 +71,7 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     dims = {name: continue_numbering(members, stored[name], DIMENSION_KEYS[name][1], DIMENSION_KEYS[name][0])
             for name, members in dimension_members(tracks, awards).items()}
 
-    again = merge_tracks_awards(touched, awards, dims, rows_per_task=rows_per_task)
+    again, _ = merge_tracks_awards(touched, awards, dims, rows_per_task=rows_per_task)
     had = merged.select(F.col("track_id").alias("_track"), F.col("award_row_id").alias("_award"), F.col("fact_id").alias("_had"))
     again = again.join(had, (F.col("track_id") == F.col("_track")) & F.col("award_row_id").eqNullSafe(F.col("_award")), "left")
     again = again.withColumn("fact_id", F.coalesce("_had", F.col("fact_id") + _highest(merged, "fact_id"))).select(*merged.columns)

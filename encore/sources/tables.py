@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -100,14 +100,14 @@ class TableStore:
     def path(self, stage: str, attempt: str, name: str) -> str:
         return f"{self.root}/{stage}/{attempt}/{name}"
 
-    def write(self, stage: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
+    def write(self, stage: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], fmt: str = "parquet",
               *, extend: Attempt | None = None, **options: str) -> Attempt:
         """Write the tables of a new, not yet committed, attempt (or add them
         to the uncommitted attempt ``extend``).  The tables are written by
-        concurrent jobs."""
+        concurrent jobs; one given as a function is built beside the others."""
         attempt = extend.attempt if extend is not None else uuid.uuid4().hex[:12]
         counts = run_concurrently({
-            name: (lambda df=df, name=name: write_counted(df, self.path(stage, attempt, name), fmt, **options))
+            name: (lambda df=df, name=name: write_counted(df() if callable(df) else df, self.path(stage, attempt, name), fmt, **options))
             for name, df in tables.items()})
         previous = dict(extend.counts) if extend is not None else {}
         return Attempt(stage, attempt, {**previous, **{name: counts[name] for name in tables}})
@@ -120,11 +120,13 @@ class TableStore:
         """Make the attempts of several stages current, all or none of them."""
         now = time.time_ns()
         done = [Attempt(a.stage, a.attempt, a.counts, now + i) for i, a in enumerate(attempts)]
-        lines = [(a.stage, a.attempt, a.seq, json.dumps(a.counts)) for a in done]
-        self.spark.createDataFrame(lines, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
+        lines = [F.struct(F.lit(a.stage).alias("stage"), F.lit(a.attempt).alias("attempt"), F.lit(a.seq).alias("seq"),
+                          F.lit(json.dumps(a.counts)).alias("counts")) for a in done]
+        one_file = self.spark.range(0, 1, numPartitions=1)
+        one_file.select(F.inline(F.array(*lines))).write.mode("append").json(self._log_path)
         return done
 
-    def write_and_commit(self, stage: str, tables: Mapping[str, DataFrame]) -> Attempt:
+    def write_and_commit(self, stage: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Attempt:
         return self.commit(self.write(stage, tables))
 
     def read(self, attempt: Attempt, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from encore.plans import load, profiles, reports
 from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks, track_rows_raw
-from encore.plans.star import build_dimensions, merge_tracks_awards
+from encore.plans.star import merge_tracks_awards
 from tests import fixture_tables as fx
 
 
@@ -73,8 +73,7 @@ def test_splitting_hot_keys_changes_no_row(spark):
     task may produce."""
     tracks = clean_tracks(track_rows_raw(fx.track_rows(spark)))
     awards = clean_awards(award_source_rows(fx.award_rows(spark)))
-    dims = build_dimensions(tracks, awards)
-    plain, split = (merge_tracks_awards(tracks, awards, dims, rows_per_task=n) for n in (1000, 1))
+    plain, split = (merge_tracks_awards(tracks, awards, rows_per_task=n)[0] for n in (1000, 1))
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
 
