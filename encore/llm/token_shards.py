@@ -54,14 +54,16 @@ def compress(ids: np.ndarray, last: np.ndarray, *, min_count: int = 16) -> tuple
     Each round counts all pairs of neighbours exactly and replaces the frequent
     ones together.  Where two pairs overlap, the more frequent one is replaced;
     a pair that loses most of its places so waits for the next count.  Rounds end
-    when no pair occurs ``min_count`` times.
+    when no pair occurs ``min_count`` times.  Old pairs only become rarer, so after
+    the first round only waiting pairs and those with a new symbol are counted.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, last = ids.astype(np.uint32), last.copy()
     left, right = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    n_rules = 0
+    n_rules, may_be_frequent = 0, ~last
     while True:
-        at = np.flatnonzero(~last[:-1])
+        may_be_frequent[-1:] = False
+        at = np.flatnonzero(may_be_frequent)
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         slots = _slot(pairs)
         # A slot with few pairs holds no frequent one.
@@ -73,10 +75,12 @@ def compress(ids: np.ndarray, last: np.ndarray, *, min_count: int = 16) -> tuple
             return symbols, last, np.concatenate(left), np.concatenate(right)
         found = found[np.argsort(counts, kind="stable")]
         # The most frequent pair of a slot comes last and stays; others wait for the next round.
-        rank_of = np.zeros(1 << _HASH_BITS, np.int64)
+        rank_of = np.full(1 << _HASH_BITS, -1)
         rank_of[_slot(found)] = np.arange(len(found))
         rank = rank_of[slots]
-        frequent = found[rank] == pairs
+        may_be_frequent[:] = False
+        may_be_frequent[at[rank >= 0]] = True
+        frequent = (rank >= 0) & (found[rank] == pairs)
         at, rank = at[frequent], rank[frequent]
 
         overlap = np.diff(at) == 1
@@ -93,7 +97,8 @@ def compress(ids: np.ndarray, last: np.ndarray, *, min_count: int = 16) -> tuple
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        may_be_frequent[at] = may_be_frequent[at - 1] = True
+        symbols, last, may_be_frequent = symbols[keep], last[keep], (may_be_frequent & ~last)[keep]
         left.append((found[used] >> np.uint64(32)).astype(np.uint32))
         right.append((found[used] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
         n_rules += int(used.sum())
