@@ -28,6 +28,8 @@ _WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32
 #: Free positions between two documents, so that no match can span both.
 DOCUMENT_GAP = 1024
 BLOCK_WORDS = 500_000
+#: Blocks that a task holds at once while it writes or reads the index.
+BLOCKS_HELD = 4
 #: Text of search phrases that every task may hold at once.
 QUERY_BYTES = 4 << 20
 
@@ -72,7 +74,7 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         if ids:
             yield pa.RecordBatch.from_pylist([_block(number, ids, held)], schema=fields)
 
-    return stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(build, _INDEX_SCHEMA), "phrase-index")
+    return stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(build, _INDEX_SCHEMA), "phrase-index", rows_held=BLOCKS_HELD)
 
 
 class _Phrases:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -39,6 +40,15 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+def test_a_task_holds_few_blocks_of_the_phrase_index(spark):
+    long_texts = [(k, "word " * phrase_index.BLOCK_WORDS) for k in range(6)]
+    index = phrase_index.build_index(spark.createDataFrame(long_texts, "doc_id long, text string").coalesce(1))
+    assert index.count() == 6
+    for path in index.inputFiles():
+        groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+        assert max(groups.row_group(k).num_rows for k in range(groups.num_row_groups)) <= phrase_index.BLOCKS_HELD
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
