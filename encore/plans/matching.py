@@ -52,7 +52,8 @@ def spelling_candidates(tracks_clean: DataFrame, awards_clean: DataFrame, ignore
 
     Two edits leave at least one third of a name intact and move it by at most
     two characters.  Each catalogue key is therefore looked up by its thirds,
-    and only keys that share one are compared.
+    and only keys that share one are compared.  An award key has up to 75
+    probes, more than its estimated size tells, so neither side is broadcast.
     """
     ignore = F.col("artist_key").isin(*ignored)
     known = _per_key(tracks_clean, "tracks").where(~ignore)
@@ -72,7 +73,7 @@ def spelling_candidates(tracks_clean: DataFrame, awards_clean: DataFrame, ignore
               .where((start + F.col("moved") >= 0) & (end + F.col("moved") <= F.col("own")))
               .select("award_key", "award_rows", "length", "part", F.substr("award_key", start + F.col("moved") + 1, end - start).alias("piece")).distinct())
     edits = F.levenshtein("award_key", "track_key", 2)
-    return (probes.join(pieces, ["length", "part", "piece"]).select("award_key", "track_key", edits.alias("edit_distance"), "award_rows", "tracks")
+    return (probes.hint("merge").join(pieces, ["length", "part", "piece"]).select("award_key", "track_key", edits.alias("edit_distance"), "award_rows", "tracks")
             .where(F.col("edit_distance") > 0).distinct())
 
 

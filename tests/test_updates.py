@@ -73,6 +73,8 @@ def test_spelling_candidates_equal_brute_force(spark):
     both = tracks.select(F.col("artist_key").alias("t")).join(awards.select(F.col("artist_key").alias("a")), F.levenshtein("t", "a") <= 2)
     found = matching.spelling_candidates(tracks, awards).select("track_key", "award_key")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, both.collect()))
+    # The many probes of the award keys are never gathered for a broadcast.
+    assert "SortMergeJoin [length" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_logistic_fit(spark):
