@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Rows of an export that one task reads back, at most, from one file.
+ROWS_PER_FILE = 250_000
 
 # Reader options for the same conventions.
 CSV_READ_OPTIONS = {
@@ -135,14 +137,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
     ])
 
 
-def export_csv(df: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with ``df`` as a headed CSV data set (one part file
-    per partition) and return the number of rows written.
+def export_csv(df: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Overwrite ``path`` with ``df`` as a headed CSV data set and return the
+    number of rows written.
 
-    Parent folders are created by the writer; ``path`` may be any Hadoop
-    file system URI.
+    A partition becomes one part file per ``rows_per_file`` rows, as fields may
+    hold line breaks and a file of such fields is read by one task.  Parent folders
+    are created by the writer; ``path`` may be any Hadoop file system URI.
     """
-    return write_counted(csv_ready(df), path, "csv", **CSV_WRITE_OPTIONS)
+    return write_counted(csv_ready(df), path, "csv", maxRecordsPerFile=str(rows_per_file), **CSV_WRITE_OPTIONS)
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -62,6 +62,13 @@ def test_csv_export_round_trip_keeps_text(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_a_large_partition_is_exported_as_several_files(spark, scratch):
+    df = spark.range(10).coalesce(1)
+    assert export_csv(df, f"{scratch}/out", rows_per_file=4) == 10
+    back = read_back_csv(spark, f"{scratch}/out", df.schema)
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == list(range(10))
+
+
 def _feed(spark):
     # Made-up change feed: late rows, a repeated delivery, a delete followed by
     # an update, and an update for an id that was never ingested.
