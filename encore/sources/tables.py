@@ -46,6 +46,8 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str
     counted by an observation on the same pass."""
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
