@@ -133,3 +133,6 @@ def test_fact_differences_ignore_ids_and_count_repeats(spark):
     after = _star(spark, [(1, "t1", 2, 1, 10, True, True), (2, "t2", None, None, 5, False, False)], years=((1, 2002), (2, 2001)))
     assert bag(changes.fact_differences(before, after)) == [("t1", "Ada", 2001, "Song", "C", "X", 10, True, 2, 1)]
     assert changes.fact_differences(before, before).count() == 0
+    # Facts are dealt out first, so no task counts all those of a large file.
+    plan = changes.fact_differences(before, after)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
