@@ -96,16 +96,17 @@ def numbered_dimension(tracks_clean: DataFrame, awards_clean: DataFrame, name: s
 
 
 def place_tracks(tracks_clean: DataFrame, awards_clean: DataFrame, dim_artist: DataFrame) -> DataFrame:
-    """``track_id, artist_id`` and ``_base``, the number of facts of all tracks
-    before this one."""
+    """``track_id, artist_id``, whether the artist has awards (``_has_awards``)
+    and ``_base``, the number of facts of all tracks before this one."""
     # Per artist name, once: its id and the facts that each of its tracks yields.
     n_awards = awards_clean.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
     artists = tracks_clean.select("artist_primary", "artist_key", artist_display_name().alias("_artist_name")).distinct()
     artists = lookup_key(artists, dim_artist, [("_artist_name", "artist_name")], "artist_id")
-    artists = artists.join(n_awards, "artist_key", "left").select("artist_primary", "artist_id", F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
+    artists = artists.join(n_awards, "artist_key", "left").select(
+        "artist_primary", "artist_id", F.col("_n_awards").isNotNull().alias("_has_awards"), F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
     # One row per artist name, so no key multiplies; adaptive execution splits those of many tracks.
     tracks = tracks_clean.select("row_id", "track_id", "artist_primary").join(artists, "artist_primary", "left").drop("artist_primary")
-    return add_positions(tracks, ["row_id"], "_base", weight_col="_fanout").select("track_id", "artist_id", "_base")
+    return add_positions(tracks, ["row_id"], "_base", weight_col="_fanout").select("track_id", "artist_id", F.coalesce("_has_awards", F.lit(False)).alias("_has_awards"), "_base")
 
 
 def place_awards(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFrame:
@@ -148,7 +149,10 @@ def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims:
         "artist_key", F.col("row_id").alias("award_row_id"), F.col("year").alias("award_year"), F.col("category").alias("award_category"),
         F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner", "award_id", "time_id", "_rank")
 
-    joined = skew_safe_join(tracks_clean.join(placed, "track_id"), awards, ["artist_key"], "left", salt_by=["row_id"], split=ready["split"])
+    # Most artists have no awards: their tracks stay where they are.
+    tracks = tracks_clean.join(placed, "track_id")
+    joined = skew_safe_join(tracks.where("_has_awards"), awards, ["artist_key"], "left", salt_by=["row_id"], split=ready["split"])
+    joined = joined.unionByName(tracks.where("NOT _has_awards"), allowMissingColumns=True)
     merged = joined.select(
         *tracks_clean.columns, "award_row_id", F.coalesce("award_year", F.lit(0)).alias("award_year"),
         "award_category", "ceremony_title", "nominee_name", F.coalesce("winner", F.lit(False)).alias("winner"),

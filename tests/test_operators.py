@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.operators.quantiles import grouped_quantiles
 from encore.operators.stats import CollinearFeatures, correlation_matrix, linear_fit
+from encore.plans.star import place_tracks
 
 
 def test_positions_match_a_sorted_enumeration(spark):
@@ -73,3 +74,12 @@ def test_linear_fit_reports_collinearity(spark):
                                 (F.col("id") % 7).cast("double").alias("y"))
     with pytest.raises(CollinearFeatures):
         linear_fit(df, "y", ["a", "b"])
+
+
+def test_tracks_know_whether_their_artist_has_awards(spark):
+    tracks = spark.createDataFrame([(1, "t1", "Ana", "ana"), (2, "t2", "Bo", "bo"), (3, "t3", "ANA", "ana")],
+                                   "row_id long, track_id string, artist_primary string, artist_key string")
+    awards = spark.createDataFrame([("ana",), ("ana",), ("cy",)], "artist_key string")
+    artists = spark.createDataFrame([(1, "ANA"), (2, "Ana"), (3, "Bo")], "artist_id long, artist_name string")
+    placed = {tuple(r) for r in place_tracks(tracks, awards, artists).select("track_id", "artist_id", "_has_awards", "_base").collect()}
+    assert placed == {("t1", 2, True, 0), ("t2", 3, False, 2), ("t3", 1, True, 3)}
