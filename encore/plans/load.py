@@ -296,7 +296,7 @@ def star_schema_load(
 
     def export() -> None:
         if "export" not in committed:
-            n = export_csv(merged.drop("award_row_id", *FACT_IDS), layout.merged_csv)
+            n = export_csv(merged.drop("award_row_id", *FACT_IDS), layout.merged_csv, compression="gzip")
             committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
             result.stages_run.append("export")
 

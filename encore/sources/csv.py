@@ -137,15 +137,16 @@ def csv_ready(df: DataFrame) -> DataFrame:
     ])
 
 
-def export_csv(df: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> int:
+def export_csv(df: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> int:
     """Overwrite ``path`` with ``df`` as a headed CSV data set and return the
     number of rows written.
 
     A partition becomes one part file per ``rows_per_file`` rows, as fields may
-    hold line breaks and a file of such fields is read by one task.  Parent folders
-    are created by the writer; ``path`` may be any Hadoop file system URI.
+    hold line breaks and a file of such fields is read by one task.  ``compression``
+    names a codec such as ``gzip``, which CSV readers know by the file names.  Parent
+    folders are created by the writer; ``path`` may be any Hadoop file system URI.
     """
-    return write_counted(csv_ready(df), path, "csv", maxRecordsPerFile=str(rows_per_file), **CSV_WRITE_OPTIONS)
+    return write_counted(csv_ready(df), path, "csv", maxRecordsPerFile=str(rows_per_file), compression=compression, **CSV_WRITE_OPTIONS)
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -62,6 +62,14 @@ def test_csv_export_round_trip_keeps_text(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_a_compressed_export_reads_back(spark, scratch):
+    df = spark.createDataFrame([(" a\nb", True), ('"', False)], "a string, flag boolean")
+    assert export_csv(df, f"{scratch}/out", compression="gzip") == 2
+    back = read_back_csv(spark, f"{scratch}/out", df.schema)
+    assert all(name.endswith(".csv.gz") for name in back.inputFiles())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_a_large_partition_is_exported_as_several_files(spark, scratch):
     df = spark.range(10).coalesce(1)
     assert export_csv(df, f"{scratch}/out", rows_per_file=4) == 10
