@@ -26,7 +26,7 @@ from encore.llm.storage import stored
 
 _WHITE = "\t-\r \x85\xa0  -     　"
 #: Text that is aligned together.
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 #: Linked pairs of ids that are few enough to send to every task.
 BROADCAST_PAIRS = 2_000_000
 _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
@@ -55,7 +55,7 @@ class TokenAligner:
     """Aligned words, by number: how many tokens and links they have, their
     groups as text, and their linked pairs of ids."""
 
-    def __init__(self, definition: str, model: bytes, cached_characters: int = 40_000_000):
+    def __init__(self, definition: str, model: bytes, cached_characters: int = 14_000_000):
         import sentencepiece
         from tokenizers import Tokenizer
 
@@ -86,8 +86,23 @@ class TokenAligner:
         self.groups: list[str | None] = []  # nothing for words that a vocabulary changes
         self.totals = np.zeros((0, 4), np.int64)
         self.first, self.links = np.zeros(1, np.int64), np.zeros((0, 3), np.int64)
+        self.documents = np.zeros(0, np.int64)  # that hold each word
         self.held = 0
 
+    def _make_room(self) -> None:
+        """Forget words that only one document held, and all if that doesn't
+        free half of the room."""
+        words, keep = list(self.number), np.flatnonzero(self.documents > 1)
+        groups, totals, n = self.groups, self.totals[keep], np.diff(self.first)[keep]
+        links, documents = self.links[_ranges(self.first[keep], n)], self.documents[keep]
+        self._forget()
+        kept = [words[i] for i in keep.tolist()]
+        held = sum(map(len, kept)) + 30 * len(kept)
+        if held <= self.cached_characters // 2:
+            self.number, self.groups = dict(zip(kept, range(len(kept)))), [groups[i] for i in keep.tolist()]
+            self.totals, self.first, self.links = totals, np.append(0, np.cumsum(n)), links
+            self.documents, self.held = documents, held
+
     def _aligned(self, words: list[str]) -> tuple[list[str | None], np.ndarray, np.ndarray, np.ndarray]:
         """Groups and totals of each word, its number of linked pairs, and
         all pairs with their times."""
@@ -141,20 +156,21 @@ class TokenAligner:
         # White space at the end of a text is cut otherwise than before a word.
         alone = [[w] for w in words if w[-1].isspace()]
         joined = [w for w in words if not w[-1].isspace()]
-        for part in alone + [joined[i:i + 20_000] for i in range(0, len(joined), 20_000)]:
+        for part in alone + [joined[i:i + 10_000] for i in range(0, len(joined), 10_000)]:
             groups, totals, n_pairs, pairs = self._aligned(part)
             self.number.update(zip(part, range(len(self.groups), len(self.groups) + len(part))))
             self.groups += groups
             self.totals = np.concatenate([self.totals, totals])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(n_pairs)])
             self.links = np.concatenate([self.links, pairs])
+            self.documents = np.append(self.documents, np.zeros(len(part), np.int64))
             self.held += sum(map(len, part)) + 30 * len(part)
 
     def align(self, texts: list[str | None]) -> pa.RecordBatch:
         """One row for each text; one that a vocabulary changes, or without
         characters, has no tokens."""
         if self.held > self.cached_characters:
-            self._forget()
+            self._make_room()
         parts = [self.words(" " + t) if t else [] for t in texts]
         self._learn(sorted(set().union(*parts) - self.number.keys()))
         parts = [list(map(self.number.__getitem__, p)) for p in parts]
@@ -168,6 +184,7 @@ class TokenAligner:
         if len(filled):
             totals[filled] = np.add.reduceat(self.totals[words], (np.cumsum(sizes) - sizes)[filled])
         doc, words, times = _counted(doc, words, np.ones(len(words), np.int64))
+        self.documents += np.bincount(words, minlength=len(self.documents))
         n = self.first[words + 1] - self.first[words]
         found, width = self.links[_ranges(self.first[words], n)], len(self.b_bytes)
         doc, pair, times = _counted(np.repeat(doc, n), found[:, 0] * width + found[:, 1], np.repeat(times, n) * found[:, 2])

@@ -70,6 +70,19 @@ def test_words_are_aligned_as_in_their_texts(vocabularies):
     assert found == [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in plain_groups(t, vocabularies)) for t in texts]
 
 
+def test_an_aligner_that_forgets_words_finds_the_same():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        definition, model = a.read(), b.read()
+    rng = random.Random(3)
+    texts = [[f"the word {rng.random()} and {rng.randrange(20)}" for _ in range(10)] for _ in range(30)]
+    plenty, little = token_alignment.TokenAligner(definition, model), token_alignment.TokenAligner(definition, model, cached_characters=2_000)
+    for part in texts:
+        assert little.align(part).equals(plenty.align(part))
+        assert little.held <= 2_000 + 10 * 200
+        assert " the" in little.number
+
+
 def test_ranks_match_scoring_every_document(spark, docs):  # noqa: F811
     twice = docs.unionByName(docs.where("doc_id is not null").limit(4)).unionByName(docs.where(f"text = '{PASSAGE}'").selectExpr("cast(null as long) doc_id", *docs.columns[1:]))
     items = [("1", PASSAGE), ("1", "two words and two WORDS"), (None, "café one"), ("3", ""), ("4", None), ("5", "nowhere"), ("6", "word1 word2 word3 spam")]
