@@ -75,7 +75,7 @@ def compress(ids: np.ndarray, last: np.ndarray, *, min_count: int = 16) -> tuple
             return symbols, last, np.concatenate(left), np.concatenate(right)
         found = found[np.argsort(counts, kind="stable")]
         # The most frequent pair of a slot comes last and stays; others wait for the next round.
-        rank_of = np.full(1 << _HASH_BITS, -1)
+        rank_of = np.full(1 << _HASH_BITS, -1, np.int32)
         rank_of[_slot(found)] = np.arange(len(found))
         rank = rank_of[slots]
         may_be_frequent[:] = False
@@ -166,7 +166,12 @@ class Shard:
             self.symbols |= take("<u2", n_upper).astype(np.uint32) << 16
 
     def all_ids(self) -> np.ndarray:
-        return _expand(self.symbols, self.left, self.right, self.base)
+        """All ids in order.  Each rule is expanded once, not wherever it stands."""
+        plain = np.arange(self.base, dtype="<u4").tobytes()
+        expanded = [plain[i:i + 4] for i in range(0, len(plain), 4)]
+        for a, b in zip(self.left.tolist(), self.right.tolist()):
+            expanded.append(expanded[a] + expanded[b])
+        return np.frombuffer(b"".join(map(expanded.__getitem__, self.symbols.tolist())), "<u4")
 
     def document(self, k: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids of the ``k``-th document from ``start`` up to ``stop``; only
@@ -232,7 +237,7 @@ def read_token_shards(spark: SparkSession, path: str, *, id_col: str = "doc_id")
         for batch in batches:
             for part, number, content in zip(*(batch.column(c).to_pylist() for c in ("part", "number", "content"))):
                 shard = Shard(content)
-                data = memoryview(shard.all_ids().astype("<u4").tobytes())
+                data = memoryview(shard.all_ids()).cast("B")
                 n = len(shard.doc_ids)
                 crcs = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(shard.starts.tolist(), shard.starts[1:].tolist())]
                 ids = [None if i == -(1 << 63) else i for i in shard.doc_ids.tolist()]
