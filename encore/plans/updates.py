@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.joins import ROWS_PER_TASK, lookup_key
+from encore.operators.joins import ROWS_PER_TASK, lookup_key, with_keys_in, without_keys_in
 from encore.operators.ordering import with_surrogate_key
 from encore.plans import changes, load
 from encore.plans.cleaning import clean_awards, clean_tracks, track_rows_raw
@@ -59,15 +59,16 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     earlier = tracks.select("track_id", F.col("row_id").alias("_stored"))
     fresh = (arrived.join(earlier, "track_id", "left").where(F.col("_stored").isNull() | (F.col("row_id") < F.col("_stored")))
              .drop("_stored").select(*tracks.columns).checkpoint())
+    arrived_ids = fresh.select("track_id")
     clean_now = staging.write("clean", {
-        "tracks_clean": tracks.join(fresh, "track_id", "left_anti").unionByName(fresh),
+        "tracks_clean": without_keys_in(tracks, arrived_ids, "track_id").unionByName(fresh),
         "awards_clean": clean_awards(changes.award_rows_for_load(changes.current_award_source(spark, layout)))})
     tracks, awards = (staging.read(clean_now, name) for name in load.STAGE_TABLES["clean"])
 
     left_out = load.keys_left_out(staging)
     awards = load.matching_awards(awards, left_out)
     changed = _changed_keys(load.matching_awards(clean["awards_clean"], left_out), awards).checkpoint()
-    touched = tracks.join(changed, "artist_key", "left_semi").unionByName(fresh.join(changed, "artist_key", "left_anti"))
+    touched = with_keys_in(tracks, changed, "artist_key").unionByName(fresh.join(changed, "artist_key", "left_anti"))
     dims = {name: continue_numbering(members, stored[name], DIMENSION_KEYS[name][1], DIMENSION_KEYS[name][0])
             for name, members in dimension_members(tracks, awards).items()}
 
@@ -75,7 +76,7 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     had = merged.select(F.col("track_id").alias("_track"), F.col("award_row_id").alias("_award"), F.col("fact_id").alias("_had"))
     again = again.join(had, (F.col("track_id") == F.col("_track")) & F.col("award_row_id").eqNullSafe(F.col("_award")), "left")
     again = again.withColumn("fact_id", F.coalesce("_had", F.col("fact_id") + _highest(merged, "fact_id"))).select(*merged.columns)
-    same = merged.join(fresh, "track_id", "left_anti").join(changed, "artist_key", "left_anti")
+    same = without_keys_in(without_keys_in(merged, arrived_ids, "track_id"), changed, "artist_key")
     merged_now = staging.write("merged", {"merged": same.unionByName(again), **dims})
 
     tables = {name: staging.read(merged_now, name) for name in load.STAGE_TABLES["merged"]}

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators.joins import _by_key_bits, with_keys_in, without_keys_in
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.operators.quantiles import grouped_quantiles
 from encore.operators.stats import CollinearFeatures, correlation_matrix, linear_fit
@@ -83,3 +84,16 @@ def test_tracks_know_whether_their_artist_has_awards(spark):
     artists = spark.createDataFrame([(1, "ANA"), (2, "Ana"), (3, "Bo")], "artist_id long, artist_name string")
     placed = {tuple(r) for r in place_tracks(tracks, awards, artists).select("track_id", "artist_id", "_has_awards", "_base").collect()}
     assert placed == {("t1", 2, True, 0), ("t2", 3, False, 2), ("t3", 1, True, 3)}
+
+
+def test_rows_are_parted_by_keys_without_moving_the_others(spark):
+    rows = [(f"k{i % 4000}", i) for i in range(8000)] + [(None, -1)]
+    df = spark.createDataFrame(rows, "k string, i long")
+    keys = [f"k{i}" for i in range(0, 6000, 40)]
+    table = spark.createDataFrame([(k,) for k in [*keys, keys[0], None]], "k string")
+    held = set(keys)
+    assert sorted(r.i for r in with_keys_in(df, table, "k").collect()) == sorted(i for k, i in rows if k in held)
+    assert sorted(r.i for r in without_keys_in(df, table, "k").collect()) == sorted(i for k, i in rows if k not in held)
+    assert without_keys_in(df, table.limit(0), "k").count() == len(rows)
+    may_be, others = _by_key_bits(df, table, "k")
+    assert may_be.count() + others.count() == len(rows) and may_be.count() < 220
