@@ -24,7 +24,7 @@ from encore.operators.constraints import ConstraintViolation, check_constraints
 from encore.operators.joins import ROWS_PER_TASK
 from encore.plans.cleaning import award_source_rows, clean_awards, clean_tracks, track_rows_raw
 from encore.plans.schemas import AWARD_SOURCE, STAR_SCHEMAS
-from encore.plans.star import FACT_IDS, StarTables, merge_tracks_awards, star_from_merged
+from encore.plans.star import StarTables, merge_tracks_awards, star_from_merged
 from encore.sources.csv import export_csv
 from encore.session import run_concurrently
 from encore.sources.tables import Attempt, TableStore, table_path
@@ -35,7 +35,7 @@ STAGES = ("raw", "clean", "merged", "export", "star")
 STAGE_TABLES = {
     "raw": ["tracks_raw", "awards_raw"],
     "clean": ["tracks_clean", "awards_clean"],
-    "merged": ["merged", "dim_artist", "dim_time", "dim_award"],
+    "merged": ["merged", "facts", "dim_artist", "dim_time", "dim_award"],
 }
 STAR_STAGE = "star"
 #: Marks the start of a load in the staging log.
@@ -286,8 +286,8 @@ def star_schema_load(
 
     def merged_tables() -> dict[str, DataFrame]:
         awards = matching_awards(clean["awards_clean"], never_match)
-        merged, dims = merge_tracks_awards(clean["tracks_clean"], awards, rows_per_task=rows_per_task)
-        return {"merged": merged, **dims}
+        merged, made = merge_tracks_awards(clean["tracks_clean"], awards, rows_per_task=rows_per_task)
+        return {"merged": merged, **made}
 
     tables = stage_tables("merged", merged_tables)
     if stop_after == "merged":
@@ -296,7 +296,7 @@ def star_schema_load(
 
     def export() -> None:
         if "export" not in committed:
-            n = export_csv(merged.drop("award_row_id", *FACT_IDS), layout.merged_csv, compression="gzip")
+            n = export_csv(merged.drop("award_row_id"), layout.merged_csv, compression="gzip")
             committed["export"] = staging.commit(Attempt("export", "csv", {"merged_csv": n}))
             result.stages_run.append("export")
 
@@ -307,14 +307,14 @@ def star_schema_load(
     # commit waits for both.
     done = run_concurrently({
         "export": export,
-        "star": lambda: write_star(spark, star_from_merged(clean["tracks_clean"], merged, tables), layout.warehouse),
+        "star": lambda: write_star(spark, star_from_merged(clean["tracks_clean"], tables), layout.warehouse),
     })
     store, attempt = done["star"]
     star = store.commit(attempt)
     result.stages_run.append(STAR_STAGE)
     result.counts = {
         **committed["clean"].counts,
-        **committed["merged"].counts,
+        **{name: n for name, n in committed["merged"].counts.items() if name != "facts"},
         **star.counts,
     }
     log.info("load row counts: %s", result.counts)
@@ -335,7 +335,7 @@ def staged(spark: SparkSession, layout: LoadLayout, stage: str, name: str) -> Da
 
 def merged_rows(spark: SparkSession, layout: LoadLayout) -> DataFrame:
     """The merged tracks and awards of the last load."""
-    return staged(spark, layout, "merged", "merged").drop(*FACT_IDS)
+    return staged(spark, layout, "merged", "merged")
 
 
 def load_stats(spark: SparkSession, layout: LoadLayout) -> DataFrame:

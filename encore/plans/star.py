@@ -5,8 +5,9 @@ match key, or one fact for a track whose key matches no award.  An artist
 with 10 tracks and 3 awards yields 30 facts.
 
 Scale notes.  The merge is a many-to-many join whose output is a product per
-key, so it runs once, through :func:`skew_safe_join`, and both the merged
-rows and the facts are read from its result.  Dimension ids are attached
+key, so it runs through :func:`skew_safe_join`: once for the merged rows, of
+which only tracks that may have awards are shuffled, and once for the facts,
+which need a few narrow columns of each track.  Dimension ids are attached
 *before* the fan-out -- artist ids at track grain, award and year ids at
 award grain -- so no join runs at fact grain except the merge itself.
 ``fact_id`` (facts ordered by track row_id, then award row_id) is computed
@@ -18,20 +19,18 @@ first position.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import ROWS_PER_TASK, keys_to_split, lookup_key, skew_safe_join
+from encore.operators.joins import ROWS_PER_TASK, keys_to_split, lookup_key, may_match, skew_safe_join, sparse_left_join
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.plans.cleaning import UNKNOWN_ARTIST
 from encore.plans.schemas import AUDIO_FEATURES, STAR_SCHEMAS
 from encore.session import checkpoint_root, run_concurrently
 
-#: Ids that the merge adds to the merged rows, for the fact table.
-FACT_IDS = ["fact_id", "artist_id", "time_id", "award_id"]
 #: Id and natural key of each numbered dimension.
 DIMENSION_KEYS = {
     "dim_artist": ("artist_id", ["artist_name"]),
@@ -59,7 +58,7 @@ def artist_display_name(primary: str = "artist_primary"):
 
 def matched_awards(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFrame:
     """Clean awards whose key equals some clean track's key."""
-    keys = tracks_clean.select("artist_key").distinct()
+    keys = may_match(tracks_clean.select("artist_key"), awards_clean, "artist_key").distinct()
     return awards_clean.join(keys, "artist_key", "left_semi")
 
 
@@ -95,18 +94,21 @@ def numbered_dimension(tracks_clean: DataFrame, awards_clean: DataFrame, name: s
     return with_surrogate_key(dimension_members(tracks_clean, awards_clean)[name], keys, id_col)
 
 
-def place_tracks(tracks_clean: DataFrame, awards_clean: DataFrame, dim_artist: DataFrame) -> DataFrame:
-    """``track_id, artist_id``, whether the artist has awards (``_has_awards``)
-    and ``_base``, the number of facts of all tracks before this one."""
+def place_tracks(tracks_clean: DataFrame, awards_clean: DataFrame, dim_artist: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``track_id``, the columns in ``keep``, ``artist_id``, whether the artist
+    has awards (``_has_awards``), ``artist_key`` if so, and ``_base``, the number
+    of facts of all tracks before this one."""
     # Per artist name, once: its id and the facts that each of its tracks yields.
     n_awards = awards_clean.groupBy("artist_key").agg(F.count(F.lit(1)).alias("_n_awards"))
     artists = tracks_clean.select("artist_primary", "artist_key", artist_display_name().alias("_artist_name")).distinct()
     artists = lookup_key(artists, dim_artist, [("_artist_name", "artist_name")], "artist_id")
     artists = artists.join(n_awards, "artist_key", "left").select(
-        "artist_primary", "artist_id", F.col("_n_awards").isNotNull().alias("_has_awards"), F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
+        "artist_primary", "artist_id", F.when(F.col("_n_awards").isNotNull(), F.col("artist_key")).alias("artist_key"),
+        F.coalesce("_n_awards", F.lit(1)).alias("_fanout"))
     # One row per artist name, so no key multiplies; adaptive execution splits those of many tracks.
-    tracks = tracks_clean.select("row_id", "track_id", "artist_primary").join(artists, "artist_primary", "left").drop("artist_primary")
-    return add_positions(tracks, ["row_id"], "_base", weight_col="_fanout").select("track_id", "artist_id", F.coalesce("_has_awards", F.lit(False)).alias("_has_awards"), "_base")
+    tracks = tracks_clean.select("row_id", "track_id", *keep, "artist_primary").join(artists, "artist_primary", "left").drop("artist_primary")
+    return add_positions(tracks, ["row_id"], "_base", weight_col="_fanout").select(
+        "track_id", *keep, "artist_id", F.col("artist_key").isNotNull().alias("_has_awards"), "artist_key", "_base")
 
 
 def place_awards(tracks_clean: DataFrame, awards_clean: DataFrame) -> DataFrame:
@@ -121,10 +123,11 @@ def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims:
                         rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Left join of clean tracks to clean awards on ``artist_key``: every
     track, once per matching award (or once with null award fields, year 0
-    and winner false), with the ids of its fact row.
+    and winner false).
 
-    Returns the merged rows and the dimensions that their ids refer to: those
-    in ``dims``, or new ones, which are numbered beside the other preparations.
+    Returns the merged rows, and by name: the ``facts``, one for each of them,
+    and the dimensions that their ids refer to.  These are those in ``dims``, or
+    new ones, which are numbered beside the other preparations.
     """
     checkpoint_root(tracks_clean.sparkSession)
 
@@ -133,12 +136,13 @@ def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims:
 
     def artists_and_tracks() -> tuple[DataFrame, DataFrame]:
         artists = dimension("dim_artist")
-        return artists, place_tracks(tracks_clean, awards_clean, artists)
+        return artists, place_tracks(tracks_clean, awards_clean, artists, keep=["popularity"])
 
     ready = run_concurrently({
         "tracks": artists_and_tracks,
         "awards": lambda: place_awards(tracks_clean, awards_clean),
-        "split": lambda: keys_to_split(tracks_clean, awards_clean, ["artist_key"], rows_per_task).checkpoint(),
+        "split": lambda: keys_to_split(may_match(tracks_clean.select("artist_key"), awards_clean, "artist_key"), awards_clean,
+                                       ["artist_key"], rows_per_task).checkpoint(),
         "dim_time": lambda: dimension("dim_time"),
         "dim_award": lambda: dimension("dim_award"),
     })
@@ -146,23 +150,22 @@ def merge_tracks_awards(tracks_clean: DataFrame, awards_clean: DataFrame, dims:
     awards = lookup_key(ready["awards"], ready["dim_award"], [("category", "category"), ("title", "ceremony_title"),
                                                               ("nominee", "nominee_name")], "award_id", null_safe=True)
     awards = lookup_key(awards, ready["dim_time"], [("year", "year")], "time_id").select(
-        "artist_key", F.col("row_id").alias("award_row_id"), F.col("year").alias("award_year"), F.col("category").alias("award_category"),
-        F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner", "award_id", "time_id", "_rank")
-
-    # Most artists have no awards: their tracks stay where they are.
-    tracks = tracks_clean.join(placed, "track_id")
-    joined = skew_safe_join(tracks.where("_has_awards"), awards, ["artist_key"], "left", salt_by=["row_id"], split=ready["split"])
-    joined = joined.unionByName(tracks.where("NOT _has_awards"), allowMissingColumns=True)
-    merged = joined.select(
+        "artist_key", F.col("row_id").alias("award_row_id"), "winner", "award_id", "time_id", "_rank")
+    facts = skew_safe_join(placed.where("_has_awards"), awards, ["artist_key"], "left", salt_by=["track_id"], split=ready["split"])
+    facts = facts.unionByName(placed.where("NOT _has_awards"), allowMissingColumns=True).select(
+        (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"), "artist_id", "track_id", "time_id", "award_id", "popularity",
+        F.coalesce("winner", F.lit(False)).alias("is_winner"), F.col("award_id").isNotNull().alias("is_nominated"), "award_row_id")
+
+    won = awards_clean.select("artist_key", F.col("row_id").alias("award_row_id"), F.col("year").alias("award_year"), F.col("category").alias("award_category"),
+                              F.col("title").alias("ceremony_title"), F.col("nominee").alias("nominee_name"), "winner")
+    merged = sparse_left_join(tracks_clean, won, "artist_key", salt_by=["row_id"], split=ready["split"]).select(
         *tracks_clean.columns, "award_row_id", F.coalesce("award_year", F.lit(0)).alias("award_year"),
-        "award_category", "ceremony_title", "nominee_name", F.coalesce("winner", F.lit(False)).alias("winner"),
-        (F.col("_base") + F.coalesce("_rank", F.lit(0)) + F.lit(1)).alias("fact_id"), "artist_id", "time_id", "award_id")
-    return merged, {"dim_artist": dim_artist, "dim_time": ready["dim_time"], "dim_award": ready["dim_award"]}
+        "award_category", "ceremony_title", "nominee_name", F.coalesce("winner", F.lit(False)).alias("winner"))
+    return merged, {"facts": facts, "dim_artist": dim_artist, "dim_time": ready["dim_time"], "dim_award": ready["dim_award"]}
 
 
-def star_from_merged(tracks_clean: DataFrame, merged: DataFrame, dims: Mapping[str, DataFrame]) -> StarTables:
-    """The star tables: the numbered dimensions, and one fact per merged row."""
-    facts = merged.select("fact_id", "artist_id", "track_id", "time_id", "award_id", "popularity",
-                          F.col("winner").alias("is_winner"), F.col("award_id").isNotNull().alias("is_nominated"))
-    tables = {**dims, "dim_track": build_dim_track(tracks_clean), "fact_music": facts}
+def star_from_merged(tracks_clean: DataFrame, made: Mapping[str, DataFrame]) -> StarTables:
+    """The star tables, from the clean tracks and what the merge made beside
+    the merged rows."""
+    tables = {**made, "dim_track": build_dim_track(tracks_clean), "fact_music": made["facts"]}
     return StarTables(**{name: _conform(tables[name], name) for name in STAR_SCHEMAS})

@@ -52,7 +52,7 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     staging = TableStore(spark, layout.staging)
     clean = staging.read_current("clean", load.STAGE_TABLES["clean"])
     stored = staging.read_current("merged", load.STAGE_TABLES["merged"])
-    tracks, merged = clean["tracks_clean"], stored["merged"]
+    tracks, merged, facts = clean["tracks_clean"], stored["merged"], stored["facts"]
 
     changes.apply_award_changes(spark, layout, award_changes)
     arrived = clean_tracks(track_rows_raw(track_arrivals))
@@ -72,14 +72,15 @@ def update_star(spark: SparkSession, layout: load.LoadLayout, track_arrivals: Da
     dims = {name: continue_numbering(members, stored[name], DIMENSION_KEYS[name][1], DIMENSION_KEYS[name][0])
             for name, members in dimension_members(tracks, awards).items()}
 
-    again, _ = merge_tracks_awards(touched, awards, dims, rows_per_task=rows_per_task)
-    had = merged.select(F.col("track_id").alias("_track"), F.col("award_row_id").alias("_award"), F.col("fact_id").alias("_had"))
-    again = again.join(had, (F.col("track_id") == F.col("_track")) & F.col("award_row_id").eqNullSafe(F.col("_award")), "left")
-    again = again.withColumn("fact_id", F.coalesce("_had", F.col("fact_id") + _highest(merged, "fact_id"))).select(*merged.columns)
+    merged_again, made = merge_tracks_awards(touched, awards, dims, rows_per_task=rows_per_task)
+    had = facts.select(F.col("track_id").alias("_track"), F.col("award_row_id").alias("_award"), F.col("fact_id").alias("_had"))
+    again = made["facts"].join(had, (F.col("track_id") == F.col("_track")) & F.col("award_row_id").eqNullSafe(F.col("_award")), "left")
+    again = again.withColumn("fact_id", F.coalesce("_had", F.col("fact_id") + _highest(facts, "fact_id"))).select(*facts.columns)
     same = without_keys_in(without_keys_in(merged, arrived_ids, "track_id"), changed, "artist_key")
-    merged_now = staging.write("merged", {"merged": same.unionByName(again), **dims})
+    same_facts = without_keys_in(facts, touched.select("track_id"), "track_id")
+    merged_now = staging.write("merged", {"merged": same.unionByName(merged_again), "facts": same_facts.unionByName(again), **dims})
 
     tables = {name: staging.read(merged_now, name) for name in load.STAGE_TABLES["merged"]}
-    star = load.replace_star(spark, star_from_merged(tracks, tables.pop("merged"), tables), layout.warehouse)
+    star = load.replace_star(spark, star_from_merged(tracks, tables), layout.warehouse)
     staging.commit_together([clean_now, merged_now])
     return star.counts

@@ -77,6 +77,18 @@ def test_splitting_hot_keys_changes_no_row(spark):
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
 
+def test_facts_follow_from_narrow_columns(spark):
+    """Facts don't depend on how hot keys are split, and no whole track row is
+    joined by its id to make them."""
+    tracks = clean_tracks(track_rows_raw(fx.track_rows(spark)))
+    awards = clean_awards(award_source_rows(fx.award_rows(spark)))
+    merged, made = merge_tracks_awards(tracks, awards, rows_per_task=1000)
+    split = merge_tracks_awards(tracks, awards, rows_per_task=1)[1]["facts"]
+    facts = sorted(map(tuple, made["facts"].collect()), key=repr)
+    assert facts == sorted(map(tuple, split.collect()), key=repr) and len(facts) == merged.count() == 9
+    assert "Join [track_id" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keys_that_never_match(spark, scratch):
     layout = load.LoadLayout(scratch)
     load.star_schema_load(spark, load.LoadInputs(fx.track_rows(spark), fx.award_rows(spark)), layout,
