@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators.cleaning import dedup_rare_repeats
 from encore.operators.joins import _by_key_bits, with_keys_in, without_keys_in
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.operators.quantiles import grouped_quantiles
@@ -86,6 +87,17 @@ def test_tracks_know_whether_their_artist_has_awards(spark):
     assert placed == {("t1", 2, True, 0), ("t2", 3, False, 2), ("t3", 1, True, 3)}
 
 
+def test_rare_repeats_are_dropped_without_moving_single_rows(spark):
+    rows = [(f"k{i % 900}", i) for i in range(1000)] + [(None, 1001), (None, 1000)]
+    df = spark.createDataFrame(rows, "k string, row_id long").repartition(3, "row_id").withColumn("part", F.spark_partition_id())
+    df = df.localCheckpoint()
+    kept = dedup_rare_repeats(df, ["k"])
+    assert sorted(r.row_id for r in kept.collect()) == [*range(900), 1000]
+    # 800 keys occur once; their rows are still in the partitions that they came from.
+    stayed = kept.groupBy("part", F.spark_partition_id().alias("now")).count().orderBy(F.desc("count")).limit(3)
+    assert sum(r["count"] for r in stayed.collect()) >= 800
+
+
 def test_rows_are_parted_by_keys_without_moving_the_others(spark):
     rows = [(f"k{i % 4000}", i) for i in range(8000)] + [(None, -1)]
     df = spark.createDataFrame(rows, "k string, i long")
