@@ -1,13 +1,15 @@
 """Declarative table constraints checked as Spark aggregations.
 
 Each rule becomes a count of violating rows.  All single-table rules of a
-table are answered by one aggregation over it; a reference rule is a
-left-anti join of the non-null foreign keys against the referenced key.
+table are answered by one aggregation over it.  A referenced key and all that
+refers to it are counted together, per key, which answers the key's own
+``primary_key`` rule too; a key that many rows share moves once per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +48,23 @@ def check_constraints(
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[str, str]]] = {}
+    references: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for table, rule, column, ref in rules:
         if rule == "foreign_key":
-            ref_table, ref_col = ref
-            keys = tables[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
-            fk = tables[table].select(F.col(column).alias("_fk")).where(F.col("_fk").isNotNull())
-            # Counted per key first, so a key that many rows share moves once per task.
-            fk = fk.groupBy("_fk").agg(F.count(F.lit(1)).alias("_n"))
-            missing = fk.join(keys, fk["_fk"] == keys["_ref"], "left_anti")
-            parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                F.lit(column).alias("column_name"), "violations"))
-        else:
+            references.setdefault(ref, []).append((table, column))
+    for table, rule, column, _ in rules:
+        if rule != "foreign_key" and not (rule == "primary_key" and (table, column) in references):
             by_table.setdefault(table, []).append((rule, column))
+    for key, users in references.items():
+        sides = [tables[table].select(F.col(column).alias("_key"), F.lit(i).alias("_side")) for i, (table, column) in enumerate([key, *users])]
+        per_key = reduce(DataFrame.union, sides).groupBy("_key").agg(*[F.count_if(F.col("_side") == i).alias(f"n{i}") for i in range(len(sides))])
+        known = F.col("_key").isNotNull()
+        counted = [("foreign_key", *user, F.sum(F.when(known & (F.col("n0") == 0), F.col(f"n{i}")))) for i, user in enumerate(users, 1)]
+        if any((table, rule, column) == (key[0], "primary_key", key[1]) for table, rule, column, _ in rules):
+            counted.append(("primary_key", *key, F.sum("n0") - F.count_if(known & (F.col("n0") > 0))))
+        wide = per_key.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(f"v{i}") for i, (*_, n) in enumerate(counted)])
+        stacked = ", ".join(f"'{table}', '{rule}', '{column}', v{i}" for i, (rule, table, column, _) in enumerate(counted))
+        parts.append(wide.selectExpr(f"stack({len(counted)}, {stacked}) AS (table_name, rule, column_name, violations)"))
     for table, table_rules in by_table.items():
         aggs = [_rule_expr(rule, column).cast("bigint").alias(f"v{i}")
                 for i, (rule, column) in enumerate(table_rules)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.cleaning import dedup_rare_repeats
+from encore.operators.constraints import check_constraints
 from encore.operators.joins import _by_key_bits, with_keys_in, without_keys_in
 from encore.operators.ordering import add_positions, with_surrogate_key
 from encore.operators.quantiles import grouped_quantiles
@@ -87,6 +88,19 @@ def test_tracks_know_whether_their_artist_has_awards(spark):
     assert placed == {("t1", 2, True, 0), ("t2", 3, False, 2), ("t3", 1, True, 3)}
 
 
+def test_references_and_their_keys_are_counted_together(spark):
+    keys = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
+    users = spark.createDataFrame([(1, 2), (3, 2), (3, None), (None, 4)], "a long, b long")
+    rules = [("keys", "primary_key", "id", None), ("keys", "not_null", "id", None), ("users", "foreign_key", "a", ("keys", "id")),
+             ("users", "foreign_key", "b", ("keys", "id")), ("users", "primary_key", "a", None)]
+    report = check_constraints({"keys": keys, "users": users}, rules)
+    assert sorted(map(tuple, report.collect())) == [
+        ("keys", "not_null", "id", 1), ("keys", "primary_key", "id", 2), ("users", "foreign_key", "a", 2),
+        ("users", "foreign_key", "b", 1), ("users", "primary_key", "a", 2)]
+    # Rows that share a key are counted before they move, not joined one by one.
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rare_repeats_are_dropped_without_moving_single_rows(spark):
     rows = [(f"k{i % 900}", i) for i in range(1000)] + [(None, 1001), (None, 1000)]
     df = spark.createDataFrame(rows, "k string, row_id long").repartition(3, "row_id").withColumn("part", F.spark_partition_id())
